@@ -47,16 +47,14 @@ def clamp_negative(c: str | Column) -> Column:
     return F.when(col < 0, F.lit(0.0)).otherwise(col)
 
 
-def weighted_sum(columns: dict[str, int], divisor: int) -> Column:
-    """(sum of weight * column) / divisor, the composite feature formula."""
-    terms = [F.col(name) * F.lit(float(w)) if w != 1 else F.col(name) for name, w in columns.items()]
-    return reduce(lambda a, b: a + b, terms) / F.lit(float(divisor))
-
-
 def two_decimals(c: str | Column) -> Column:
-    """Text with exactly two decimals, rounding half away from zero."""
+    """Text with exactly two decimals, rounding half away from zero.
+
+    Java's ``%.2f`` rounds the shortest decimal form half up and keeps the sign of a negative
+    value that rounds to zero ('-0.00'), as the correlation report always showed it.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.format_string("%.2f", F.round(col, 2))
+    return F.format_string("%.2f", col)
 
 
 def unit_hash(seed: int | Column, key: str | Column) -> Column:

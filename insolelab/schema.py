@@ -29,13 +29,6 @@ COMPOSITE_FEATURES: tuple[str, ...] = tuple(f"{c}_{stat}" for c in COMPOSITES fo
 # All 30 features in stored order.
 FEATURES: tuple[str, ...] = SENSOR_FEATURES + COMPOSITE_FEATURES
 
-# Composite weights per sensor: toes averages all eight sensors; foot adds l and c a second
-# time and divides by ten.
-TOES_WEIGHTS: dict[str, int] = {s: 1 for s in SENSORS}
-TOES_DIVISOR = 8
-FOOT_WEIGHTS: dict[str, int] = {s: (2 if s in ("l", "c") else 1) for s in SENSORS}
-FOOT_DIVISOR = 10
-
 # Rescaling of raw device pressure units.
 RESCALE_THRESHOLD = 4096.0
 RESCALE_DIVISOR = 8.0

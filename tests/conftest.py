@@ -1,3 +1,4 @@
+import decimal
 import math
 import os
 import tempfile
@@ -53,6 +54,10 @@ def duck_rows(folder: str, sql: str):
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
@@ -63,6 +68,8 @@ def _norm(v):
 
 
 def _close(a, b, tol):
+    if isinstance(a, tuple) and isinstance(b, tuple) and not (a and a[0] == "nan"):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is b
