@@ -31,9 +31,10 @@ def eligible_rows(stored: DataFrame) -> DataFrame:
 def stratified_split(eligible: DataFrame, seed: int = DEFAULT_SEED, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Exactly floor(fraction * n) training rows within each modality and label.
 
-    Columns: modality, recording_id, label, split ('train' or 'test').
+    Keeps every input column and adds split ('train' or 'test').
     """
-    keyed = eligible.select("modality", "recording_id", "label", unit_hash(seed, "recording_id").alias("h"))
+    columns = eligible.columns
+    keyed = eligible.withColumn("h", unit_hash(seed, "recording_id"))
     target = Target("train", fraction, lambda n: F.floor(F.lit(fraction) * n))
     cut = order_statistics(keyed, ["modality", "label"], "h", [target]).select(
         "modality", "label", F.col("h").alias("cut_h"), (F.col("k") - F.col("below")).alias("ties_in")
@@ -41,17 +42,13 @@ def stratified_split(eligible: DataFrame, seed: int = DEFAULT_SEED, fraction: fl
     # The cut table has one row per modality and label, both from a two-value domain.
     joined = keyed.join(F.broadcast(cut), ["modality", "label"], "left")
     clear = joined.filter(F.col("cut_h").isNull() | (F.col("h") != F.col("cut_h"))).select(
-        "modality",
-        "recording_id",
-        "label",
+        *columns,
         F.when(F.col("h") < F.col("cut_h"), "train").otherwise("test").alias("split"),
     )
     # Rows whose number equals the cut-off (normally one per label) are split by recording_id.
     tie_order = Window.partitionBy("modality", "label").orderBy("recording_id")
     tied = joined.filter(F.col("h") == F.col("cut_h")).select(
-        "modality",
-        "recording_id",
-        "label",
+        *columns,
         F.when(F.row_number().over(tie_order) <= F.col("ties_in"), "train").otherwise("test").alias("split"),
     )
     return clear.unionByName(tied)
@@ -60,11 +57,11 @@ def stratified_split(eligible: DataFrame, seed: int = DEFAULT_SEED, fraction: fl
 def random_split(eligible: DataFrame, seed: int = DEFAULT_SEED, fraction: float = RANDOM_TRAIN_FRACTION) -> DataFrame:
     """Each row trains with probability ``fraction``, decided by the seed and recording_id alone.
 
-    Columns: modality, recording_id, label, split.
+    Keeps every input column and adds split.
     """
     u = unit_hash(seed, "recording_id") / F.lit(HASH_RANGE)
     return eligible.select(
-        "modality", "recording_id", "label", F.when(u < F.lit(fraction), "train").otherwise("test").alias("split")
+        *eligible.columns, F.when(u < F.lit(fraction), "train").otherwise("test").alias("split")
     )
 
 

@@ -71,12 +71,14 @@ def eligible_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = splits.DEFAULT_SEED) -> DataFrame:
     """80/20 split within each modality and label, reproducible for a seed."""
-    return splits.stratified_split(eligible_rows(spark, data_dir), seed)
+    split = splits.stratified_split(eligible_rows(spark, data_dir), seed)
+    return split.select("modality", "recording_id", "label", "split")
 
 
 def random_split(spark: SparkSession, data_dir: str, seed: int = splits.DEFAULT_SEED) -> DataFrame:
     """70/30 split without stratification, reproducible for a seed."""
-    return splits.random_split(eligible_rows(spark, data_dir), seed)
+    split = splits.random_split(eligible_rows(spark, data_dir), seed)
+    return split.select("modality", "recording_id", "label", "split")
 
 
 def class_distribution(spark: SparkSession, data_dir: str, seed: int = splits.DEFAULT_SEED) -> DataFrame:
