@@ -40,6 +40,8 @@ class CohortData:
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS
     strict: bool = False
     warn_empty: bool = True
+    # Recordings to leave out (recording_id), for example those already stored.
+    skip_recordings: DataFrame | None = None
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, **options) -> "CohortData":
@@ -53,7 +55,10 @@ class CohortData:
     @cached_property
     def recordings(self) -> DataFrame:
         """Accepted recordings: recording_id, folder, file_name, label."""
-        return listing.cohort_recordings(self.workbooks, self.cohorts, warn_empty=self.warn_empty)
+        accepted = listing.cohort_recordings(self.workbooks, self.cohorts, warn_empty=self.warn_empty)
+        if self.skip_recordings is not None:
+            accepted = accepted.join(self.skip_recordings.select("recording_id"), "recording_id", "left_anti")
+        return accepted
 
     @cached_property
     def recordings_fit_broadcast(self) -> bool:
