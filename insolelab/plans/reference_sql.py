@@ -5,6 +5,9 @@ same name returns; the tests compare the Spark jobs with it on small data.
 
 from __future__ import annotations
 
+# NaN is tested as text: DuckDB can fold isnan() to false from column statistics that
+# leave NaN out, which would let NaN values through a filter.
+
 from insolelab.schema import (
     FEATURES,
     PRESSURE_CHANNELS,
@@ -15,7 +18,7 @@ from insolelab.schema import (
 )
 
 _CH = ", ".join(SENSOR_CHANNELS)
-_VALID = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in SENSOR_CHANNELS)
+_VALID = " AND ".join(f"{c} IS NOT NULL AND NOT (CAST({c} AS VARCHAR) LIKE '%nan')" for c in SENSOR_CHANNELS)
 _STATS = ",\n    ".join(
     f"avg({c}) AS {c}__mean, stddev_samp({c}) AS {c}__stddev, min({c}) AS {c}__min" for c in SENSOR_CHANNELS
 )
@@ -117,7 +120,7 @@ QUARANTINED_SAMPLES = (
     CLEANED_SAMPLES_CTES
     + f"""
 SELECT recording_id, row_no,
-  ({" + ".join(f"CAST(({c} IS NULL OR isnan({c})) AS INTEGER)" for c in SENSOR_CHANNELS)}) AS bad_channels,
+  ({" + ".join(f"CAST(({c} IS NULL OR CAST({c} AS VARCHAR) LIKE '%nan') AS INTEGER)" for c in SENSOR_CHANNELS)}) AS bad_channels,
   CASE WHEN {" OR ".join(f"{c} IS NULL" for c in SENSOR_CHANNELS)} THEN 'null' ELSE 'nan' END AS reason
 FROM scanned
 WHERE NOT ({_VALID})"""
@@ -212,3 +215,32 @@ SELECT label, count(*) AS recordings, count(*) FILTER (WHERE valid_samples > 0)
   sum(valid_samples) AS valid_samples, sum(invalid_samples) AS invalid_samples,
   sum(temperature_kept) AS temperature_kept, count(*) FILTER (WHERE rescaled) AS rescaled
 FROM summary GROUP BY label"""
+
+
+_POSITIONS = "[" + ", ".join(f"'{f}'" for f in FEATURES) + "]"
+_CORRELATED = tuple(f for f in FEATURES if not f.startswith("c_"))
+
+
+def _ranking(features_sql: str) -> str:
+    long = "\nUNION ALL\n".join(
+        f"SELECT label, '{c}' AS feature, CASE WHEN CAST({c} AS VARCHAR) LIKE '%nan' THEN NULL ELSE {c} END AS value FROM f"
+        for c in _CORRELATED
+    )
+    return f"""
+WITH f AS ({features_sql}),
+long AS ({long}),
+r AS (
+  SELECT feature,
+    CASE WHEN stddev_samp(value) > 0 AND stddev_samp(label) FILTER (WHERE value IS NOT NULL) > 0
+         THEN covar_samp(label, value)
+              / (stddev_samp(value) * stddev_samp(label) FILTER (WHERE value IS NOT NULL)) END AS correlation
+  FROM long WHERE label IN (0.0, 1.0) GROUP BY feature
+)
+SELECT feature, correlation,
+  CAST(row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST,
+                                   list_position({_POSITIONS}, feature) DESC) AS INTEGER) AS rank
+FROM r"""
+
+
+PRESSURE_FEATURE_RANKING = _ranking(PRESSURE_FEATURES)
+TEMPERATURE_FEATURE_RANKING = _ranking(TEMPERATURE_FEATURES)

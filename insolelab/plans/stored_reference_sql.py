@@ -5,6 +5,9 @@ states in plain SQL what the job of the same purpose returns; the tests compare
 
 from __future__ import annotations
 
+# NaN is tested as text: DuckDB can fold isnan() to false from column statistics that
+# leave NaN out, which would let NaN values through a filter.
+
 from insolelab.schema import FEATURE_SET_NAMES, FEATURE_SETS, FEATURES
 
 _PROFILED = FEATURES + ("label",)
@@ -21,7 +24,7 @@ rows AS (
 def _long(columns: tuple[str, ...], with_label: bool) -> str:
     label = ", label" if with_label else ""
     return "\nUNION ALL\n".join(
-        f"SELECT modality{label}, '{c}' AS feature, CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS value FROM rows"
+        f"SELECT modality{label}, '{c}' AS feature, CASE WHEN CAST({c} AS VARCHAR) LIKE '%nan' THEN NULL ELSE {c} END AS value FROM rows"
         for c in columns
     )
 
@@ -98,24 +101,29 @@ TEMPERATURE_DIABETIC_ROWS = f"""
 SELECT recording_id, {_FEATURES}, label FROM stored_features
 WHERE modality = 'temperature' AND label = 1.0"""
 
-_COMPLETE = " AND ".join(f"{f} IS NOT NULL AND NOT isnan({f})" for f in FEATURES)
+_COMPLETE = " AND ".join(f"{f} IS NOT NULL AND NOT (CAST({f} AS VARCHAR) LIKE '%nan')" for f in FEATURES)
 ELIGIBLE_ROWS = f"""
 eligible AS (SELECT * FROM rows WHERE label IN (0.0, 1.0) AND {_COMPLETE})"""
 
-STRATIFIED_SPLIT = f"""
-WITH {DISTINCT_ROWS}, {ELIGIBLE_ROWS},
+SPLIT_ROWS = f"""
+{DISTINCT_ROWS}, {ELIGIBLE_ROWS},
 hashed AS (
-  SELECT modality, recording_id, label,
-    ('0x' || substr(md5('11:' || CAST(recording_id AS VARCHAR)), 1, 15))::BIGINT AS h
+  SELECT *, ('0x' || substr(md5('11:' || CAST(recording_id AS VARCHAR)), 1, 15))::BIGINT AS h
   FROM eligible
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY modality, label ORDER BY h, recording_id) AS rn,
     count(*) OVER (PARTITION BY modality, label) AS n
   FROM hashed
-)
-SELECT modality, recording_id, label, CASE WHEN rn <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split
-FROM ranked"""
+),
+split_rows AS (
+  SELECT * EXCLUDE (h, rn, n), CASE WHEN rn <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split
+  FROM ranked
+)"""
+
+STRATIFIED_SPLIT = f"""
+WITH {SPLIT_ROWS}
+SELECT modality, recording_id, label, split FROM split_rows"""
 
 RANDOM_SPLIT = f"""
 WITH {DISTINCT_ROWS}, {ELIGIBLE_ROWS}
@@ -187,3 +195,67 @@ s AS (
 SELECT *, CAST(row_number() OVER (PARTITION BY modality, feature_set
                                   ORDER BY mean_accuracy DESC, model) AS INTEGER) AS rank
 FROM s"""
+
+ROWS_WRITTEN_PER_MODALITY = """
+SELECT modality, count(*) AS rows_written FROM stored_features GROUP BY modality"""
+
+STORED_TEMPERATURE_ROWS = f"""
+SELECT recording_id, {_FEATURES}, label FROM stored_features WHERE modality = 'temperature'"""
+
+# Model references below use the pressure rows, the 'all' feature set and seed 11.
+_TRAIN = "SELECT * FROM split_rows WHERE modality = 'pressure' AND split = 'train'"
+_TEST = "SELECT * FROM split_rows WHERE modality = 'pressure' AND split = 'test'"
+
+CONSTANT_BASELINE = f"""
+WITH {SPLIT_ROWS}
+SELECT recording_id, label, 0.0::DOUBLE AS prediction FROM ({_TEST})"""
+
+SINGLE_CLUSTER_CENTRE = f"""
+WITH {SPLIT_ROWS}, train AS ({_TRAIN})
+""" + "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{f}' AS feature, avg({f}) AS centre FROM train" for i, f in enumerate(FEATURES)
+)
+
+
+def _long_rows(source: str, clamp: bool) -> str:
+    value = "greatest({f}, 0)" if clamp else "{f}"
+    return "\nUNION ALL\n".join(
+        f"SELECT recording_id, label, '{f}' AS feature, {value.format(f=f)} AS x FROM {source}" for f in FEATURES
+    )
+
+
+NAIVE_BAYES = f"""
+WITH {SPLIT_ROWS}, train AS ({_TRAIN}), test AS ({_TEST}),
+train_long AS ({_long_rows("train", True)}),
+test_long AS ({_long_rows("test", False)}),
+class_n AS (SELECT label, count(*) AS n_c FROM train GROUP BY label),
+total AS (SELECT count(*) AS n FROM train),
+sums AS (SELECT label, feature, sum(x) AS s_cj FROM train_long GROUP BY label, feature),
+class_sums AS (SELECT label, sum(s_cj) AS s_c FROM sums GROUP BY label),
+theta AS (
+  SELECT s.label, s.feature, ln(s.s_cj + 1) - ln(c.s_c + {len(FEATURES)}) AS lt
+  FROM sums s JOIN class_sums c ON c.label = s.label
+),
+prior AS (SELECT label, ln(n_c + 1) - ln(n + 2) AS lp FROM class_n, total),
+scores AS (
+  SELECT t.recording_id, t.label AS actual, th.label AS cls, sum(t.x * th.lt) + max(p.lp) AS score
+  FROM test_long t JOIN theta th ON th.feature = t.feature JOIN prior p ON p.label = th.label
+  GROUP BY t.recording_id, t.label, th.label
+)
+SELECT recording_id, actual AS label,
+  CASE WHEN max(score) FILTER (WHERE cls = 1.0) > max(score) FILTER (WHERE cls = 0.0) THEN 1.0 ELSE 0.0 END
+    AS prediction
+FROM scores GROUP BY recording_id, actual"""
+
+_DIST = " + ".join(f"(t.{f} - r.{f}) * (t.{f} - r.{f})" for f in FEATURES)
+
+NEAREST_NEIGHBOUR = f"""
+WITH {SPLIT_ROWS}, train AS ({_TRAIN}), test AS ({_TEST}),
+pairs AS (
+  SELECT t.recording_id, t.label, r.recording_id AS train_id, r.label AS train_label, sqrt({_DIST}) AS d
+  FROM test t, train r
+),
+nearest AS (
+  SELECT *, row_number() OVER (PARTITION BY recording_id ORDER BY d, train_id) AS rn FROM pairs
+)
+SELECT recording_id, label, train_label AS prediction FROM nearest WHERE rn = 1"""
