@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from insolelab.functions.columns import all_of, clamp_negative, rescale
 from insolelab.schema import (
     PRESSURE_CHANNELS,
     RESCALE_DIVISOR,
@@ -40,21 +39,18 @@ def recording_statistics(
     of a one-sample recording, and the ``min`` term keeps a constant channel from rejecting all of
     its samples when the mean rounds below the common value.
     """
-    aggregates = [F.max(F.greatest(*[F.col(c) for c in channels])).alias("peak")]
+    # Built as SQL expression text: one call per expression keeps plan construction cheap.
+    aggregates = [F.expr(f"max(greatest({', '.join(channels)})) AS peak")]
     for c in channels:
-        aggregates += [
-            F.avg(c).alias(f"{c}__mean"),
-            F.stddev_samp(c).alias(f"{c}__stddev"),
-            F.min(c).alias(f"{c}__min"),
-        ]
+        aggregates.append(F.expr(f"avg({c}) AS {c}__mean"))
+        aggregates.append(F.expr(f"stddev_samp({c}) AS {c}__stddev"))
+        aggregates.append(F.expr(f"min({c}) AS {c}__min"))
     stats = valid.groupBy(*keys).agg(*aggregates)
     bounds = [
-        F.greatest(
-            F.col(f"{c}__mean") + F.lit(sigma_multiple) * F.col(f"{c}__stddev"), F.col(f"{c}__min"), F.lit(0.0)
-        ).alias(f"{c}__bound")
+        f"greatest({c}__mean + {float(sigma_multiple)!r} * {c}__stddev, {c}__min, 0.0D) AS {c}__bound"
         for c in channels
     ]
-    return stats.select("*", (F.col("peak") > F.lit(threshold)).alias("rescaled"), *bounds)
+    return stats.selectExpr("*", f"peak > {float(threshold)!r} AS rescaled", *bounds)
 
 
 def join_statistics(valid: DataFrame, stats: DataFrame, broadcast: bool) -> DataFrame:
@@ -65,16 +61,25 @@ def join_statistics(valid: DataFrame, stats: DataFrame, broadcast: bool) -> Data
 
 def within_bounds(channels: tuple[str, ...] = SENSOR_CHANNELS) -> Column:
     """True when every channel satisfies ``max(x, 0) <= bound``; needs :func:`join_statistics`."""
-    return all_of(F.greatest(F.col(c), F.lit(0.0)) <= F.col(f"{c}__bound") for c in channels)
+    return F.expr(" AND ".join(f"greatest({c}, 0.0D) <= {c}__bound" for c in channels))
+
+
+def _rescaled_sql(channel: str, divisor: float) -> str:
+    x = channel
+    return (f"CASE WHEN rescaled THEN (CASE WHEN {x} > 1 THEN {x} / {float(divisor)!r} WHEN {x} <= 0 THEN 0.0D "
+            f"ELSE {x} END) ELSE {x} END")
 
 
 def rescaled_pressure(channel: str, divisor: float = RESCALE_DIVISOR) -> Column:
-    return rescale(channel, F.col("rescaled"), divisor)
+    """Above 1 divided, at or below 0 zero, in between unchanged, in recordings flagged for
+    rescaling; needs :func:`join_statistics`."""
+    return F.expr(_rescaled_sql(channel, divisor))
 
 
 def cleaned_pressure(channel: str, divisor: float = RESCALE_DIVISOR) -> Column:
-    """Rescaled where the recording needs it, then negatives clamped to zero."""
-    return clamp_negative(rescaled_pressure(channel, divisor))
+    """Rescaled where the recording needs it, then negatives clamped to zero (NULL stays NULL)."""
+    inner = _rescaled_sql(channel, divisor)
+    return F.expr(f"CASE WHEN ({inner}) < 0 THEN 0.0D ELSE ({inner}) END")
 
 
 def recording_peaks(stats: DataFrame) -> DataFrame:

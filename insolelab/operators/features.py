@@ -14,31 +14,33 @@ from pyspark.sql import functions as F
 from insolelab.operators.cleaning import cleaned_pressure, within_bounds
 from insolelab.schema import FEATURES, SENSORS, STATISTICS
 
-_AGGREGATES = {"mean": F.avg, "min": F.min, "max": F.max}
+_AGGREGATES = {"mean": "avg", "min": "min", "max": "max"}
 
 
-def sensor_aggregates(sources: dict[str, Column], mask: Column | None = None, prefix: str = "") -> list[Column]:
-    """mean, min and max of each sensor's source column, over the rows where ``mask`` holds."""
+def sensor_aggregates(sources: dict[str, str], mask: str | None = None, prefix: str = "") -> list[Column]:
+    """mean, min and max of each sensor's source column, over the rows where ``mask`` holds.
+
+    Sources and mask are column names; the aggregates are built as SQL expression text.
+    """
     out = []
     for stat in STATISTICS:
         for sensor, source in sources.items():
-            value = source if mask is None else F.when(mask, source)
-            out.append(_AGGREGATES[stat](value).alias(f"{prefix}{sensor}_{stat}"))
+            value = source if mask is None else f"CASE WHEN {mask} THEN {source} END"
+            out.append(F.expr(f"{_AGGREGATES[stat]}({value}) AS {prefix}{sensor}_{stat}"))
     return out
 
 
 def composite(stat: str, name: str, prefix: str = "") -> Column:
     """toes or foot composite of one statistic, from the per-sensor columns."""
-    terms = [F.col(f"{prefix}{s}_{stat}") for s in SENSORS]
+    terms = [f"{prefix}{s}_{stat}" for s in SENSORS]
     if name == "toes":
-        return sum(terms[1:], terms[0]) / F.lit(8.0)
-    extra = [F.col(f"{prefix}l_{stat}"), F.col(f"{prefix}c_{stat}")]
-    return sum(terms[1:] + extra, terms[0]) / F.lit(10.0)
+        return F.expr(f"({' + '.join(terms)}) / 8.0D")
+    return F.expr(f"({' + '.join(terms)} + {prefix}l_{stat} + {prefix}c_{stat}) / 10.0D")
 
 
 def feature_columns(prefix: str = "") -> list[Column]:
     """The 30 features in stored order, from aggregated per-sensor columns named with ``prefix``."""
-    cols = [F.col(f"{prefix}{s}_{stat}").alias(f"{s}_{stat}") for stat in STATISTICS for s in SENSORS]
+    cols = [F.expr(f"{prefix}{s}_{stat} AS {s}_{stat}") for stat in STATISTICS for s in SENSORS]
     cols += [composite(stat, c, prefix).alias(f"{c}_{stat}") for c in ("toes", "foot") for stat in STATISTICS]
     return cols
 
@@ -65,16 +67,32 @@ def _feature_table(aggregated: DataFrame, prefix: str, with_label: bool) -> Data
     return aggregated.select("recording_id", *feature_columns(prefix), *label)
 
 
+def _cleaned(judged: DataFrame, shift_sensors: bool) -> DataFrame:
+    """Per sample, once: the kept flag, raw temperatures and cleaned pressures per sensor name."""
+    return judged.select(
+        "recording_id",
+        "label",
+        within_bounds().alias("kept"),
+        *[c.alias(f"t__{s}") for s, c in temperature_sources().items()],
+        *[c.alias(f"p__{s}") for s, c in pressure_sources(shift_sensors).items()],
+    )
+
+
+def _sources(prefix: str) -> dict[str, str]:
+    return {s: f"{prefix}{s}" for s in SENSORS}
+
+
 def temperature_features(judged: DataFrame, with_label: bool = True) -> DataFrame:
     """Features of the samples the sigma filter keeps; recordings with none kept have no row."""
-    kept = judged.filter(within_bounds())
-    aggregated = kept.groupBy("recording_id", "label").agg(*sensor_aggregates(temperature_sources()))
+    kept = _cleaned(judged, False).filter(F.col("kept"))
+    aggregated = kept.groupBy("recording_id", "label").agg(*sensor_aggregates(_sources("t__")))
     return _feature_table(aggregated, "", with_label)
 
 
 def pressure_features(judged: DataFrame, with_label: bool = True, shift_sensors: bool = False) -> DataFrame:
     """Features of the cleaned pressures of every valid sample."""
-    aggregated = judged.groupBy("recording_id", "label").agg(*sensor_aggregates(pressure_sources(shift_sensors)))
+    cleaned = _cleaned(judged, shift_sensors)
+    aggregated = cleaned.groupBy("recording_id", "label").agg(*sensor_aggregates(_sources("p__")))
     return _feature_table(aggregated, "", with_label)
 
 
@@ -85,11 +103,10 @@ def feature_rows(judged: DataFrame, shift_sensors: bool = False) -> DataFrame:
     use every valid sample. A recording without kept samples has no temperature row.
     Columns: recording_id, modality, the 30 features, label.
     """
-    kept = within_bounds()
-    aggregated = judged.groupBy("recording_id", "label").agg(
-        F.count_if(kept).alias("kept_samples"),
-        *sensor_aggregates(temperature_sources(), mask=kept, prefix="t__"),
-        *sensor_aggregates(pressure_sources(shift_sensors), prefix="p__"),
+    aggregated = _cleaned(judged, shift_sensors).groupBy("recording_id", "label").agg(
+        F.count_if(F.col("kept")).alias("kept_samples"),
+        *sensor_aggregates(_sources("t__"), mask="kept", prefix="t__"),
+        *sensor_aggregates(_sources("p__"), prefix="p__"),
     )
     rows = F.array(
         F.struct(F.lit("temperature").alias("modality"), (F.col("kept_samples") > 0).alias("present"),

@@ -43,7 +43,8 @@ class CellIndex:
         n = train.count()
         cells = max(1, min(max_cells, int(round(math.sqrt(n)))))
         if cells >= 2:
-            model = KMeans(k=cells, seed=seed, maxIter=20, featuresCol="vec", predictionCol="cell").fit(
+            # The cells only steer pruning (the search stays exact), so a few rounds suffice.
+            model = KMeans(k=cells, seed=seed, maxIter=5, initSteps=2, featuresCol="vec", predictionCol="cell").fit(
                 train.select("features", array_to_vector("features").alias("vec"))
             )
             self.centres = [[float(v) for v in c] for c in model.clusterCenters()]

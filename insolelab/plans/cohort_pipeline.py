@@ -21,7 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insolelab.functions.sizing import DEFAULT_BROADCAST_ROWS, bounded_row_count
+from insolelab.functions.sizing import DEFAULT_BROADCAST_ROWS
 from insolelab.operators import cleaning, features, validation
 from insolelab.schema import SENSOR_CHANNELS, SHEET_ROW_SCHEMA
 from insolelab.sources import listing
@@ -55,7 +55,7 @@ class CohortData:
     @cached_property
     def recordings(self) -> DataFrame:
         """Accepted recordings: recording_id, folder, file_name, label."""
-        accepted = listing.cohort_recordings(self.workbooks, self.cohorts, warn_empty=self.warn_empty)
+        accepted = listing.cohort_recordings(self.workbooks, self.cohorts, warn_empty=False)
         if self.skip_recordings is not None:
             accepted = accepted.join(self.skip_recordings.select("recording_id"), "recording_id", "left_anti")
         return accepted
@@ -64,10 +64,14 @@ class CohortData:
     def recordings_fit_broadcast(self) -> bool:
         """Whether one row per recording is proven small enough to broadcast.
 
-        Counting the listing is cheap; the same bound covers every per-recording table
-        derived from the samples, so one check guards all broadcasts of the plan.
+        Counting the listing per cohort is one cheap job (it also feeds the warning about empty
+        cohort folders); the same bound covers every per-recording table derived from the
+        samples, so one check guards all broadcasts of the plan.
         """
-        return bounded_row_count(self.recordings.select("recording_id"), self.broadcast_rows) is not None
+        per_cohort = listing.recordings_per_cohort(self.recordings, self.cohorts)
+        if self.warn_empty:
+            listing.warn_empty_cohorts(per_cohort)
+        return sum(row.recordings for row in per_cohort) <= self.broadcast_rows
 
     def _recording_labels(self) -> DataFrame:
         labels = self.recordings.select("recording_id", "label")

@@ -40,17 +40,28 @@ def cohort_recordings(workbooks: DataFrame, cohorts: DataFrame, warn_empty: bool
         .select("recording_id", "folder", "file_name", "label")
     )
     if warn_empty:
-        empty = (
-            cohorts.select("folder")
-            .join(recordings.select("folder").distinct(), "folder", "left_anti")
-            .limit(MAX_COHORTS)
-            .collect()
-        )
-        for row in empty:
-            log.warning("cohort folder %r has no entries; it contributes no recordings", row.folder)
+        warn_empty_cohorts(recordings_per_cohort(recordings, cohorts))
     return recordings
 
 
+def recordings_per_cohort(recordings: DataFrame, cohorts: DataFrame) -> list:
+    """(folder, recordings) for every cohort folder, zero included; one small job."""
+    counts = recordings.groupBy("folder").agg(F.count(F.lit(1)).alias("recordings"))
+    return (
+        cohorts.select("folder")
+        .join(counts, "folder", "left")
+        .select("folder", F.coalesce("recordings", F.lit(0)).alias("recordings"))
+        .limit(MAX_COHORTS)
+        .collect()
+    )
+
+
+def warn_empty_cohorts(per_cohort: list) -> None:
+    for row in per_cohort:
+        if row.recordings == 0:
+            log.warning("cohort folder %r has no entries; it contributes no recordings", row.folder)
+
+
 def label_cohorts(recordings: DataFrame) -> DataFrame:
     """Cohort name and numeric label of each recording. Columns: recording_id, cohort, label."""
     return recordings.select("recording_id", F.col("folder").alias("cohort"), "label")
