@@ -54,7 +54,8 @@ def two_decimals(c: str | Column) -> Column:
     value that rounds to zero ('-0.00'), as the correlation report always showed it.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.format_string("%.2f", col)
+    # Java formats a null argument as the text "null" cut to the precision ("nu"): keep NULL.
+    return F.when(col.isNotNull(), F.format_string("%.2f", col))
 
 
 def unit_hash(seed: int | Column, key: str | Column) -> Column:
