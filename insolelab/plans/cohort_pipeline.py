@@ -52,6 +52,22 @@ class CohortData:
             **options,
         )
 
+    @classmethod
+    def from_workbook_folder(cls, spark: SparkSession, root: str, cohorts: DataFrame, **options) -> "CohortData":
+        """Start from a folder tree of ``.xlsx`` workbooks instead of decoded tables.
+
+        ``cohorts`` is the lookup of cohort folders (relative to ``root``) and labels.
+        """
+        from insolelab.sources import workbook_files
+
+        folders = [r.folder for r in cohorts.select("folder").limit(listing.MAX_COHORTS).collect()]
+        return cls(
+            workbooks=workbook_files.listing_from_folder(spark, root),
+            cohorts=cohorts,
+            sheet_rows=workbook_files.decode_workbooks(spark, root, folders),
+            **options,
+        )
+
     @cached_property
     def recordings(self) -> DataFrame:
         """Accepted recordings: recording_id, folder, file_name, label."""
