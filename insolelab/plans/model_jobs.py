@@ -4,8 +4,8 @@ predict the test part, and compare models.
 The split of a modality is computed once per job and its lineage cut with ``checkpoint()`` into
 the cluster's checkpoint folder, so the many passes of a fit reread stored rows instead of
 recomputing de-duplication and the split, and a lost executor only rereads checkpoint files.
-Model comparisons fit concurrently from a thread pool and write all predictions as one table
-before the metrics are read back from it.
+Model comparisons fit concurrently from a thread pool; each fit writes its test predictions to
+its own committed folder, and the metrics are read back from all of them.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_MODALITY = "pressure"
 DEFAULT_FEATURE_SET = "all"
-MAX_CONCURRENT_FITS = 4
+MAX_CONCURRENT_FITS = 8
 # Feature rows per partition of a materialised split: iterative fits launch one job per
 # iteration, so partitions are sized by the data, not by the cluster.
 ROWS_PER_PARTITION = 50_000
@@ -140,21 +140,17 @@ def _compare(spark: SparkSession, data_dir: str, modalities: tuple[str, ...], fe
         ]
 
         def run(task):
+            # Each fit writes its own predictions right away: a small plan per write, and the
+            # partition-style folder names carry modality, feature set and model.
             m, fs, name, fit = task
             columns = feature_set_columns(m, fs)
             split = splits_by_modality[m]
             predictions = fit(split.train(columns), split.test(columns), columns)
-            return predictions.select(
-                F.lit(m).alias("modality"), F.lit(fs).alias("feature_set"), F.lit(name).alias("model"),
-                "recording_id", "label", "prediction",
-            )
+            folder = f"{out_path}/modality={m}/feature_set={fs}/model={name}"
+            predictions.select("recording_id", "label", "prediction").write.mode("errorifexists").parquet(folder)
 
         with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_FITS) as pool:
-            parts = list(pool.map(run, tasks))
-        union = parts[0]
-        for part in parts[1:]:
-            union = union.unionByName(part)
-        union.write.mode("errorifexists").parquet(out_path)
+            list(pool.map(run, tasks))
     finally:
         for split in splits_by_modality.values():
             split.rows.unpersist()
