@@ -16,14 +16,21 @@ from insolelab.sources import listing
 from insolelab.sources.tables import read_table
 
 
+def _recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted recordings; warns (and does not fail) about cohort folders without entries."""
+    return listing.cohort_recordings(
+        read_table(spark, data_dir, "workbooks"), read_table(spark, data_dir, "cohorts"), warn_empty=True
+    )
+
+
 def cohort_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recordings of both cohorts: regular files directly inside a cohort folder, with the label."""
-    return CohortData.from_dir(spark, data_dir).recordings
+    return _recordings(spark, data_dir)
 
 
 def label_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort name and numeric label of every recording."""
-    return listing.label_cohorts(CohortData.from_dir(spark, data_dir).recordings)
+    return listing.label_cohorts(_recordings(spark, data_dir))
 
 
 def listing_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,3 +33,20 @@ CASES = {
 def test_matches_reference_sql(spark, name, folder):
     job, sql = CASES[name]
     compare_with_sql(job(spark, data_dir(folder)), data_dir(folder), sql)
+
+
+def test_cohort_scan_warns_about_empty_cohort_folder(spark, scratch, caplog):
+    import logging
+    import shutil
+
+    folder = f"{scratch}/tables"
+    shutil.copytree(data_dir("sf0.001"), folder)
+    extra = spark.createDataFrame([("pilot", 2.0, "made-up cohort without entries")],
+                                  "folder string, label double, description string")
+    spark.read.parquet(f"{folder}/cohorts.parquet").unionByName(extra).toPandas().to_parquet(
+        f"{scratch}/cohorts.parquet")
+    shutil.copy(f"{scratch}/cohorts.parquet", f"{folder}/cohorts.parquet")
+    with caplog.at_level(logging.WARNING):
+        rows = raw_jobs.cohort_scan(spark, folder).collect()
+    assert rows and not any(r.folder == "pilot" for r in rows)
+    assert any("pilot" in m for m in caplog.messages)
