@@ -55,13 +55,14 @@ def logged_predictions(model_scores: DataFrame) -> DataFrame:
 
 def classification_metrics(logged: DataFrame) -> DataFrame:
     """Per run and model: modality, feature_set, n, tn, fp, fn, tp, accuracy, precision, recall, f1."""
-    counts = logged.groupBy("run_id", "model").agg(
-        F.max("modality").alias("modality"),
-        F.max("feature_set").alias("feature_set"),
-        F.count(F.lit(1)).alias("n"),
-        *cell_counts(),
+    counts = logged.groupBy("run_id", "model").agg(F.count(F.lit(1)).alias("n"), *cell_counts())
+    # Modality and feature set of each run, from the distinct (run, modality, feature set)
+    # triples: the string maximum then runs over one row per run, not per prediction.
+    runs = (
+        logged.select("run_id", "modality", "feature_set").distinct()
+        .groupBy("run_id").agg(F.max("modality").alias("modality"), F.max("feature_set").alias("feature_set"))
     )
-    return counts.select("run_id", "model", "modality", "feature_set", "n", *CELLS, *metric_columns())
+    return counts.join(runs, "run_id").select("run_id", "model", "modality", "feature_set", "n", *CELLS, *metric_columns())
 
 
 def confusion_matrix(logged: DataFrame) -> DataFrame:

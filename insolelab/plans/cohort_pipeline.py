@@ -21,6 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from insolelab.functions.frames import distinct_by_key
 from insolelab.functions.sizing import DEFAULT_BROADCAST_ROWS
 from insolelab.operators import cleaning, features, validation
 from insolelab.schema import SENSOR_CHANNELS, SHEET_ROW_SCHEMA
@@ -99,20 +100,25 @@ class CohortData:
                                         if f.name in columns])
         return rows.join(self._recording_labels(), "recording_id")
 
+    def _distinct(self, columns: tuple[str, ...]) -> DataFrame:
+        """One row per (recording_id, row_no) of accepted recordings with ``copies`` counted.
+
+        The single shuffle is on the sample key, so even a recording holding a large share of all
+        rows is spread evenly over the partitions.
+        """
+        rows = self.sheet_rows_of_recordings(columns)
+        return distinct_by_key(rows, ["recording_id", "row_no"], [F.count(F.lit(1)).alias("copies")])
+
     @cached_property
     def distinct_samples(self) -> DataFrame:
-        """One row per (recording_id, row_no) of accepted recordings, with ``copies`` counted.
+        """Every column of the distinct samples, plus label and copies."""
+        return self._distinct(SCAN_COLUMNS)
 
-        Rows sharing the key are exact copies, so ``max`` returns their common value; unlike
-        ``first`` it is deterministic. The single shuffle is on the full key, so even a recording
-        holding a large share of all rows is spread evenly. Unused columns are pruned from the
-        aggregate and the scan.
-        """
-        rows = self.sheet_rows_of_recordings()
-        others = [c for c in SCAN_COLUMNS if c not in ("recording_id", "row_no")] + ["label"]
-        return rows.groupBy("recording_id", "row_no").agg(
-            F.count(F.lit(1)).alias("copies"), *[F.max(c).alias(c) for c in others]
-        )
+    @cached_property
+    def distinct_channels(self) -> DataFrame:
+        """Key, the 16 sensor channels, label and copies of the distinct samples: all cleaning
+        needs, so the id, time and date cells are never shuffled for it."""
+        return self._distinct(("recording_id", "row_no", *SENSOR_CHANNELS))
 
     @cached_property
     def scanned(self) -> DataFrame:
@@ -122,7 +128,8 @@ class CohortData:
     @cached_property
     def valid(self) -> DataFrame:
         """Distinct samples whose 16 sensor channels are all numbers."""
-        return validation.valid_samples(self.scanned, strict=self.strict)
+        channels = self.distinct_channels.select("recording_id", "row_no", *SENSOR_CHANNELS, "label")
+        return validation.valid_samples(channels, strict=self.strict)
 
     @cached_property
     def statistics(self) -> DataFrame:

@@ -137,7 +137,7 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = F.lit(False)
     for c in SENSOR_CHANNELS:
         bad = bad | F.col(c).isNull() | F.isnan(F.col(c))
-    per_sample = data.distinct_samples.groupBy("recording_id").agg(
+    per_sample = data.distinct_channels.groupBy("recording_id").agg(
         F.sum("copies").alias("rows_read"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(bad).alias("invalid_samples"),
