@@ -86,7 +86,7 @@ def assert_same_rows(actual_rows, expected_rows, tol=1e-9):
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     # Sort on the non-float columns first so near-equal doubles do not reorder rows.
     def key(r):
-        return tuple(repr(v) if not isinstance(v, float) else "" for v in r)
+        return tuple(repr(v) if not isinstance(v, float) else format(v, ".6g") for v in r)
     a = sorted(a, key=key)
     e = sorted(e, key=key)
     for ra, re_ in zip(a, e):
