@@ -132,24 +132,36 @@ def union_cohorts(spark: SparkSession, data_dir: str, modality: str = "temperatu
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per recording accounting for rows read, repeated, invalid, kept, and its peak."""
+    """One row per recording accounting for rows read, repeated, invalid, kept, and its peak.
+
+    One aggregate over the distinct samples (invalid ones included) joined to their recording's
+    statistics; recordings without samples keep zero counts.
+    """
     data = CohortData.from_dir(spark, data_dir)
+    samples = data.distinct_channels
     bad = F.lit(False)
     for c in SENSOR_CHANNELS:
         bad = bad | F.col(c).isNull() | F.isnan(F.col(c))
-    per_sample = data.distinct_channels.groupBy("recording_id").agg(
-        F.sum("copies").alias("rows_read"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_if(bad).alias("invalid_samples"),
+    flagged = samples.withColumn("bad", bad)
+    stats = cleaning.recording_statistics(flagged.filter(~F.col("bad")), keys=("recording_id", "label"))
+    decisions = stats.select("recording_id", "peak", "rescaled", *[f"{c}__bound" for c in SENSOR_CHANNELS])
+    if data.recordings_fit_broadcast:
+        decisions = F.broadcast(decisions)
+    per_recording = (
+        flagged.join(decisions, "recording_id", "left")
+        .groupBy("recording_id")
+        .agg(
+            F.sum("copies").alias("rows_read"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            F.count_if(F.col("bad")).alias("invalid_samples"),
+            F.count_if(~F.col("bad") & cleaning.within_bounds()).alias("temperature_kept"),
+            F.max("peak").alias("peak"),
+        )
     )
-    kept = data.judged.groupBy("recording_id").agg(F.count_if(cleaning.within_bounds()).alias("temperature_kept"))
-    peaks = cleaning.recording_peaks(data.statistics)
     zero = F.lit(0).cast("bigint")
     return (
         data.recordings.select("recording_id", "label")
-        .join(per_sample, "recording_id", "left")
-        .join(kept, "recording_id", "left")
-        .join(peaks, "recording_id", "left")
+        .join(per_recording, "recording_id", "left")
         .select(
             "recording_id",
             "label",
@@ -159,7 +171,7 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(F.col("distinct_rows") - F.col("invalid_samples"), zero).alias("valid_samples"),
             F.coalesce("temperature_kept", zero).alias("temperature_kept"),
             "peak",
-            F.coalesce("rescaled", F.lit(False)).alias("rescaled"),
+            F.coalesce(F.col("peak") > F.lit(cleaning.RESCALE_THRESHOLD), F.lit(False)).alias("rescaled"),
         )
     )
 
