@@ -34,13 +34,6 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return reduce(lambda a, b: a + b, [c.cast("int") for c in conditions])
 
 
-def rescale(c: str | Column, rescaled: Column, divisor: float) -> Column:
-    """Device-unit rescaling: above 1 divide, at or below 0 zero, in between unchanged."""
-    col = F.col(c) if isinstance(c, str) else c
-    scaled = F.when(col > 1, col / F.lit(divisor)).when(col <= 0, F.lit(0.0)).otherwise(col)
-    return F.when(rescaled, scaled).otherwise(col)
-
-
 def clamp_negative(c: str | Column) -> Column:
     """Negative values become 0; NULL stays NULL (unlike ``greatest(x, 0)``)."""
     col = F.col(c) if isinstance(c, str) else c

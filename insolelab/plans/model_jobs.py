@@ -10,7 +10,6 @@ its own committed folder, and the metrics are read back from all of them.
 
 from __future__ import annotations
 
-import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -24,8 +23,6 @@ from insolelab.schema import FEATURE_SET_NAMES, MODALITIES
 from insolelab.sources.storage import checkpoint_root, fresh_path
 from insolelab.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 DEFAULT_MODALITY = "pressure"
 DEFAULT_FEATURE_SET = "all"
 MAX_CONCURRENT_FITS = 8

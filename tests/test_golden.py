@@ -5,11 +5,10 @@ import math
 
 import pytest
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from insolelab.operators import classifiers, correlation, evaluation, profiling
 from insolelab.plans.cohort_pipeline import CohortData
-from insolelab.schema import FEATURES, PRESSURE_CHANNELS, SENSORS, SHEET_ROW_SCHEMA, TEMPERATURE_CHANNELS
+from insolelab.schema import FEATURES, SENSORS, SHEET_ROW_SCHEMA
 
 TOL = 1e-9
 WHEN = dt.datetime(2024, 1, 1)
