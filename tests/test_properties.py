@@ -79,3 +79,33 @@ def test_nearest_neighbours_match_brute_force(spark):
         x = next(t[2] for t in test if t[0] == r.recording_id)
         assert r.distance == pytest.approx(math.dist(x, by_id[r.neighbour_id][2]))
         assert r.prediction == by_id[r.neighbour_id][1]
+
+
+def test_features_ignore_row_order_partitioning_and_other_recordings(spark):
+    from insolelab.plans.cohort_pipeline import CohortData
+    from tests.conftest import assert_same_rows, data_dir
+
+    folder = data_dir("sf0.001")
+    full = CohortData.from_dir(spark, folder, warn_empty=False)
+    expected = [tuple(r) for r in full.feature_rows().collect()]
+    shuffled = CohortData(
+        workbooks=full.workbooks, cohorts=full.cohorts,
+        sheet_rows=full.sheet_rows.repartition(11).orderBy(F.rand(5)), warn_empty=False,
+    )
+    assert_same_rows([tuple(r) for r in shuffled.feature_rows().collect()], expected)
+    # Leaving out half of the recordings changes nothing for the others.
+    half = full.sheet_rows.filter(F.col("recording_id") % 2 == 0)
+    subset = CohortData(workbooks=full.workbooks, cohorts=full.cohorts, sheet_rows=half, warn_empty=False)
+    kept_ids = {r.recording_id for r in half.select("recording_id").distinct().collect()}
+    assert_same_rows([tuple(r) for r in subset.feature_rows().collect()],
+                     [r for r in expected if r[0] in kept_ids])
+
+
+def test_random_split_is_repeatable_and_near_seventy_percent(spark):
+    stored = _stored(spark, 2000, seed=9)
+    eligible = splits.eligible_rows(stored)
+    a = {(r.recording_id, r.split) for r in splits.random_split(eligible, 11).collect()}
+    b = {(r.recording_id, r.split) for r in splits.random_split(eligible.repartition(3), 11).collect()}
+    assert a == b
+    share = sum(1 for _, s in a if s == "train") / len(a)
+    assert 0.65 < share < 0.75
