@@ -7,6 +7,7 @@ Each job takes a Spark session and the folder holding the input tables (``stored
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from insolelab.operators import correlation, evaluation, profiling, splits, vectors
 from insolelab.sources.tables import read_table
@@ -91,6 +92,13 @@ def assemble_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.assemble_vectors(eligible_rows(spark, data_dir))
 
 
+def select_feature_set(spark: SparkSession, data_dir: str, modality: str = "pressure",
+                       feature_set: str = "correlated") -> DataFrame:
+    """Distinct stored rows of one modality restricted to a named feature set, in set order."""
+    rows = _rows(spark, data_dir).filter(F.col("modality") == modality)
+    return vectors.select_feature_set(rows, modality, feature_set)
+
+
 def _logged(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.logged_predictions(read_table(spark, data_dir, "model_scores"))
 

@@ -153,6 +153,11 @@ ASSEMBLED_VECTORS = f"""
 WITH {DISTINCT_ROWS}, {ELIGIBLE_ROWS}
 {_set_arrays()}"""
 
+PRESSURE_CORRELATED_SET = f"""
+WITH {DISTINCT_ROWS}
+SELECT recording_id, {", ".join(FEATURE_SETS["pressure"]["correlated"])}, label
+FROM rows WHERE modality = 'pressure'"""
+
 LOGGED = """
 logged AS (SELECT DISTINCT * FROM model_scores WHERE prediction IS NOT NULL)"""
 

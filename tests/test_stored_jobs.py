@@ -17,6 +17,7 @@ CASES = {
     "random_split": (stored_jobs.random_split, ref.RANDOM_SPLIT),
     "class_distribution": (stored_jobs.class_distribution, ref.CLASS_DISTRIBUTION),
     "assemble_vectors": (stored_jobs.assemble_vectors, ref.ASSEMBLED_VECTORS),
+    "select_feature_set": (stored_jobs.select_feature_set, ref.PRESSURE_CORRELATED_SET),
     "confusion_matrix": (stored_jobs.confusion_matrix, ref.CONFUSION_MATRIX),
     "classification_metrics": (stored_jobs.classification_metrics, ref.CLASSIFICATION_METRICS),
     "model_leaderboard": (stored_jobs.model_leaderboard, ref.MODEL_LEADERBOARD),
