@@ -3,10 +3,12 @@
 A recording's features depend on all of its samples (its peak decides rescaling, its statistics
 bound the outlier filter), so they cannot be updated from a batch alone. Each micro-batch:
 
-1. appends its raw rows to a row store (one committed folder per batch, replay-safe),
-2. collects the recordings it touched,
+1. appends its raw rows to a row store: one committed folder per batch, replay-safe, and inside
+   it one partition per hash bucket of recording_id,
+2. collects the recordings (and buckets) it touched,
 3. recomputes the feature rows of exactly those recordings from all of their stored rows
-   (repeated rows count once), and
+   (repeated rows count once), reading only the touched buckets of committed batches, so a
+   batch's work does not grow with the whole history, and
 4. writes them, plus a tombstone for a modality a recording no longer has, as that batch's
    committed update.
 
@@ -17,26 +19,74 @@ committed folders and writes nothing twice. Listing and cohort lookup are static
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from insolelab.functions.sizing import DEFAULT_BROADCAST_ROWS, bounded_row_count
 from insolelab.plans.cohort_pipeline import CohortData
 from insolelab.schema import FEATURES, MODALITIES, SHEET_ROW_SCHEMA
-from insolelab.streaming.epochs import committed_epochs, latest_per_key, read_epochs, write_epoch
+from insolelab.sources import storage
+from insolelab.streaming.epochs import latest_per_key, write_epoch
+
+# Hash buckets of recording_id in the raw row store; a batch rereads only the buckets it touched.
+ROW_BUCKETS = 1024
+
+
+# Raw rows as stored, with the two partition columns; typed explicitly, never inferred.
+_STORED_ROW_SCHEMA = T.StructType(
+    SHEET_ROW_SCHEMA.fields + [T.StructField("batch", T.StringType()), T.StructField("bucket", T.IntegerType())]
+)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("recording_id"), F.lit(ROW_BUCKETS)).cast("int")
+
+
+def _committed_row_batches(spark: SparkSession, rows_root: str) -> dict[int, str]:
+    """Batch id -> partition value (``<id>-<attempt>``) of one committed raw-row folder."""
+    out: dict[int, str] = {}
+    for folder in storage.subdirectories(spark, rows_root):
+        name = folder.rstrip("/").rsplit("/", 1)[-1]
+        if name.startswith("batch=") and storage.is_complete(spark, folder):
+            value = name[len("batch="):]
+            out.setdefault(int(value.split("-", 1)[0]), value)
+    return out
+
+
+def _append_rows(spark: SparkSession, batch: DataFrame, rows_root: str, epoch: int) -> str:
+    """Store a micro-batch's raw rows once, partitioned by bucket; returns its partition value."""
+    committed = _committed_row_batches(spark, rows_root)
+    if epoch in committed:
+        return committed[epoch]
+    value = f"{epoch:012d}-{uuid.uuid4().hex[:12]}"
+    batch.withColumn("bucket", _bucket()).write.mode("errorifexists").partitionBy("bucket").orc(
+        f"{rows_root}/batch={value}"
+    )
+    return value
 
 
 def _update_batch(spark: SparkSession, workbooks: DataFrame, cohorts: DataFrame, root: str, batch: DataFrame,
                   epoch: int) -> None:
     rows_root = f"{root}/sheet_rows"
-    write_epoch(batch, rows_root, epoch)
-    written = committed_epochs(spark, rows_root).get(epoch)
-    if written is None:
+    value = _append_rows(spark, batch, rows_root, epoch)
+    stored = spark.read.schema(_STORED_ROW_SCHEMA).orc(rows_root)
+    mine = stored.filter(F.col("batch") == value)
+    touched = mine.select("recording_id").distinct()
+    # At most ROW_BUCKETS values: the list prunes the store's partitions.
+    buckets = [r.bucket for r in mine.select("bucket").distinct().collect()]
+    if not buckets:
         return
-    touched = spark.read.orc(written).select("recording_id").distinct()
     if bounded_row_count(touched, DEFAULT_BROADCAST_ROWS) is not None:
         touched = F.broadcast(touched)
-    all_rows = read_epochs(spark, rows_root).drop("epoch").join(touched, "recording_id", "left_semi")
+    committed = list(_committed_row_batches(spark, rows_root).values())
+    all_rows = (
+        stored.filter(F.col("batch").isin(committed) & F.col("bucket").isin(buckets))
+        .drop("batch", "bucket")
+        .join(touched, "recording_id", "left_semi")
+    )
     data = CohortData(workbooks=workbooks, cohorts=cohorts, sheet_rows=all_rows, warn_empty=False)
     features = data.feature_rows().withColumn("present", F.lit(True))
     touched_recordings = data.recordings.join(touched, "recording_id", "left_semi").select("recording_id", "label")
