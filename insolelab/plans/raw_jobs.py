@@ -123,6 +123,21 @@ def sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.sensor_stats(CohortData.from_dir(spark, data_dir).feature_rows())
 
 
+def _composite(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    rows = CohortData.from_dir(spark, data_dir).feature_rows()
+    return rows.select("recording_id", "modality", *[f"{name}_{stat}" for stat in ("mean", "min", "max")])
+
+
+def toes_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recording and modality: the mean of the 8 sensors' mean, min and max."""
+    return _composite(spark, data_dir, "toes")
+
+
+def foot_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recording and modality: (8 sensors + l + c) / 10 for the mean, min and max."""
+    return _composite(spark, data_dir, "foot")
+
+
 def union_cohorts(spark: SparkSession, data_dir: str, modality: str = "temperature") -> DataFrame:
     """Control feature rows followed by diabetic ones for one modality, every row kept."""
     data = CohortData.from_dir(spark, data_dir)

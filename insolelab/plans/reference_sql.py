@@ -244,3 +244,6 @@ FROM r"""
 
 PRESSURE_FEATURE_RANKING = _ranking(PRESSURE_FEATURES)
 TEMPERATURE_FEATURE_RANKING = _ranking(TEMPERATURE_FEATURES)
+
+TOES_COMPOSITES = f"WITH f AS ({FEATURE_TABLES})\nSELECT recording_id, modality, toes_mean, toes_min, toes_max FROM f"
+FOOT_COMPOSITES = f"WITH f AS ({FEATURE_TABLES})\nSELECT recording_id, modality, foot_mean, foot_min, foot_max FROM f"

@@ -22,6 +22,8 @@ CASES = {
     "unlabelled_features": (raw_jobs.unlabelled_features, ref.UNLABELLED_TEMPERATURE_FEATURES),
     "feature_rows": (raw_jobs.feature_rows, ref.FEATURE_TABLES),
     "sensor_stats": (raw_jobs.sensor_stats, ref.SENSOR_STATISTICS),
+    "toes_composite": (raw_jobs.toes_composite, ref.TOES_COMPOSITES),
+    "foot_composite": (raw_jobs.foot_composite, ref.FOOT_COMPOSITES),
     "union_cohorts": (raw_jobs.union_cohorts, ref.TEMPERATURE_FEATURES),
     "cleaning_summary": (raw_jobs.cleaning_summary, ref.CLEANING_SUMMARY),
     "cohort_overview": (raw_jobs.cohort_overview, ref.COHORT_OVERVIEW),
