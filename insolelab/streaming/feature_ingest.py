@@ -33,6 +33,9 @@ from insolelab.streaming.epochs import latest_per_key, write_epoch
 
 # Hash buckets of recording_id in the raw row store; a batch rereads only the buckets it touched.
 ROW_BUCKETS = 1024
+# Writers per bucket and batch: bounds the files per batch while a hot recording's bucket is still
+# written by several tasks.
+WRITERS_PER_BUCKET = 8
 
 
 # Raw rows as stored, with the two partition columns; typed explicitly, never inferred.
@@ -62,9 +65,9 @@ def _append_rows(spark: SparkSession, batch: DataFrame, rows_root: str, epoch: i
     if epoch in committed:
         return committed[epoch]
     value = f"{epoch:012d}-{uuid.uuid4().hex[:12]}"
-    batch.withColumn("bucket", _bucket()).write.mode("errorifexists").partitionBy("bucket").orc(
-        f"{rows_root}/batch={value}"
-    )
+    salt = F.pmod(F.xxhash64("row_no"), F.lit(WRITERS_PER_BUCKET))
+    rows = batch.withColumn("bucket", _bucket()).repartition("bucket", salt)
+    rows.write.mode("errorifexists").partitionBy("bucket").orc(f"{rows_root}/batch={value}")
     return value
 
 
