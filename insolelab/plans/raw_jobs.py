@@ -149,33 +149,39 @@ def union_cohorts(spark: SparkSession, data_dir: str, modality: str = "temperatu
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per recording accounting for rows read, repeated, invalid, kept, and its peak.
 
-    One aggregate over the distinct samples (invalid ones included) joined to their recording's
-    statistics; recordings without samples keep zero counts.
+    Rows read come from a partial aggregate over the scan (it shuffles one row per recording and
+    partition). The distinct samples, invalid ones included, feed both the recording statistics
+    and one aggregate over the samples joined to them; both branches read the same columns, so
+    they share a single sample shuffle.
     """
     data = CohortData.from_dir(spark, data_dir)
-    samples = data.distinct_channels
+    reads = data.sheet_rows_of_recordings(("recording_id",)).groupBy("recording_id").agg(
+        F.count(F.lit(1)).alias("rows_read")
+    )
     bad = F.lit(False)
     for c in SENSOR_CHANNELS:
         bad = bad | F.col(c).isNull() | F.isnan(F.col(c))
+    samples = data.distinct_channels.select("recording_id", "row_no", *SENSOR_CHANNELS, "label")
     flagged = samples.withColumn("bad", bad)
     stats = cleaning.recording_statistics(flagged.filter(~F.col("bad")), keys=("recording_id", "label"))
-    decisions = stats.select("recording_id", "peak", "rescaled", *[f"{c}__bound" for c in SENSOR_CHANNELS])
+    decisions = stats.select("recording_id", "peak", *[f"{c}__bound" for c in SENSOR_CHANNELS])
     if data.recordings_fit_broadcast:
         decisions = F.broadcast(decisions)
     per_recording = (
         flagged.join(decisions, "recording_id", "left")
-        .groupBy("recording_id")
+        .groupBy("recording_id", "label")
         .agg(
-            F.sum("copies").alias("rows_read"),
             F.count(F.lit(1)).alias("distinct_rows"),
             F.count_if(F.col("bad")).alias("invalid_samples"),
             F.count_if(~F.col("bad") & cleaning.within_bounds()).alias("temperature_kept"),
             F.max("peak").alias("peak"),
         )
+        .drop("label")
     )
     zero = F.lit(0).cast("bigint")
     return (
         data.recordings.select("recording_id", "label")
+        .join(reads, "recording_id", "left")
         .join(per_recording, "recording_id", "left")
         .select(
             "recording_id",

@@ -13,7 +13,8 @@ def _final_plan(df) -> list[str]:
     return final.splitlines()
 
 
-@pytest.mark.parametrize("job", [raw_jobs.feature_rows, raw_jobs.temperature_features, raw_jobs.pressure_features])
+@pytest.mark.parametrize("job", [raw_jobs.feature_rows, raw_jobs.temperature_features, raw_jobs.pressure_features,
+                                 raw_jobs.cleaning_summary])
 def test_feature_build_shuffles_the_samples_once(spark, job):
     lines = _final_plan(job(spark, data_dir("sf0.01")))
     sample_shuffles = [l for l in lines if "Exchange hashpartitioning(recording_id" in l and "row_no" in l]
