@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 DEPTH = 5
 #: Sequences of context and byte that the model holds of each depth, at most.
-MAX_SEQUENCES = 1 << 20
+MAX_SEQUENCES = 1 << 19
 #: Ends a text and stands before its start; no UTF-8 text holds this byte.
 END = b"\xff"
 #: Bytes of text that are worked on together.
@@ -91,22 +91,24 @@ def count_sequences(texts: DataFrame, depth: int = DEPTH) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, limit: int, by: list[str]) -> DataFrame:
-    """For each value of ``by``, rows whose count reaches the lowest power of two that leaves at most
-    ``limit`` rows."""
-    power = F.floor(F.log2("count")).cast("int")
+    """For each value of ``by``, the rows with the highest counts, at most ``limit``.
+
+    Counts are compared in steps of a quarter of a power of two; rows of one step stay or go together.
+    """
+    counts = counts.withColumn("step", F.floor(4 * F.log2("count")).cast("int"))
     left: dict[tuple, int] = {}
     least: dict[tuple, int] = {}
-    for *key, step, rows in counts.groupBy(*by, power.alias("power")).count().orderBy(F.desc("power")).collect():
+    for *key, step, rows in counts.groupBy(*by, "step").count().orderBy(F.desc("step")).collect():
         left[tuple(key)] = left.get(tuple(key), limit) - rows
         if left[tuple(key)] >= 0:
-            least[tuple(key)] = 1 << step
+            least[tuple(key)] = step
     kept = F.lit(False)
-    for key, count in least.items():
-        here = F.col("count") >= count
+    for key, step in least.items():
+        here = F.col("step") >= step
         for column, value in zip(by, key):
             here &= F.col(column) == value
         kept |= here
-    return counts.where(kept)
+    return counts.where(kept).drop("step")
 
 
 def fit_tree(counts: DataFrame, depth: int = DEPTH, max_sequences: int = MAX_SEQUENCES) -> Tree:

@@ -20,7 +20,7 @@ from insolelab.llm.context_tree import DEPTH, MAX_SEQUENCES, count_sequences, fi
 from insolelab.llm.texts import stored, text_bytes
 
 #: Words whose counts every task gets; the rest are looked up with a join.
-MAX_WORDS = 1 << 19
+MAX_WORDS = 1 << 18
 ADDED = 0.1
 #: Stands for the end of a text among its words.
 TEXT_END = b" "
@@ -77,7 +77,8 @@ def score_documents(spark: SparkSession, docs: DataFrame, depth: int = DEPTH, ma
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count_of = common.value.get
         for batch in batches:
-            normal, tokens, known, logs, rare = [], [], [], [], []
+            normal, tokens, known, logs = [], [], [], []
+            rare_words, rare_times, rare_ends = [], [], [0]
             for text in batch.column("text"):
                 found = text.as_py().lower().split()
                 normal.append(b" ".join(found))
@@ -88,13 +89,16 @@ def score_documents(spark: SparkSession, docs: DataFrame, depth: int = DEPTH, ma
                 known.append(len(common_here))
                 logs.append(float(np.log10(common_here + ADDED).sum()))
                 rest = Counter(found[k] for k in np.flatnonzero(seen == 0).tolist())
-                rare.append([{"word": w, "times": k} for w, k in rest.items()])
+                rare_words.extend(rest)
+                rare_times.extend(rest.values())
+                rare_ends.append(len(rare_words))
             bits = text_code_lengths(tree.value, normal)
             size = np.array([len(t) + 1 for t in normal])
+            rare = pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.StructArray.from_arrays(
+                [pa.array(rare_words, pa.binary()), pa.array(rare_times, pa.int64())], names=["word", "times"]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(logs, pa.float64()), pa.array(bits * -math.log10(2)), pa.array(bits / size),
-                 pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))],
+                 pa.array(logs, pa.float64()), pa.array(bits * -math.log10(2)), pa.array(bits / size), rare],
                 names=["doc_id", "held_out", "n_tokens", "known", "logs", "score", "bits_per_byte", "rare"])
 
     scored = texts.mapInArrow(
