@@ -12,6 +12,8 @@ The block size follows the corpus size, so the schedule has about a million slot
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,6 @@ GOLDEN = 0.6180339887498949
 MAX_REPEATS = 3
 SLOTS = 1 << 20
 WEIGHTS = (1, 2, 3)
-#: Documents of a source are ordered within groups of about this many, then over the groups.
-GROUP_ROWS = 20_000
 CELLS = 4096
 
 
@@ -115,10 +115,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] =
 def _shuffled(rows: DataFrame, n: int) -> DataFrame:
     """Each document's first word in its source's shuffled order.
 
-    The order is by hashed id. Offsets are summed within groups of hashes and over the groups, so
-    no task holds a whole source.
+    The order is by hashed id. Offsets are summed within groups of hashes and over the groups. With
+    the square root of the number of documents as the number of groups, both sums stay short.
     """
-    groups = n // GROUP_ROWS + 1
+    groups = math.isqrt(n) + 1
     rows = rows.withColumn("order", F.xxhash64("doc_id", F.lit("shuffle"))).withColumn(
         "group", F.pmod("order", F.lit(groups)))
     within = Window.partitionBy("source_no", "group").orderBy("order", "doc_id", "size").rowsBetween(
