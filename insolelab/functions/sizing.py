@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# One row per recording carries a key, a label and up to ~50 doubles, so two million rows stay
-# well under a few hundred megabytes as a broadcast hash relation.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# One row per recording carries a key, a label and up to 17 doubles, so this many rows stay under
+# about 50 megabytes as a broadcast hash relation.
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def bounded_row_count(df: DataFrame, max_rows: int) -> int | None:

@@ -5,7 +5,8 @@ Every statistic a sample is judged against (peak, per-channel bounds) is a prope
 recording. Instead of partitioning the samples by recording, which would put one long recording
 into a single task, the statistics are computed with a grouped aggregate (combined map-side, so a
 hot recording is spread over all tasks) and joined back to the samples. The statistics side has
-one row per recording and is broadcast when the number of recordings is proven small.
+one row per recording. It is broadcast when the number of recordings is proven small; beyond that,
+the samples of a recording are dealt over several partitions for the join.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from insolelab.functions.joins import spread_lookup
 from insolelab.schema import (
     PRESSURE_CHANNELS,
     RESCALE_DIVISOR,
@@ -56,7 +58,9 @@ def recording_statistics(
 def join_statistics(valid: DataFrame, stats: DataFrame, broadcast: bool) -> DataFrame:
     """Attach each sample's recording decisions: the rescale flag and the 16 channel bounds."""
     needed = stats.select("recording_id", "rescaled", *[f"{c}__bound" for c in SENSOR_CHANNELS])
-    return valid.join(F.broadcast(needed) if broadcast else needed, "recording_id")
+    if broadcast:
+        return valid.join(F.broadcast(needed), "recording_id")
+    return spread_lookup(valid, needed, ["recording_id"], spread_by="row_no", how="inner")
 
 
 def within_bounds(channels: tuple[str, ...] = SENSOR_CHANNELS) -> Column:
@@ -107,6 +111,27 @@ def sigma_bounds(stats: DataFrame) -> DataFrame:
     return stats.select("recording_id", F.inline(per_channel))
 
 
+def channel_rejections(judged: DataFrame) -> DataFrame:
+    """How many samples each channel's bound rejects, in long form.
+
+    rejected counts a recording's samples over the channel's bound, rejected_alone those of them
+    that are within the bounds of all other channels.
+    Columns: recording_id, channel, valid_samples, rejected, rejected_alone.
+    """
+    over = {c: f"greatest({c}, 0.0D) > {c}__bound" for c in SENSOR_CHANNELS}
+    counted = judged.selectExpr(
+        "recording_id", *[f"{test} AS {c}" for c, test in over.items()],
+        " + ".join(f"CAST({test} AS INT)" for test in over.values()) + " AS channels_over")
+    totals = counted.groupBy("recording_id").agg(
+        F.count(F.lit(1)).alias("valid_samples"),
+        *[F.count_if(c).alias(c) for c in SENSOR_CHANNELS],
+        *[F.count_if(F.col(c) & (F.col("channels_over") == 1)).alias(f"{c}__alone") for c in SENSOR_CHANNELS])
+    per_channel = F.array(*[
+        F.struct(F.lit(c).alias("channel"), F.col("valid_samples"), F.col(c).alias("rejected"),
+                 F.col(f"{c}__alone").alias("rejected_alone")) for c in SENSOR_CHANNELS])
+    return totals.select("recording_id", F.inline(per_channel))
+
+
 def sigma_filter(judged: DataFrame) -> DataFrame:
     """Kept temperature samples, raw values. Columns: recording_id, row_no, mtk1_t ... c_t."""
     return judged.filter(within_bounds()).select("recording_id", "row_no", *TEMPERATURE_CHANNELS)

@@ -3,7 +3,8 @@
 Plan shape, per feature table:
 
     sheet_rows scan (pruned columns)
-      -> broadcast join with the accepted recordings (id -> label), size checked
+      -> join with the accepted recordings (id -> label): broadcast after a size check, else
+         with the rows of each recording dealt over several partitions
       -> drop repeated rows: one shuffle on (recording_id, row_no), which spreads a hot
          recording over all partitions
       -> [recording statistics: grouped aggregate, combined map-side] -> broadcast
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insolelab.functions.frames import distinct_by_key
+from insolelab.functions.joins import spread_lookup
 from insolelab.functions.sizing import DEFAULT_BROADCAST_ROWS
 from insolelab.operators import cleaning, features, validation
 from insolelab.schema import SENSOR_CHANNELS, SHEET_ROW_SCHEMA
@@ -61,7 +63,7 @@ class CohortData:
         """
         from insolelab.sources import workbook_files
 
-        folders = [r.folder for r in cohorts.select("folder").limit(listing.MAX_COHORTS).collect()]
+        folders = [r.folder for r in cohorts.select("folder").collect()]
         return cls(
             workbooks=workbook_files.listing_from_folder(spark, root),
             cohorts=cohorts,
@@ -81,24 +83,22 @@ class CohortData:
     def recordings_fit_broadcast(self) -> bool:
         """Whether one row per recording is proven small enough to broadcast.
 
-        Counting the listing per cohort is one cheap job (it also feeds the warning about empty
-        cohort folders); the same bound covers every per-recording table derived from the
-        samples, so one check guards all broadcasts of the plan.
+        Counting the listing is one cheap job. The same bound covers every per-recording table
+        derived from the samples, so one check guards all broadcasts of the plan.
         """
-        per_cohort = listing.recordings_per_cohort(self.recordings, self.cohorts)
         if self.warn_empty:
-            listing.warn_empty_cohorts(per_cohort)
-        return sum(row.recordings for row in per_cohort) <= self.broadcast_rows
-
-    def _recording_labels(self) -> DataFrame:
-        labels = self.recordings.select("recording_id", "label")
-        return F.broadcast(labels) if self.recordings_fit_broadcast else labels
+            listing.warn_empty_cohorts(self.recordings, self.cohorts)
+        return self.recordings.count() <= self.broadcast_rows
 
     def sheet_rows_of_recordings(self, columns: tuple[str, ...] = SCAN_COLUMNS) -> DataFrame:
         """Sheet rows of accepted recordings with the label, repeats included, bound by name."""
+        kept = {*columns, "row_no"}
         rows = self.sheet_rows.select(*[F.col(f.name).cast(f.dataType) for f in SHEET_ROW_SCHEMA.fields
-                                        if f.name in columns])
-        return rows.join(self._recording_labels(), "recording_id")
+                                        if f.name in kept])
+        labels = self.recordings.select("recording_id", "label")
+        if self.recordings_fit_broadcast:
+            return rows.join(F.broadcast(labels), "recording_id")
+        return spread_lookup(rows, labels, ["recording_id"], spread_by="row_no", how="inner")
 
     def _distinct(self, columns: tuple[str, ...]) -> DataFrame:
         """One row per (recording_id, row_no) of accepted recordings with ``copies`` counted.

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insolelab.operators import cleaning, correlation, features, validation
+from insolelab.functions.joins import spread_lookup
+from insolelab.operators import cleaning, correlation, features
 from insolelab.plans.cohort_pipeline import CohortData
 from insolelab.schema import SENSOR_CHANNELS
 from insolelab.sources import listing
@@ -49,17 +50,6 @@ def spreadsheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return CohortData.from_dir(spark, data_dir).scanned
 
 
-def validate_sheet_rows(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Samples that cannot be cleaned, with the number of bad channels and the reason.
-
-    With ``strict`` the job fails on the first invalid sample instead.
-    """
-    data = CohortData.from_dir(spark, data_dir, strict=strict)
-    if strict:
-        return validation.quarantined_samples(data.valid)
-    return validation.quarantined_samples(data.scanned)
-
-
 def select_channels(spark: SparkSession, data_dir: str, modality: str = "temperature") -> DataFrame:
     """One modality's eight sensor channels of every scanned sample."""
     return cleaning.select_channels(CohortData.from_dir(spark, data_dir).scanned, modality)
@@ -90,6 +80,11 @@ def sigma_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.sigma_filter(CohortData.from_dir(spark, data_dir).judged)
 
 
+def channel_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recording and channel: the samples over the 3-sigma bound, and those over no other."""
+    return cleaning.channel_rejections(CohortData.from_dir(spark, data_dir).judged)
+
+
 def temperature_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """30 temperature features per recording, with its label."""
     return CohortData.from_dir(spark, data_dir).temperature_features()
@@ -142,6 +137,8 @@ def union_cohorts(spark: SparkSession, data_dir: str, modality: str = "temperatu
     """Control feature rows followed by diabetic ones for one modality, every row kept."""
     data = CohortData.from_dir(spark, data_dir)
     table = data.temperature_features() if modality == "temperature" else data.pressure_features()
+    # One row per recording: stored once, so that each cohort's part does not build it anew.
+    table = table.checkpoint(eager=True)
     parts = [table.filter(F.col("label") == F.lit(label)) for label in (0.0, 1.0)]
     return features.union_cohorts(parts)
 
@@ -166,9 +163,11 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = cleaning.recording_statistics(flagged.filter(~F.col("bad")), keys=("recording_id", "label"))
     decisions = stats.select("recording_id", "peak", *[f"{c}__bound" for c in SENSOR_CHANNELS])
     if data.recordings_fit_broadcast:
-        decisions = F.broadcast(decisions)
+        judged = flagged.join(F.broadcast(decisions), "recording_id", "left")
+    else:
+        judged = spread_lookup(flagged, decisions, ["recording_id"], spread_by="row_no")
     per_recording = (
-        flagged.join(decisions, "recording_id", "left")
+        judged
         .groupBy("recording_id", "label")
         .agg(
             F.count(F.lit(1)).alias("distinct_rows"),

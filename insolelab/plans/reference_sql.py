@@ -145,6 +145,21 @@ CLAMPED_PRESSURES = (
     + " FROM judged"
 )
 
+_OVER = {c: f"(greatest(v.{c}, 0) > b.{c}__bound)" for c in SENSOR_CHANNELS}
+CHANNEL_REJECTIONS = (
+    CLEANED_SAMPLES_CTES
+    + ",\nover AS (SELECT v.recording_id, "
+    + ", ".join(f"{test} AS {c}" for c, test in _OVER.items())
+    + ", "
+    + " + ".join(f"CAST({test} AS INTEGER)" for test in _OVER.values())
+    + " AS channels FROM valid v JOIN stats b ON v.recording_id = b.recording_id)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT recording_id, '{c}' AS channel, count(*) AS valid_samples, count(*) FILTER (WHERE {c}) AS rejected, "
+        f"count(*) FILTER (WHERE {c} AND channels = 1) AS rejected_alone FROM over GROUP BY recording_id"
+        for c in SENSOR_CHANNELS
+    )
+)
+
 SIGMA_BOUNDS = (
     CLEANED_SAMPLES_CTES
     + "\n"

@@ -68,13 +68,25 @@ def _build(spark: SparkSession, data_dir: str, root: str | None, shift_sensors:
     existing = [p for p in targets if storage.exists(spark, p)]
     if existing:
         raise FileExistsError(f"target already exists: {', '.join(existing)}")
-    validation.quarantined_samples(data.scanned).write.mode("errorifexists").orc(f"{root}/quarantine")
+    validation.quarantined_samples(data.distinct_channels).write.mode("errorifexists").orc(f"{root}/quarantine")
     # Feature rows are one per recording: cut the lineage once so both tables are written from it.
     rows = data.feature_rows(shift_sensors=shift_sensors).checkpoint(eager=True)
     store.write_store(rows, root)
     return store.read_store(spark, root)
 
 
+def validate_sheet_rows(spark: SparkSession, data_dir: str, strict: bool = False, root: str | None = None) -> DataFrame:
+    """Store the samples that cannot be cleaned, with the number of bad channels and the reason.
+
+    Returns the stored samples. With ``strict`` the job fails on the first invalid sample instead.
+    """
+    path = f"{_root(spark, root, 'validation')}/quarantine"
+    data = CohortData.from_dir(spark, data_dir, strict=strict)
+    samples = data.valid if strict else data.distinct_channels
+    validation.quarantined_samples(samples).write.mode("errorifexists").orc(path)
+    return spark.read.orc(path)
+
+
 def build_feature_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build both feature tables from the cohort workbooks and store them; quarantined samples are
     stored alongside. Fails rather than overwrite. Returns the stored rows."""
@@ -108,14 +120,21 @@ def materialize_if_absent(spark: SparkSession, data_dir: str, root: str | None =
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Add feature rows for accepted recordings missing from each stored table.
 
-    Finished recordings are not recomputed: only the sheet rows of recordings missing from at
-    least one table are read. Each append is one committed batch, so a stopped run leaves no
-    partial recording and the next run resumes without duplicates. Returns the stored rows.
+    Finished recordings are not recomputed. The store also lists the recordings it has processed,
+    so those without usable samples are not tried again, and a run without new recordings reads no
+    samples. Each append is one committed batch: a stopped run leaves no partial recording, and the
+    next run resumes without duplicates. Returns the stored rows.
     """
     root = _root(spark, root, "feature-store")
     stored = {m: store.read_or_empty(spark, store.table_path(root, m)).select("recording_id") for m in MODALITIES}
-    in_all = reduce(lambda a, b: a.join(b, "recording_id", "left_semi"), stored.values()).distinct()
-    data = CohortData.from_dir(spark, data_dir, skip_recordings=in_all)
+    finished = reduce(lambda a, b: a.join(b, "recording_id", "left_semi"), stored.values())
+    processed = store.read_feature_table(spark, f"{root}/processed")
+    if processed is not None:
+        finished = finished.unionByName(processed)
+    data = CohortData.from_dir(spark, data_dir, skip_recordings=finished.distinct())
+    if data.recordings.isEmpty():
+        return store.read_store(spark, root)
+    pending = data.recordings.select("recording_id").checkpoint(eager=True)
     fresh = data.feature_rows().checkpoint(eager=True)
     for modality in MODALITIES:
         rows = (
@@ -123,6 +142,7 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, root: str |
             .drop("modality")
             .join(stored[modality], "recording_id", "left_anti")
         )
-        if rows.limit(1).count():
+        if not rows.isEmpty():
             store.append_batch(rows, store.table_path(root, modality))
+    store.append_batch(pending, f"{root}/processed")
     return store.read_store(spark, root)

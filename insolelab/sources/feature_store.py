@@ -4,6 +4,7 @@ Two layouts are read:
 
 * a **plain table**: one Spark write into the table folder, complete when Spark's ``_SUCCESS``
   marker exists. One-shot builds write this layout and refuse to overwrite an existing folder.
+  Later appends add batches below it.
 * a **batched table**: the table folder holds one subfolder per append (``batch-...``), each a
   separate Spark write with its own ``_SUCCESS`` marker. Readers take only committed batches, so
   an append becomes visible all at once or not at all; a stopped run leaves an uncommitted batch
@@ -47,13 +48,14 @@ def is_stored(spark: SparkSession, path: str) -> bool:
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored rows of a table (either layout), or None when nothing is committed."""
-    if storage.is_complete(spark, path):
-        return spark.read.orc(path)
-    batches = committed_batches(spark, path)
-    if not batches:
+    """The stored rows of a table, or None when nothing is committed.
+
+    A plain table can have grown by later batches; both are read.
+    """
+    parts = [path] * storage.is_complete(spark, path) + committed_batches(spark, path)
+    if not parts:
         return None
-    return spark.read.orc(batches)
+    return spark.read.orc(parts)
 
 
 def read_or_empty(spark: SparkSession, path: str) -> DataFrame:

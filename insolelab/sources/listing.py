@@ -16,7 +16,7 @@ from insolelab.functions.sizing import broadcast_if_bounded
 
 log = logging.getLogger(__name__)
 
-# A cohort lookup holds one row per cohort folder; anything larger is not a lookup.
+# A lookup of up to this many cohort folders is broadcast.
 MAX_COHORTS = 10_000
 
 
@@ -40,26 +40,14 @@ def cohort_recordings(workbooks: DataFrame, cohorts: DataFrame, warn_empty: bool
         .select("recording_id", "folder", "file_name", "label")
     )
     if warn_empty:
-        warn_empty_cohorts(recordings_per_cohort(recordings, cohorts))
+        warn_empty_cohorts(recordings, cohorts)
     return recordings
 
 
-def recordings_per_cohort(recordings: DataFrame, cohorts: DataFrame) -> list:
-    """(folder, recordings) for every cohort folder, zero included; one small job."""
-    counts = recordings.groupBy("folder").agg(F.count(F.lit(1)).alias("recordings"))
-    return (
-        cohorts.select("folder")
-        .join(counts, "folder", "left")
-        .select("folder", F.coalesce("recordings", F.lit(0)).alias("recordings"))
-        .limit(MAX_COHORTS)
-        .collect()
-    )
-
-
-def warn_empty_cohorts(per_cohort: list) -> None:
-    for row in per_cohort:
-        if row.recordings == 0:
-            log.warning("cohort folder %r has no entries; it contributes no recordings", row.folder)
+def warn_empty_cohorts(recordings: DataFrame, cohorts: DataFrame) -> None:
+    """Log a warning for every cohort folder without recordings."""
+    for row in cohorts.select("folder").join(recordings.select("folder"), "folder", "left_anti").collect():
+        log.warning("cohort folder %r has no entries; it contributes no recordings", row.folder)
 
 
 def label_cohorts(recordings: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 import pytest
 
 from insolelab.plans import raw_jobs
-from tests.conftest import data_dir
+from insolelab.plans import reference_sql as ref
+from insolelab.plans.cohort_pipeline import CohortData
+from tests.conftest import compare_with_sql, data_dir
 
 
 def _final_plan(df) -> list[str]:
@@ -28,3 +30,20 @@ def test_scan_reads_only_needed_columns(spark):
     text = df._jdf.queryExecution().executedPlan().toString()
     scans = [l for l in text.splitlines() if "sheet_rows.parquet" in l]
     assert scans and all("sample_time" not in l and "env_t" not in l for l in scans)
+
+
+def test_many_recordings_never_gather_a_long_one(spark):
+    """Beyond the broadcast bound, samples are joined by recording and part of the recording."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        data = CohortData.from_dir(spark, data_dir("sf0.001"), broadcast_rows=0)
+        compare_with_sql(data.feature_rows(), data_dir("sf0.001"), ref.FEATURE_TABLES)
+        lines = _final_plan(data.judged)
+        sides = [l for l in lines if "Exchange hashpartitioning(recording_id" in l]
+        samples = [l for l in sides if "part" in l or "row_no" in l]
+        assert len(samples) >= 3
+        joins = [l for l in lines if "SortMergeJoin" in l and "recording_id" in l]
+        assert joins and all("part" in l for l in joins)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -1,6 +1,6 @@
 import pytest
 
-from insolelab.plans import raw_jobs
+from insolelab.plans import raw_jobs, store_jobs
 from insolelab.plans import reference_sql as ref
 from tests.conftest import compare_with_sql, data_dir
 
@@ -9,7 +9,8 @@ CASES = {
     "label_cohorts": (raw_jobs.label_cohorts, ref.LABELLED_RECORDINGS),
     "listing_audit": (raw_jobs.listing_audit, ref.LISTING_AUDIT),
     "spreadsheet_scan": (raw_jobs.spreadsheet_scan, ref.SPREADSHEET_SCAN),
-    "validate_sheet_rows": (raw_jobs.validate_sheet_rows, ref.QUARANTINED_SAMPLES),
+    "validate_sheet_rows": (store_jobs.validate_sheet_rows, ref.QUARANTINED_SAMPLES),
+    "channel_rejections": (raw_jobs.channel_rejections, ref.CHANNEL_REJECTIONS),
     "select_channels": (raw_jobs.select_channels, ref.TEMPERATURE_CHANNEL_SELECTION),
     "recording_peak": (raw_jobs.recording_peak, ref.RECORDING_PEAKS),
     "rescale_range": (raw_jobs.rescale_range, ref.RESCALED_PRESSURES),
@@ -39,15 +40,13 @@ def test_matches_reference_sql(spark, name, folder):
 
 def test_cohort_scan_warns_about_empty_cohort_folder(spark, scratch, caplog):
     import logging
-    import shutil
 
     folder = f"{scratch}/tables"
-    shutil.copytree(data_dir("sf0.001"), folder)
     extra = spark.createDataFrame([("pilot", 2.0, "made-up cohort without entries")],
                                   "folder string, label double, description string")
-    spark.read.parquet(f"{folder}/cohorts.parquet").unionByName(extra).toPandas().to_parquet(
-        f"{scratch}/cohorts.parquet")
-    shutil.copy(f"{scratch}/cohorts.parquet", f"{folder}/cohorts.parquet")
+    cohorts = spark.read.parquet(f"{data_dir('sf0.001')}/cohorts.parquet").unionByName(extra)
+    cohorts.write.parquet(f"{folder}/cohorts.parquet")
+    spark.read.parquet(f"{data_dir('sf0.001')}/workbooks.parquet").write.parquet(f"{folder}/workbooks.parquet")
     with caplog.at_level(logging.WARNING):
         rows = raw_jobs.cohort_scan(spark, folder).collect()
     assert rows and not any(r.folder == "pilot" for r in rows)

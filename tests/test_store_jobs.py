@@ -83,3 +83,16 @@ def test_incremental_refresh_resumes_without_duplicates(spark, scratch):
     again = store_jobs.incremental_feature_refresh(spark, data_dir(SF), root)
     compare_with_sql(again, data_dir(SF), ref.FEATURE_TABLES)
     assert {m: store.committed_batches(spark, store.table_path(root, m)) for m in batches} == batches
+
+
+def test_incremental_refresh_completes_a_plain_table_and_then_rests(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, "plain")
+    full = store_jobs.build_feature_tables(spark, data_dir(SF), os.path.join(scratch, "full3"))
+    store.write_store(full.filter("recording_id % 2 = 0"), root)
+    compare_with_sql(store_jobs.incremental_feature_refresh(spark, data_dir(SF), root), data_dir(SF), ref.FEATURE_TABLES)
+
+    def no_samples(self):
+        raise AssertionError("a run without new recordings must not build features")
+
+    monkeypatch.setattr(store_jobs.CohortData, "feature_rows", no_samples)
+    compare_with_sql(store_jobs.incremental_feature_refresh(spark, data_dir(SF), root), data_dir(SF), ref.FEATURE_TABLES)
