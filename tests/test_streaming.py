@@ -61,3 +61,13 @@ def test_registered_stream_jobs_read_the_table_file(spark):
     compare_with_sql(stream_jobs.streaming_model_metrics(spark, data_dir(SF)), data_dir(SF),
                      sref.CLASSIFICATION_METRICS)
     compare_with_sql(stream_jobs.streaming_feature_ingest(spark, data_dir(SF)), data_dir(SF), ref.FEATURE_TABLES)
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, scratch):
+    folder = f"{scratch}/tables"
+    for name in ("workbooks", "cohorts", "sheet_rows", "model_scores"):
+        table = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    compare_with_sql(stream_jobs.streaming_feature_ingest(spark, folder), data_dir("sf0.001"), ref.FEATURE_TABLES)
+    compare_with_sql(stream_jobs.streaming_model_metrics(spark, folder), data_dir("sf0.001"),
+                     sref.CLASSIFICATION_METRICS)
