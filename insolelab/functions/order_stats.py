@@ -67,16 +67,17 @@ def order_statistics(
     )
     brackets = sketch.select(*keys, "n", F.inline(per_target)).filter(F.col("k") >= 1)
 
-    # Pass 2: prove each bracket holds the k-th value, else widen it to the whole group.
+    # Pass 2: prove each bracket holds the k-th value, else widen it to the whole group. The bracket
+    # travels through the aggregate: a sketch computed a second time may differ.
     v = F.col(value)
     counts = (
         values.join(F.broadcast(brackets), keys)
-        .groupBy(*keys, "target")
+        .groupBy(*keys, "target", "n", "k", "lo", "hi")
         .agg(F.count_if(v < F.col("lo")).alias("below_lo"), F.count_if(v <= F.col("hi")).alias("upto_hi"))
     )
     lo_ok = F.col("below_lo") < F.col("k")
     hi_ok = F.col("upto_hi") >= F.col("k")
-    proven = brackets.join(counts, [*keys, "target"]).select(
+    proven = counts.select(
         *keys,
         "target",
         "n",

@@ -8,6 +8,7 @@ model parameters (a few numbers per feature) reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.ml.classification import (
@@ -16,9 +17,9 @@ from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
-    NaiveBayes,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,33 +48,46 @@ def _fit_predict(estimator, train: DataFrame, test: DataFrame, columns: tuple[st
     return model.transform(to_model_input(test, columns)).select("recording_id", "label", "prediction")
 
 
-def logistic_regression(train, test, columns):
-    """Binary logistic regression: no intercept, no penalty, standardised inside the fit."""
-    lr = LogisticRegression(
+def _logistic_regression() -> LogisticRegression:
+    return LogisticRegression(
         fitIntercept=False, regParam=0.0, elasticNetParam=0.0, standardization=True, maxIter=100, tol=1e-6,
         family="binomial", threshold=0.5,
     )
-    return _fit_predict(lr, train, test, columns)
+
+
+def logistic_regression(train, test, columns):
+    """Binary logistic regression: no intercept, no penalty, standardised inside the fit."""
+    return _fit_predict(_logistic_regression(), train, test, columns)
+
+
+def logistic_probabilities(train, rows, columns):
+    """The same model's probability of label 1 for each row, with the prediction it leads to."""
+    model = _logistic_regression().fit(to_model_input(train, columns))
+    scored = model.transform(to_model_input(rows, columns))
+    return scored.select("recording_id", "label", vector_to_array("probability")[1].alias("probability")).withColumn(
+        "prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
 
 
 def naive_bayes(train, test, columns):
     """Multinomial naive Bayes, smoothing 1, on training features clamped at zero.
 
     Test features are scored unclamped, so the scores are computed here as a column expression
-    ``log prior_c + sum_j x_j log theta_cj`` (the library model refuses negative inputs).
-    Ties go to 0.0.
+    ``log prior_c + sum_j x_j log theta_cj`` (the library model refuses negative inputs). Both
+    classes count, also one without training rows. Ties go to 0.0.
     """
-    clamped = train.select("recording_id", "label", *[clamp_negative(c).alias(c) for c in columns])
-    model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(to_model_input(clamped, columns))
-    pi = model.pi.toArray().tolist()
-    theta = model.theta.toArray().tolist()
-    scores = [
-        sum((F.col(c) * F.lit(theta[k][j]) for j, c in enumerate(columns)), F.lit(pi[k])) for k in range(len(pi))
-    ]
-    if len(scores) < 2:
-        prediction = F.lit(0.0)
-    else:
-        prediction = F.when(scores[1] > scores[0], 1.0).otherwise(0.0)
+    of_class = {c: F.col("label") == F.lit(c) for c in (0.0, 1.0)}
+    row = train.agg(*[
+        total for mine in of_class.values()
+        for total in (F.count_if(mine), *[F.coalesce(F.sum(F.when(mine, clamp_negative(c))), F.lit(0.0)) for c in columns])
+    ]).first()
+    width = len(columns) + 1
+    n = row[0] + row[width]
+    scores = []
+    for count, *sums in (row[:width], row[width:]):
+        total = math.log(sum(sums) + len(columns))
+        terms = [F.col(c) * F.lit(math.log(s + 1) - total) for c, s in zip(columns, sums)]
+        scores.append(sum(terms, F.lit(math.log((count + 1) / (n + 2)))))
+    prediction = F.when(scores[1] > scores[0], 1.0).otherwise(0.0)
     return test.select("recording_id", "label", prediction.alias("prediction"))
 
 

@@ -1,9 +1,9 @@
 """Classifier jobs over stored feature tables: fit on the training part of the stratified split,
 predict the test part, and compare models.
 
-The split of a modality is computed once per job and its lineage cut with ``checkpoint()`` into
-the cluster's checkpoint folder, so the many passes of a fit reread stored rows instead of
-recomputing de-duplication and the split, and a lost executor only rereads checkpoint files.
+The split of a modality is computed once per job, put into a fixed order and its lineage cut with
+``checkpoint()`` into the cluster's checkpoint folder. The many passes of a fit thus reread stored
+rows, a lost executor only rereads checkpoint files, and seeded fits repeat exactly.
 Model comparisons fit concurrently from a thread pool; each fit writes its test predictions to
 its own committed folder, and the metrics are read back from all of them.
 """
@@ -13,12 +13,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insolelab.operators import classifiers, evaluation, neighbours, splits
 from insolelab.operators.vectors import feature_set as feature_set_columns
+from insolelab.plans.cohort_pipeline import CohortData
 from insolelab.schema import FEATURE_SET_NAMES, MODALITIES
 from insolelab.sources.storage import checkpoint_root, fresh_path
 from insolelab.sources.tables import read_table
@@ -36,7 +36,6 @@ class SplitRows:
     """The stratified split of one modality, feature columns included."""
 
     rows: DataFrame
-    materialised: DataFrame
 
     def part(self, name: str, columns: tuple[str, ...]) -> DataFrame:
         return self.rows.filter(F.col("split") == name).select("recording_id", "label", *columns)
@@ -48,27 +47,22 @@ class SplitRows:
         return self.part("test", columns)
 
 
-def split_rows(spark: SparkSession, data_dir: str, modality: str, seed: int = splits.DEFAULT_SEED,
-               persist: bool = False) -> SplitRows:
-    """The stratified split of one modality, materialised once.
+def _in_fixed_order(rows: DataFrame, n: int) -> DataFrame:
+    """``rows`` stored with partitions and row order that depend on the data alone.
 
-    With ``persist`` the rows are cached (the caller releases them); otherwise they are written
-    as a reliable checkpoint, which cuts the lineage for good.
+    Seeded fits draw by partition and position, so they only repeat on equally ordered rows. The
+    checkpoint also cuts the history that every small job of a fit would otherwise carry.
     """
-    eligible = splits.eligible_rows(read_table(spark, data_dir, "stored_features"))
-    rows = splits.stratified_split(eligible, seed).filter(F.col("modality") == modality)
-    if persist:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    else:
-        checkpoint_root(spark)
-        rows = rows.checkpoint(eager=True)
-    n = rows.count()
-    wanted = max(1, -(-n // ROWS_PER_PARTITION))
-    materialised = rows
-    if rows.rdd.getNumPartitions() > wanted:
-        # Merges materialised partitions without a shuffle and without recomputing the split.
-        rows = rows.coalesce(wanted)
-    return SplitRows(rows, materialised)
+    checkpoint_root(rows.sparkSession)
+    partitions = max(1, -(-n // ROWS_PER_PARTITION))
+    return rows.repartition(partitions, "recording_id").sortWithinPartitions("recording_id").checkpoint(eager=True)
+
+
+def split_rows(spark: SparkSession, data_dir: str, modality: str, seed: int = splits.DEFAULT_SEED) -> SplitRows:
+    """The stratified split of one modality, stored once in a fixed order."""
+    stored = read_table(spark, data_dir, "stored_features")
+    rows = splits.stratified_split(splits.eligible_rows(stored), seed).filter(F.col("modality") == modality)
+    return SplitRows(_in_fixed_order(rows, stored.count()))
 
 
 def predict(spark: SparkSession, data_dir: str, model: str, modality: str = DEFAULT_MODALITY,
@@ -102,6 +96,22 @@ nearest_neighbours = _model_job("nearest_neighbours")
 constant_baseline = _model_job("constant_baseline")
 
 
+def score_recordings(spark: SparkSession, data_dir: str, feature_set: str = DEFAULT_FEATURE_SET) -> DataFrame:
+    """Screen freshly built recordings with a logistic regression trained on the whole archive.
+
+    One model per modality. Columns: recording_id, modality, label, probability, prediction.
+    """
+    stored = read_table(spark, data_dir, "stored_features")
+    archive, n = splits.eligible_rows(stored), stored.count()
+    data = CohortData.from_dir(spark, data_dir)
+    scored = []
+    for modality, rows in (("temperature", data.temperature_features()), ("pressure", data.pressure_features())):
+        train = _in_fixed_order(archive.filter(F.col("modality") == modality), n)
+        scores = classifiers.logistic_probabilities(train, rows, feature_set_columns(modality, feature_set))
+        scored.append(scores.withColumn("modality", F.lit(modality)))
+    return scored[0].unionByName(scored[1]).select("recording_id", "modality", "label", "probability", "prediction")
+
+
 def approximate_nearest_neighbours(spark: SparkSession, data_dir: str, modality: str = DEFAULT_MODALITY,
                                    feature_set: str = DEFAULT_FEATURE_SET,
                                    seed: int = splits.DEFAULT_SEED) -> DataFrame:
@@ -124,34 +134,24 @@ def _compare(spark: SparkSession, data_dir: str, modalities: tuple[str, ...], fe
     """Fit the line-up on one split per modality; metrics per modality, feature set and model."""
     lineup = classifiers.lineup(legacy)
     out_path = fresh_path(checkpoint_root(spark), "model-comparison")
-    splits_by_modality = {m: split_rows(spark, data_dir, m, seed, persist=True) for m in modalities}
-    try:
-        if report:
-            for split in splits_by_modality.values():
-                splits.class_distribution(split.rows).orderBy("modality", "split", "label").show()
-        tasks = [
-            (m, fs, name, fit)
-            for m in modalities
-            for fs in feature_sets
-            for name, fit in lineup.items()
-        ]
-
-        def run(task):
-            # Each fit writes its own predictions right away: a small plan per write, and the
-            # partition-style folder names carry modality, feature set and model.
-            m, fs, name, fit = task
-            columns = feature_set_columns(m, fs)
-            split = splits_by_modality[m]
-            predictions = fit(split.train(columns), split.test(columns), columns)
-            folder = f"{out_path}/modality={m}/feature_set={fs}/model={name}"
-            predictions.select("recording_id", "label", "prediction").write.mode("errorifexists").parquet(folder)
-
-        with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_FITS) as pool:
-            list(pool.map(run, tasks))
-    finally:
+    splits_by_modality = {m: split_rows(spark, data_dir, m, seed) for m in modalities}
+    if report:
         for split in splits_by_modality.values():
-            split.rows.unpersist()
-            split.materialised.unpersist()
+            splits.class_distribution(split.rows).orderBy("modality", "split", "label").show()
+    tasks = [(m, fs, name, fit) for m in modalities for fs in feature_sets for name, fit in lineup.items()]
+
+    def run(task):
+        # Each fit writes its own predictions right away: a small plan per write, and the
+        # partition-style folder names carry modality, feature set and model.
+        m, fs, name, fit = task
+        columns = feature_set_columns(m, fs)
+        split = splits_by_modality[m]
+        predictions = fit(split.train(columns), split.test(columns), columns)
+        folder = f"{out_path}/modality={m}/feature_set={fs}/model={name}"
+        predictions.select("recording_id", "label", "prediction").write.mode("errorifexists").parquet(folder)
+
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_FITS) as pool:
+        list(pool.map(run, tasks))
     predictions = spark.read.parquet(out_path)
     metrics = evaluation.prediction_metrics(predictions, ["modality", "feature_set", "model"])
     order = F.array_position(F.array(*[F.lit(n) for n in lineup]), F.col("model")).cast("int")

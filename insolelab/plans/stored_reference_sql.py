@@ -218,7 +218,7 @@ SELECT recording_id, label, 0.0::DOUBLE AS prediction FROM ({_TEST})"""
 SINGLE_CLUSTER_CENTRE = f"""
 WITH {SPLIT_ROWS}, train AS ({_TRAIN})
 """ + "\nUNION ALL\n".join(
-    f"SELECT {i + 1} AS position, '{f}' AS feature, avg({f}) AS centre FROM train" for i, f in enumerate(FEATURES)
+    f"SELECT {i + 1} AS position, '{f}' AS feature, avg({f}) AS centre FROM train" for i, f in enumerate(FEATURE_SETS["pressure"]["all"])
 )
 
 

@@ -29,6 +29,11 @@ COMPOSITE_FEATURES: tuple[str, ...] = tuple(f"{c}_{stat}" for c in COMPOSITES fo
 # All 30 features in stored order.
 FEATURES: tuple[str, ...] = SENSOR_FEATURES + COMPOSITE_FEATURES
 
+# The same 30 as models see them: the toes minimum stands before the toes mean.
+MODEL_FEATURES: tuple[str, ...] = SENSOR_FEATURES + (
+    "toes_min", "toes_mean", "toes_max", "foot_mean", "foot_min", "foot_max",
+)
+
 # Rescaling of raw device pressure units.
 RESCALE_THRESHOLD = 4096.0
 RESCALE_DIVISOR = 8.0
@@ -37,7 +42,7 @@ SIGMA_MULTIPLE = 3.0
 # Named feature subsets per modality, columns in the order the model sees them.
 FEATURE_SETS: dict[str, dict[str, tuple[str, ...]]] = {
     "pressure": {
-        "all": FEATURES,
+        "all": MODEL_FEATURES,
         "sensors": SENSOR_FEATURES,
         "correlated": ("d1_max", "d1_mean", "l_min", "l_mean", "mtk2_min"),
         "group_correlated": (
@@ -45,7 +50,7 @@ FEATURE_SETS: dict[str, dict[str, tuple[str, ...]]] = {
         ),
     },
     "temperature": {
-        "all": FEATURES,
+        "all": MODEL_FEATURES,
         "sensors": SENSOR_FEATURES,
         "correlated": ("foot_mean", "foot_max", "foot_min", "l_max"),
         "group_correlated": (

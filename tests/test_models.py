@@ -1,9 +1,11 @@
 """Classifier jobs: one prediction per test row, reproducible, and the comparison line-ups."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from insolelab.operators import classifiers
-from insolelab.plans import model_jobs, stored_jobs
+from insolelab.operators.vectors import feature_set
+from insolelab.plans import model_jobs, raw_jobs, stored_jobs
 from insolelab.plans import stored_reference_sql as ref
 from tests.conftest import compare_with_sql, data_dir, duck_rows
 
@@ -23,11 +25,38 @@ def test_one_binary_prediction_per_test_row(spark, model, test_rows):
     assert {r.prediction for r in rows} <= {0.0, 1.0}
 
 
-@pytest.mark.parametrize("model", ["random_forest", "gbt_shallow", "multilayer_perceptron"])
-def test_seeded_models_repeat(spark, model):
+@pytest.mark.parametrize("model", ["random_forest", "gbt_shallow", "multilayer_perceptron", "logistic_regression"])
+def test_models_repeat_on_reordered_rows(spark, scratch, model):
     first = sorted(tuple(r) for r in getattr(model_jobs, model)(spark, SF).collect())
-    second = sorted(tuple(r) for r in getattr(model_jobs, model)(spark, SF).collect())
-    assert first == second
+    rows = spark.read.parquet(f"{SF}/stored_features.parquet")
+    rows.orderBy(F.xxhash64("recording_id", "modality")).repartition(4).write.parquet(f"{scratch}/stored_features.parquet")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert sorted(tuple(r) for r in getattr(model_jobs, model)(spark, scratch).collect()) == first
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def test_naive_bayes_by_hand(spark):
+    rows = lambda data: spark.createDataFrame(data, "recording_id long, label double, x double, y double")
+    predict = lambda train, x, y: classifiers.naive_bayes(rows(train), rows([(9, 0.0, x, y)]), ("x", "y")).first().prediction
+    assert predict([(1, 0.0, 3.0, 0.0), (2, 0.0, 2.0, 1.0), (3, 1.0, 0.0, 4.0)], -1.0, 0.0) == 1.0
+    assert predict([(1, 1.0, 3.0, 1.0), (2, 1.0, 2.0, 1.0)], 1.0, 0.0) == 1.0
+
+
+def test_all_features_in_model_order():
+    sensors = ["mtk1", "mtk2", "mtk3", "mtk4", "mtk5", "d1", "l", "c"]
+    expected = [f"{s}_{stat}" for stat in ("mean", "min", "max") for s in sensors]
+    expected += ["toes_min", "toes_mean", "toes_max", "foot_mean", "foot_min", "foot_max"]
+    assert list(feature_set("pressure", "all")) == list(feature_set("temperature", "all")) == expected
+
+
+def test_scores_do_not_depend_on_other_recordings(spark):
+    rows = model_jobs.score_recordings(spark, SF).collect()
+    assert all(0 <= r.probability <= 1 and r.prediction == float(r.probability > 0.5) for r in rows)
+    features = raw_jobs.feature_rows(spark, SF).select("recording_id", "modality").collect()
+    assert sorted((r.recording_id, r.modality) for r in rows) == sorted(map(tuple, features))
 
 
 @pytest.mark.parametrize("name, sql", [
