@@ -26,7 +26,7 @@ MAX_SEQUENCES = 1 << 19
 #: Ends a text and stands before its start; no UTF-8 text holds this byte.
 END = b"\xff"
 #: Bytes of text that are worked on together.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 
 
 class Tree(NamedTuple):

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from insolelab.functions.joins import spread_lookup
 from insolelab.functions.sizing import broadcast_if_bounded
-from insolelab.llm.texts import WHITE_SPACE, keep_documents, spread_lookup, stored
+from insolelab.llm.texts import WHITE_SPACE, keep_documents, stored
 
 #: A chunk ends at the first sentence end after 1,024 characters, or after 8,192 without one.
 CHUNK = r"(?s).{1024,8192}?(?<=[.!?] )|.{1,8192}"
@@ -63,12 +64,8 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     occurrences = stored(spark, chunk_occurrences(docs), "text-chunks")
     recipes = stored(spark, chunk_recipes(occurrences), "text-recipes")
     same = ["recipe", "text_sha256"]
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(64))
-    groups = (
-        recipes.groupBy(*same, part.alias("part")).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("documents"))
-        .groupBy(*same).agg(F.min("first_id").alias("first_id"), F.sum("documents").alias("documents"))
-        .where("documents > 1")
-    )
+    groups = recipes.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("documents")).where(
+        "documents > 1")
     rows = spread_lookup(recipes, groups, same, spread_by="doc_id")
     return rows.select(
         "doc_id",

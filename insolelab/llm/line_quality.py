@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insolelab.llm.texts import keep_documents, spread_lookup, stored, text_bytes
+from insolelab.functions.joins import spread_lookup
+from insolelab.llm.texts import keep_documents, stored, text_bytes
 
 #: A line in more documents of a host than this is page furniture.
 MAX_DOCUMENTS = 20

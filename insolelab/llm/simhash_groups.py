@@ -27,8 +27,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from insolelab.functions.joins import spread_lookup
 from insolelab.llm.components import connected_components
-from insolelab.llm.texts import keep_documents, spread_lookup, stored, text_bytes
+from insolelab.llm.texts import keep_documents, stored, text_bytes
 
 BITS = 64
 SEED = 42

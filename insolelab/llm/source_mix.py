@@ -17,7 +17,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from insolelab.llm.texts import WORD, fresh_name, spread_lookup, stored
+from insolelab.functions.joins import fresh_name, spread_lookup
+from insolelab.llm.texts import WORD, stored
 
 GOLDEN = 0.6180339887498949
 MAX_REPEATS = 3

@@ -1,11 +1,12 @@
 """Helpers that the text operators share: reading text as bytes, storing intermediate tables, and
-joins that stay even when one key holds a large part of all rows."""
+keeping chosen documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from insolelab.functions.joins import fresh_name
 from insolelab.sources.storage import checkpoint_root, fresh_path
 
 #: Runs of ASCII white space, the separators of words. ``bytes.split()`` splits at the same bytes.
@@ -28,27 +29,6 @@ def stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def fresh_name(taken: list[str], name: str) -> str:
-    """``name``, lengthened until no column in ``taken`` has it (Spark ignores case)."""
-    used = {c.lower() for c in taken}
-    while name.lower() in used:
-        name += "_"
-    return name
-
-
-def spread_lookup(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, parts: int = 16,
-                  how: str = "left") -> DataFrame:
-    """Join ``rows`` with ``table``, which has one row per key, without gathering a hot key's rows.
-
-    The rows of a key are dealt over ``parts`` partitions by their ``spread_by`` column, and each
-    row of ``table`` is repeated for every part.
-    """
-    part = fresh_name([*rows.columns, *table.columns], "part")
-    dealt = rows.withColumn(part, F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
-    repeated = table.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return dealt.join(repeated, [*keys, part], how).drop(part)
-
-
 def keep_documents(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``chosen``; a null id matches a null id.
 
