@@ -26,7 +26,9 @@ MAX_SEQUENCES = 1 << 19
 #: Ends a text and stands before its start; no UTF-8 text holds this byte.
 END = b"\xff"
 #: Bytes of text that are worked on together.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
+#: Counted sequences that a task gathers before it merges them, and before it passes them on.
+GATHERED = 1_000_000
 
 
 class Tree(NamedTuple):
@@ -74,13 +76,9 @@ def count_sequences(texts: DataFrame, depth: int = DEPTH) -> DataFrame:
     """``level``, ``sequence`` and ``count`` over all texts (binary column ``text``), for every
     context length from 0 to ``depth``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-            for found, _ in sequences((t.as_py() for t in batch.column("text")), depth):
-                more, times = np.unique(found, return_counts=True)
-                values, place = np.unique(np.concatenate([values, more]), return_inverse=True)
-                counts = np.bincount(place, np.concatenate([counts, times]), len(values)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), pa.array(counts)],
+        texts = (t.as_py() for batch in batches for t in batch.column("text"))
+        for values, counts in _merged(np.unique(found, return_counts=True) for found, _ in sequences(texts, depth)):
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)],
                                              names=["sequence", "count"])
 
     longest = texts.select("text").mapInArrow(run, "sequence long, count long").groupBy("sequence").agg(
@@ -90,6 +88,24 @@ def count_sequences(texts: DataFrame, depth: int = DEPTH) -> DataFrame:
     return longest.select(levels.alias("at"), "count").groupBy("at.level", "at.sequence").agg(F.sum("count").alias("count"))
 
 
+def _merged(counted: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up counts of equal sequences, as far as they fit into GATHERED places."""
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
+    for part in counted:
+        parts.append(part)
+        if sum(len(values) for values, _ in parts) >= GATHERED:
+            parts = [_added(parts)]
+            if len(parts[0][0]) >= GATHERED // 2:
+                yield parts.pop()
+    if parts:
+        yield _added(parts)
+
+
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    values, place = np.unique(np.concatenate([v for v, _ in parts]), return_inverse=True)
+    return values, np.bincount(place, np.concatenate([c for _, c in parts]), len(values)).astype(np.int64)
+
+
 def most_frequent(counts: DataFrame, limit: int, by: list[str]) -> DataFrame:
     """For each value of ``by``, the rows with the highest counts, at most ``limit``.
 

@@ -22,6 +22,8 @@ from insolelab.llm.texts import stored, text_bytes
 #: Words whose counts every task gets; the rest are looked up with a join.
 MAX_WORDS = 1 << 18
 ADDED = 0.1
+#: Documents whose words and scores are in memory together.
+SCORED_TOGETHER = 1000
 #: Stands for the end of a text among its words.
 TEXT_END = b" "
 
@@ -35,7 +37,7 @@ def _with_held_out(docs: DataFrame) -> DataFrame:
 def count_words(texts: DataFrame) -> DataFrame:
     """``word`` and ``count`` over all texts (binary column ``text``), with one end for each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches, 4 * SCORED_TOGETHER):
             found: Counter[bytes] = Counter()
             for text in batch.column("text"):
                 found.update(text.as_py().lower().split())
@@ -47,8 +49,12 @@ def count_words(texts: DataFrame) -> DataFrame:
         F.sum("count").alias("count"))
 
 
+def _small(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+
+
 def _normal_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _small(batches, SCORED_TOGETHER):
         texts = [b" ".join(t.as_py().lower().split()) for t in batch.column("text")]
         yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], names=["text"])
 
@@ -76,7 +82,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, depth: int = DEPTH, ma
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count_of = common.value.get
-        for batch in batches:
+        for batch in _small(batches, SCORED_TOGETHER):
             normal, tokens, known, logs = [], [], [], []
             rare_words, rare_times, rare_ends = [], [], [0]
             for text in batch.column("text"):
