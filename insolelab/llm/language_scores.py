@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insolelab.llm.context_tree import DEPTH, MAX_SEQUENCES, count_sequences, fit_tree, most_frequent, text_code_lengths
-from insolelab.llm.texts import stored, text_bytes
+from insolelab.llm.texts import small_batches, stored, text_bytes
 
 #: Words whose counts every task gets; the rest are looked up with a join.
 MAX_WORDS = 1 << 18
 ADDED = 0.1
-#: Documents whose words and scores are in memory together.
-SCORED_TOGETHER = 1000
+#: Documents that a task has in memory together.
+BATCH_ROWS = 1000
+#: Distinct words that a task counts before it passes them on.
+GATHERED_WORDS = 250_000
 #: Stands for the end of a text among its words.
 TEXT_END = b" "
 
@@ -34,27 +36,30 @@ def _with_held_out(docs: DataFrame) -> DataFrame:
                        text_bytes().alias("text"))
 
 
+def _counted(found: Counter[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], names=["word", "count"])
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``word`` and ``count`` over all texts (binary column ``text``), with one end for each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches, 4 * SCORED_TOGETHER):
-            found: Counter[bytes] = Counter()
+        found: Counter[bytes] = Counter()
+        for batch in batches:
             for text in batch.column("text"):
                 found.update(text.as_py().lower().split())
             found[TEXT_END] += batch.num_rows
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], names=["word", "count"])
+            if len(found) >= GATHERED_WORDS:
+                yield _counted(found)
+                found.clear()
+        yield _counted(found)
 
     return texts.select("text").mapInArrow(run, "word binary, count long").groupBy("word").agg(
         F.sum("count").alias("count"))
 
 
-def _small(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
-
-
 def _normal_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _small(batches, SCORED_TOGETHER):
+    for batch in batches:
         texts = [b" ".join(t.as_py().lower().split()) for t in batch.column("text")]
         yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], names=["text"])
 
@@ -72,17 +77,19 @@ def score_documents(spark: SparkSession, docs: DataFrame, depth: int = DEPTH, ma
     """
     texts = _with_held_out(docs)
     training = texts.where(~F.col("held_out"))
-    words = stored(spark, count_words(training), "word-counts")
+    with small_batches(spark, BATCH_ROWS):
+        words = stored(spark, count_words(training), "word-counts")
     n, v = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     common = most_frequent(words, max_words, []).toArrow()
     common = spark.sparkContext.broadcast(dict(zip(common.column("word").to_pylist(), common.column("count").to_pylist())))
     normal = training.select("text").mapInArrow(_normal_text, "text binary")
-    counts = stored(spark, count_sequences(normal, depth), "sequence-counts")
+    with small_batches(spark, BATCH_ROWS):
+        counts = stored(spark, count_sequences(normal, depth), "sequence-counts")
     tree = spark.sparkContext.broadcast(fit_tree(counts, depth, max_sequences))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count_of = common.value.get
-        for batch in _small(batches, SCORED_TOGETHER):
+        for batch in batches:
             normal, tokens, known, logs = [], [], [], []
             rare_words, rare_times, rare_ends = [], [], [0]
             for text in batch.column("text"):
@@ -110,7 +117,10 @@ def score_documents(spark: SparkSession, docs: DataFrame, depth: int = DEPTH, ma
     scored = texts.mapInArrow(
         run, "doc_id long, held_out boolean, n_tokens long, known long, logs double, score double, "
              "bits_per_byte double, rare array<struct<word: binary, times: long>>")
-    scored = stored(spark, scored, "scored-texts").withColumn("row_id", F.monotonically_increasing_id())
+    with small_batches(spark, BATCH_ROWS):
+        scored = stored(spark, scored, "scored-texts").withColumn("row_id", F.monotonically_increasing_id())
+    common.destroy()
+    tree.destroy()
     looked_up = scored.select("row_id", F.explode("rare").alias("at")).select("row_id", "at.*").join(words, "word", "left")
     seen = F.coalesce("count", F.lit(0))
     looked_up = looked_up.groupBy("row_id").agg(

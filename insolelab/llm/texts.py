@@ -3,6 +3,9 @@ keeping chosen documents."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +32,21 @@ def stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Tables that are stored inside this block pass their rows to Python in batches of ``rows``.
+
+    For steps that keep a model in memory beside the texts. The session's setting returns after it.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def keep_documents(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``chosen``; a null id matches a null id.
 
