@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from insolelab.functions.clock import hour_text
 from insolelab.operators.cleaning import cleaned_pressure, within_bounds
-from insolelab.schema import FEATURES, SENSORS, STATISTICS
+from insolelab.schema import COMPOSITES, FEATURES, SENSORS, STATISTICS
 
 _AGGREGATES = {"mean": "avg", "min": "min", "max": "max"}
 
@@ -67,11 +68,13 @@ def _feature_table(aggregated: DataFrame, prefix: str, with_label: bool) -> Data
     return aggregated.select("recording_id", *feature_columns(prefix), *label)
 
 
-def _cleaned(judged: DataFrame, shift_sensors: bool) -> DataFrame:
-    """Per sample, once: the kept flag, raw temperatures and cleaned pressures per sensor name."""
+def _cleaned(judged: DataFrame, shift_sensors: bool, *more: str | Column) -> DataFrame:
+    """Per sample, once: the kept flag, raw temperatures and cleaned pressures per sensor name, and
+    any further columns."""
     return judged.select(
         "recording_id",
         "label",
+        *more,
         within_bounds().alias("kept"),
         *[c.alias(f"t__{s}") for s, c in temperature_sources().items()],
         *[c.alias(f"p__{s}") for s, c in pressure_sources(shift_sensors).items()],
@@ -120,6 +123,22 @@ def feature_rows(judged: DataFrame, shift_sensors: bool = False) -> DataFrame:
     )
 
 
+def hourly_features(judged: DataFrame) -> DataFrame:
+    """Temperature features of every recording and clock hour, with the ambient temperature.
+
+    ``judged`` also has ``env_t`` and ``hour`` (see :func:`insolelab.functions.clock.clock_hour`).
+    Samples without an hour are left out. Ambient statistics skip null and NaN, and enter no
+    composite. Columns: recording_id, time, mean, min and max of the sensors and of env, composites.
+    """
+    kept = _cleaned(judged.filter(F.col("hour").isNotNull()), False, "hour",
+                    F.when(~F.isnan("env_t"), F.col("env_t")).alias("env")).filter(F.col("kept"))
+    hours = kept.groupBy("recording_id", "label", "hour").agg(*sensor_aggregates(_sources("t__") | {"env": "env"}))
+    return hours.select(
+        "recording_id", hour_text("hour").alias("time"),
+        *[f"{s}_{stat}" for stat in STATISTICS for s in (*SENSORS, "env")],
+        *[composite(stat, c).alias(f"{c}_{stat}") for c in COMPOSITES for stat in STATISTICS])
+
+
 def sensor_stats(features: DataFrame) -> DataFrame:
     """Long form of the per-sensor statistics of feature rows with a modality column.
 

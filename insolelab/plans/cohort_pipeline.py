@@ -22,12 +22,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from insolelab.functions.clock import clock_hour
 from insolelab.functions.frames import distinct_by_key
 from insolelab.functions.joins import spread_lookup
 from insolelab.functions.sizing import DEFAULT_BROADCAST_ROWS
 from insolelab.operators import cleaning, features, validation
 from insolelab.schema import SENSOR_CHANNELS, SHEET_ROW_SCHEMA
-from insolelab.sources import listing
+from insolelab.sources import listing, workbook_files
 from insolelab.sources.tables import read_table
 
 SCAN_COLUMNS = tuple(f.name for f in SHEET_ROW_SCHEMA.fields)
@@ -57,12 +58,11 @@ class CohortData:
 
     @classmethod
     def from_workbook_folder(cls, spark: SparkSession, root: str, cohorts: DataFrame, **options) -> "CohortData":
-        """Start from a folder tree of ``.xlsx`` workbooks instead of decoded tables.
+        """Start from a folder tree of workbooks instead of decoded tables.
 
-        ``cohorts`` is the lookup of cohort folders (relative to ``root``) and labels.
+        ``cohorts`` is the lookup of cohort folders (relative to ``root``) and labels. Decoded rows
+        are stored below the session's checkpoint folder.
         """
-        from insolelab.sources import workbook_files
-
         folders = [r.folder for r in cohorts.select("folder").collect()]
         return cls(
             workbooks=workbook_files.listing_from_folder(spark, root),
@@ -71,6 +71,17 @@ class CohortData:
             **options,
         )
 
+    @classmethod
+    def from_workbook_table(cls, spark: SparkSession, data_dir: str, store_root: str, **options) -> "CohortData":
+        """Start from the table of delivered workbook files; decoded rows are stored in ``store_root``."""
+        files, cohorts = read_table(spark, data_dir, "workbook_files"), read_table(spark, data_dir, "cohorts")
+        return cls(
+            workbooks=workbook_files.listing_from_table(files),
+            cohorts=cohorts,
+            sheet_rows=workbook_files.decode_files(spark, workbook_files.cohort_files(files, cohorts), store_root),
+            **options,
+        )
+
     @cached_property
     def recordings(self) -> DataFrame:
         """Accepted recordings: recording_id, folder, file_name, label."""
@@ -148,5 +159,20 @@ class CohortData:
     def pressure_features(self, with_label: bool = True, shift_sensors: bool = False) -> DataFrame:
         return features.pressure_features(self.judged, with_label=with_label, shift_sensors=shift_sensors)
 
+    def hourly_features(self) -> DataFrame:
+        """Temperature features by recording and clock hour.
+
+        The hour and the ambient temperature are keys of the shuffle that drops repeated rows. The
+        statistics branch then reads the same columns and reuses its output.
+        """
+        rows = self.sheet_rows_of_recordings().select(
+            "recording_id", "row_no", clock_hour("sample_date", "sample_time").alias("hour"), "env_t",
+            *SENSOR_CHANNELS, "label")
+        distinct = distinct_by_key(rows, ["recording_id", "row_no", "hour", "env_t"])
+        samples = validation.valid_samples(distinct, strict=self.strict)
+        statistics = cleaning.recording_statistics(samples, keys=("recording_id", "label"))
+        return features.hourly_features(
+            cleaning.join_statistics(samples, statistics, broadcast=self.recordings_fit_broadcast))
+
     def feature_rows(self, shift_sensors: bool = False) -> DataFrame:
         return features.feature_rows(self.judged, shift_sensors=shift_sensors)

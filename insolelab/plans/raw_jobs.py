@@ -90,6 +90,11 @@ def temperature_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return CohortData.from_dir(spark, data_dir).temperature_features()
 
 
+def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature features and ambient temperature of every recording for every clock hour."""
+    return CohortData.from_dir(spark, data_dir).hourly_features()
+
+
 def pressure_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """30 pressure features per recording, sensors aligned by name, with its label."""
     return CohortData.from_dir(spark, data_dir).pressure_features()

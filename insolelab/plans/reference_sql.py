@@ -262,3 +262,31 @@ TEMPERATURE_FEATURE_RANKING = _ranking(TEMPERATURE_FEATURES)
 
 TOES_COMPOSITES = f"WITH f AS ({FEATURE_TABLES})\nSELECT recording_id, modality, toes_mean, toes_min, toes_max FROM f"
 FOOT_COMPOSITES = f"WITH f AS ({FEATURE_TABLES})\nSELECT recording_id, modality, foot_mean, foot_min, foot_max FROM f"
+
+_HOUR_AGGREGATES = ", ".join(
+    f"{fn}({'CASE WHEN NOT isnan(env_t) THEN env_t END' if s == 'env' else s + '_t'}) AS {s}_{stat}"
+    for stat, fn in zip(STATISTICS, ("avg", "min", "max")) for s in (*SENSORS, "env")
+)
+_HOUR_COMPOSITES = ", ".join(
+    f"({' + '.join(f'{s}_{stat}' for s in SENSORS)}{more}) / {n} AS {name}_{stat}"
+    for name, n in (("toes", 8), ("foot", 10)) for stat in STATISTICS
+    for more in ["" if name == "toes" else f" + l_{stat} + c_{stat}"]
+)
+HOURLY_FEATURES = f"""
+{CLEANED_SAMPLES_CTES},
+timed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(sample_date, '\\d{{4}}-\\d\\d-\\d\\d') THEN try_cast(sample_date AS DATE)
+         WHEN regexp_full_match(sample_date, '\\d\\d\\.\\d\\d\\.\\d{{4}}') THEN CAST(try_strptime(sample_date, '%d.%m.%Y') AS DATE)
+         WHEN regexp_full_match(sample_date, '\\d{{5}}') THEN DATE '1899-12-30' + try_cast(sample_date AS INTEGER)
+    END AS day,
+    CASE WHEN regexp_full_match(sample_time, '\\d\\d:\\d\\d:\\d\\d(\\.\\d{{3}})?') THEN date_part('hour', try_cast(sample_time AS TIME))
+         WHEN regexp_full_match(sample_time, '0\\.\\d+') THEN floor(round(try_cast(sample_time AS DOUBLE) * 86400) / 3600)
+    END AS hour
+  FROM judged WHERE kept
+),
+hours AS (
+  SELECT recording_id, strftime(day + to_hours(CAST(hour AS BIGINT)), '%Y-%m-%d %H:00:00') AS time, {_HOUR_AGGREGATES}
+  FROM timed WHERE day IS NOT NULL AND hour IS NOT NULL GROUP BY ALL
+)
+SELECT *, {_HOUR_COMPOSITES} FROM hours"""

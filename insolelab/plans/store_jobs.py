@@ -16,7 +16,7 @@ from insolelab.operators import validation
 from insolelab.plans.cohort_pipeline import CohortData
 from insolelab.schema import FEATURE_ROW_SCHEMA, MODALITIES
 from insolelab.sources import feature_store as store
-from insolelab.sources import storage
+from insolelab.sources import storage, workbook_files
 from insolelab.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -61,13 +61,14 @@ def orc_scan(spark: SparkSession, data_dir: str, modality: str = "temperature",
     return table
 
 
-def _build(spark: SparkSession, data_dir: str, root: str | None, shift_sensors: bool, name: str) -> DataFrame:
-    root = _root(spark, root, name)
-    data = CohortData.from_dir(spark, data_dir)
+def _refuse_existing(spark: SparkSession, root: str) -> None:
     targets = [store.table_path(root, m) for m in MODALITIES] + [f"{root}/quarantine"]
     existing = [p for p in targets if storage.exists(spark, p)]
     if existing:
         raise FileExistsError(f"target already exists: {', '.join(existing)}")
+
+
+def _build(spark: SparkSession, data: CohortData, root: str, shift_sensors: bool = False) -> DataFrame:
     validation.quarantined_samples(data.distinct_channels).write.mode("errorifexists").orc(f"{root}/quarantine")
     # Feature rows are one per recording: cut the lineage once so both tables are written from it.
     rows = data.feature_rows(shift_sensors=shift_sensors).checkpoint(eager=True)
@@ -90,12 +91,36 @@ def validate_sheet_rows(spark: SparkSession, data_dir: str, strict: bool = False
 def build_feature_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build both feature tables from the cohort workbooks and store them; quarantined samples are
     stored alongside. Fails rather than overwrite. Returns the stored rows."""
-    return _build(spark, data_dir, root, False, "feature-tables")
+    root = _root(spark, root, "feature-tables")
+    _refuse_existing(spark, root)
+    return _build(spark, CohortData.from_dir(spark, data_dir), root)
 
 
 def build_feature_tables_legacy(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """As :func:`build_feature_tables`, with the legacy sensor-shifted pressure features."""
-    return _build(spark, data_dir, root, True, "feature-tables-legacy")
+    root = _root(spark, root, "feature-tables-legacy")
+    _refuse_existing(spark, root)
+    return _build(spark, CohortData.from_dir(spark, data_dir), root, shift_sensors=True)
+
+
+def workbook_decode(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Decode the delivered workbooks of the cohort folders into sheet rows.
+
+    The rows are stored, and beside them the list of files that are not readable workbooks.
+    """
+    files = workbook_files.cohort_files(read_table(spark, data_dir, "workbook_files"), read_table(spark, data_dir, "cohorts"))
+    return workbook_files.decode_files(spark, files, _root(spark, root, "workbook-decode"))
+
+
+def import_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """From delivered workbook files to both stored feature tables.
+
+    Unreadable files and quarantined samples are listed beside the tables and do not stop the job.
+    Fails rather than overwrite. Returns the stored rows.
+    """
+    root = _root(spark, root, "workbook-import")
+    _refuse_existing(spark, root)
+    return _build(spark, CohortData.from_workbook_table(spark, data_dir, root), root)
 
 
 def materialize_if_absent(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 MAX_COHORTS = 10_000
 
 
-def _cohort_lookup(cohorts: DataFrame) -> DataFrame:
+def cohort_lookup(cohorts: DataFrame) -> DataFrame:
     return broadcast_if_bounded(
         cohorts.select("folder", F.col("label").cast("double").alias("label")), MAX_COHORTS, "cohorts"
     )
@@ -36,7 +36,7 @@ def cohort_recordings(workbooks: DataFrame, cohorts: DataFrame, warn_empty: bool
     recordings = (
         workbooks.filter(F.col("is_file"))
         .select("recording_id", "folder", "file_name")
-        .join(_cohort_lookup(cohorts), "folder")
+        .join(cohort_lookup(cohorts), "folder")
         .select("recording_id", "folder", "file_name", "label")
     )
     if warn_empty:
@@ -75,7 +75,7 @@ def listing_audit(workbooks: DataFrame, cohorts: DataFrame, sheet_rows: DataFram
     skipped entries per status and never fails on them.
     Columns: recording_id, folder, file_name, status, sheet_row_count.
     """
-    lookup = _cohort_lookup(cohorts)
+    lookup = cohort_lookup(cohorts)
     exact = lookup.select("folder", F.lit(True).alias("is_cohort_folder"))
     in_subfolder = (
         workbooks.select("recording_id", F.explode(_proper_prefixes(F.col("folder"))).alias("folder"))

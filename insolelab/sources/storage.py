@@ -43,15 +43,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p).toString()).rstrip("/")
 
 
-def glob_files(spark: SparkSession, pattern: str) -> list[str]:
-    """Regular files matching a glob pattern (empty when nothing matches)."""
-    fs, p = _fs_and_path(spark, pattern)
-    matches = fs.globStatus(p)
-    if matches is None:
-        return []
-    return sorted(str(s.getPath().toString()) for s in matches if s.isFile())
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("cohorts", "workbooks", "sheet_rows", "stored_features", "model_scores")
+TABLES = ("cohorts", "workbooks", "sheet_rows", "stored_features", "model_scores", "workbook_files")
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -18,6 +18,7 @@ CASES = {
     "sigma_bounds": (raw_jobs.sigma_bounds, ref.SIGMA_BOUNDS),
     "sigma_filter": (raw_jobs.sigma_filter, ref.SIGMA_FILTERED_TEMPERATURES),
     "temperature_features": (raw_jobs.temperature_features, ref.TEMPERATURE_FEATURES),
+    "hourly_features": (raw_jobs.hourly_features, ref.HOURLY_FEATURES),
     "pressure_features": (raw_jobs.pressure_features, ref.PRESSURE_FEATURES),
     "pressure_features_shifted": (raw_jobs.pressure_features_shifted, ref.SHIFTED_PRESSURE_FEATURES),
     "unlabelled_features": (raw_jobs.unlabelled_features, ref.UNLABELLED_TEMPERATURE_FEATURES),

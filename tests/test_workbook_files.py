@@ -3,12 +3,16 @@
 import logging
 import os
 import zipfile
+from types import SimpleNamespace
 
 import pytest
 
+from insolelab.plans import store_jobs
 from insolelab.plans.cohort_pipeline import CohortData
+from insolelab.plans.reference_sql import FEATURE_TABLES
 from insolelab.schema import PRESSURE_CHANNELS, SENSORS, TEMPERATURE_CHANNELS
 from insolelab.sources import workbook_files
+from tests.conftest import compare_with_sql, data_dir
 
 HEADER = ["ID", "Time", "Date", *[f"{s.upper()}-T" for s in SENSORS], "Env-T", *[f"{s.upper()}-P" for s in SENSORS]]
 
@@ -107,7 +111,45 @@ def test_decoder_reads_header_by_name(tmp_path):
     path = tmp_path / "w.xlsx"
     reordered = ["Date", "ID", "Time", *HEADER[3:]]
     write_xlsx(str(path), [reordered, ["2024-01-01", 7, "0.5", *[1.5] * 8, 20.0, *[2.5] * 8]])
-    frames = list(workbook_files.decode_workbook(5, path.read_bytes()))
-    row = frames[0].iloc[0]
+    batches = list(workbook_files.decode_workbook(5, path.read_bytes()))
+    row = SimpleNamespace(**batches[0].to_pylist()[0])
     assert (row.sample_id, row.sample_time, row.sample_date) == (7, "0.5", "2024-01-01")
-    assert [row[c] for c in TEMPERATURE_CHANNELS] == [1.5] * 8 and [row[c] for c in PRESSURE_CHANNELS] == [2.5] * 8
+    assert [getattr(row, c) for c in TEMPERATURE_CHANNELS] == [1.5] * 8 and [getattr(row, c) for c in PRESSURE_CHANNELS] == [2.5] * 8
+
+
+def _bytes(tmp_path, name, rows, **options):
+    write_xlsx(str(tmp_path / name), rows, **options)
+    return (tmp_path / name).read_bytes()
+
+
+def test_table_of_files(spark, tmp_path, scratch):
+    good = _bytes(tmp_path, "good.xlsx", [HEADER, *_samples(2, 30), [None] * 20, *_samples(1, 40)])
+    files = [
+        (1, "diabetics/good.xls", good),
+        (2, "control_group/cut.xlsx", good[: len(good) // 2]),
+        (3, "control_group/~$lock.xlsx", b"made-up lock file"),
+        (4, "diabetics/archive/old.xlsx", good),
+        (5, "Diabetics/other.xlsx", good),
+        (6, "control_group/header.xlsx", _bytes(tmp_path, "header.xlsx", [HEADER])),
+        (7, "control_group/empty.xlsx", b""),
+    ]
+    spark.createDataFrame(files, "recording_id long, path string, content binary").write.parquet(f"{scratch}/in/workbook_files.parquet")
+    spark.read.parquet(f"{data_dir('sf0.001')}/cohorts.parquet").write.parquet(f"{scratch}/in/cohorts.parquet")
+    rows = store_jobs.workbook_decode(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert sorted((r.recording_id, r.row_no, r.mtk1_t) for r in rows) == [(1, 1, 31.0), (1, 2, 32.0), (1, 3, 41.0)]
+    unreadable = spark.read.orc(f"{scratch}/out/unreadable_files").collect()
+    assert {r.path for r in unreadable} == {files[k][1] for k in (1, 2, 6)}
+    stored = store_jobs.import_workbooks(spark, f"{scratch}/in", f"{scratch}/tables").collect()
+    assert {(r.recording_id, r.modality, r.label) for r in stored} == {(1, "temperature", 1.0), (1, "pressure", 1.0)}
+    with pytest.raises(FileExistsError):
+        store_jobs.import_workbooks(spark, f"{scratch}/in", f"{scratch}/tables")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_import_equals_the_build_from_decoded_rows(spark, folder, scratch):
+    source = data_dir(folder)
+    store_jobs.workbook_decode(spark, source).toPandas().to_parquet(f"{scratch}/sheet_rows.parquet")
+    spark.read.parquet(f"{source}/cohorts.parquet").toPandas().to_parquet(f"{scratch}/cohorts.parquet")
+    workbook_files.listing_from_table(spark.read.parquet(f"{source}/workbook_files.parquet")).toPandas().to_parquet(
+        f"{scratch}/workbooks.parquet")
+    assert compare_with_sql(store_jobs.import_workbooks(spark, source), scratch, FEATURE_TABLES)
