@@ -38,6 +38,7 @@ _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 BATCH_ROWS = 50_000
 #: Files that a task holds in memory at a time.
 FILES_AT_ONCE = 8
+FILES_PER_TASK = 10_000
 #: What reading a broken or foreign file raises.
 UNREADABLE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError, ValueError, RuntimeError)
 
@@ -188,13 +189,16 @@ def decode_files(spark: SparkSession, files: DataFrame, store_root: str) -> Data
 
     Content alone decides what a workbook is, never its name. Below ``store_root``, ``decoded_rows``
     gets the rows, and ``unreadable_files`` the id, path and problem of every other file.
+
+    Parsing takes far longer than moving the compressed files, so they are dealt over all cores first.
     """
+    tasks = max(spark.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
     rows_path, report_path = f"{store_root}/decoded_rows", f"{store_root}/unreadable_files"
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(setting)
     spark.conf.set(setting, str(FILES_AT_ONCE))
     try:
-        files.select(F.col("recording_id").cast("long"), "path", "content").mapInArrow(
+        files.select(F.col("recording_id").cast("long"), "path", "content").repartition(tasks, "recording_id").mapInArrow(
             _decode_partition, DECODED_SCHEMA).write.mode("errorifexists").parquet(rows_path)
     finally:
         spark.conf.set(setting, before)
