@@ -1,20 +1,23 @@
 """Nearest-neighbour classification without comparing all pairs.
 
-Training rows are grouped into cells by k-means (the cell centres are a bounded parameter, so they
-travel with the query plan as a literal). For a test row q and a cell j with centre c_j and radius
-r_j (largest distance of a member to c_j), the triangle inequality gives d(q, x) >= d(q, c_j) - r_j
-for every member x. The search therefore runs in two rounds:
-
-1. Probe the few cells nearest to q and take the k-th smallest distance found: an upper bound ub.
-2. Visit every cell with d(q, c_j) - r_j <= ub, an equi-join on the cell id, and keep the k
-   nearest rows. No cell outside that set can hold a closer row, so the result is exact.
-
-The approximate variant stops after round 1. Distances are computed JVM-side with higher-order
-array functions. Per test row only ``k`` candidates per partition survive the pre-shuffle limit.
+Training rows are grouped into cells by k-means, and the rows of a cell into rings by their distance
+to its centre. The number of rings grows with the cell, so a ring holds a few hundred rows at any
+size. For a test row q, a centre c and a training row x, the triangle inequality gives
+d(q, x) >= |d(q, c) - d(x, c)|. The search therefore runs in two rounds:
+
+1. Compare q with one ring in each of the few nearest cells. The k-th smallest distance found is an
+   upper bound. If fewer than k rows were found, a cell with k rows gives one: its centre's distance
+   plus its radius.
+2. Visit the rings that can hold a row within the bound, an equi-join on cell and ring, and keep the
+   k nearest rows. No other ring can hold a closer row, so the result is exact.
+
+The approximate variant compares q with all rows of the few nearest cells. Distances are computed
+JVM-side with higher-order array functions.
 """
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.ml.clustering import KMeans
@@ -23,10 +26,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_CELLS = 256
+#: Training rows that a ring holds on average.
+RING_ROWS = 256
 DEFAULT_PROBES = 3
-# Relative slack on the pruning test, so that rounding in the distances never drops a cell.
+# Relative slack on the pruning test, so that rounding in the distances never drops a ring.
 SLACK = 1e-9
 
+CELL = "struct<centre: array<double>, n: bigint, radius: double, inner: double, width: double, rings: int>"
+
 
 def squared_distance(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
@@ -37,9 +44,9 @@ def euclidean(a: Column, b: Column) -> Column:
 
 
 class CellIndex:
-    """k-means cells over the training rows: centres, member counts and radii."""
+    """k-means cells over the training rows, each with its centre, row count, radius and rings."""
 
-    def __init__(self, train: DataFrame, seed: int = 11, max_cells: int = MAX_CELLS):
+    def __init__(self, train: DataFrame, seed: int = 11, max_cells: int = MAX_CELLS, ring_rows: int = RING_ROWS):
         n = train.count()
         cells = max(1, min(max_cells, int(round(math.sqrt(n)))))
         if cells >= 2:
@@ -47,75 +54,94 @@ class CellIndex:
             model = KMeans(k=cells, seed=seed, maxIter=5, initSteps=2, featuresCol="vec", predictionCol="cell").fit(
                 train.select("features", array_to_vector("features").alias("vec"))
             )
-            self.centres = [[float(v) for v in c] for c in model.clusterCenters()]
+            centres = [[float(v) for v in c] for c in model.clusterCenters()]
         else:
             # One or two training rows: any of them serves as the single centre.
             first = train.select("features").first()
-            self.centres = [[float(v) for v in first.features]] if first else [[]]
-        self._centres_col = F.array(*[F.array(*[F.lit(v) for v in c]) for c in self.centres])
-        self.members = train.withColumn("cell", self.nearest_cell(F.col("features")))
-        stats = (
-            self.members.groupBy("cell")
-            .agg(F.count(F.lit(1)).alias("n"), F.max(euclidean(F.col("features"), self.centre_of("cell"))).alias("r"))
-            .collect()
+            centres = [[float(v) for v in first.features]] if first else [[]]
+        self.cells = [{"centre": c, "n": 0, "radius": 0.0, "inner": 0.0, "width": 1.0, "rings": 1} for c in centres]
+        placed = self._placed(train)
+        stats = placed.groupBy("cell").agg(
+            F.count(F.lit(1)).alias("n"), F.max("from_centre").alias("radius"),
+            F.avg("from_centre").alias("mean"), F.stddev_pop("from_centre").alias("spread"),
         )
-        self.radius = [0.0] * len(self.centres)
-        self.count = [0] * len(self.centres)
-        for row in stats:
-            self.radius[row.cell] = float(row.r)
-            self.count[row.cell] = int(row.n)
+        for row in stats.collect():
+            # Equal widths within three deviations of the mean; the end rings take the rest.
+            rings = math.ceil(row.n / ring_rows) if row.spread > 0 else 1
+            self.cells[row.cell].update(
+                n=row.n, radius=row.radius, inner=row.mean - 3 * row.spread,
+                width=6 * row.spread / rings if row.spread > 0 else 1.0, rings=rings)
+        self.members = self._placed(train).withColumn("ring", self._ring(self._cell("cell"), F.col("from_centre")))
+
+    @property
+    def _table(self) -> Column:
+        """The cells as one constant of the plan, whatever their number."""
+        return F.from_json(F.lit(json.dumps(self.cells)), f"array<{CELL}>")
+
+    def _cell(self, cell: str) -> Column:
+        return F.element_at(self._table, F.col(cell) + 1)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their nearest ``cell`` and their distance ``from_centre``."""
+        nearest = F.array_min(self._distances(F.col("features")))
+        return rows.withColumn("nearest", nearest).select(
+            *rows.columns, F.col("nearest.cell").alias("cell"), F.col("nearest.d").alias("from_centre"))
+
+    def _distances(self, features: Column) -> Column:
+        """Distance ``d`` from a point to the centre of every ``cell``."""
+        return F.transform(self._table, lambda c, i: F.struct(euclidean(features, c["centre"]).alias("d"), i.alias("cell")))
+
+    @staticmethod
+    def _ring(cell: Column, distance: Column) -> Column:
+        """The ring of a cell at a distance from its centre; never falls as the distance grows."""
+        place = (distance - cell["inner"]) / cell["width"]
+        return F.floor(F.greatest(F.lit(0.0), F.least(place, cell["rings"] - F.lit(1.0)))).cast("int")
 
-    def centre_of(self, cell: str) -> Column:
-        return F.element_at(self._centres_col, F.col(cell) + 1)
+    def probe_cells(self, features: Column, probes: int, k: int) -> Column:
+        """The ``probes`` nearest cells, extended until they hold at least ``k`` training rows, each
+        with the ``ring`` at the point's own distance."""
+        ordered = F.array_sort(self._distances(features))
+        start = F.struct(F.lit(0).cast("bigint").alias("n"), F.array().cast("array<struct<cell: int, ring: int>>").alias("places"))
 
-    def centre_distances(self, features: Column) -> Column:
-        """Distance from a point to every centre, in cell order."""
-        return F.transform(self._centres_col, lambda c: euclidean(features, c))
+        def step(state: Column, s: Column) -> Column:
+            cell = F.element_at(self._table, s["cell"] + 1)
+            place = F.struct(s["cell"].alias("cell"), self._ring(cell, s["d"]).alias("ring"))
+            more = F.struct((state["n"] + cell["n"]).alias("n"), F.array_append(state["places"], place).alias("places"))
+            return F.when((F.size(state["places"]) < probes) | (state["n"] < k), more).otherwise(state)
 
-    def nearest_cell(self, features: Column) -> Column:
-        d = self.centre_distances(features)
-        return F.array_position(d, F.array_min(d)).cast("int") - 1
+        return F.aggregate(ordered, start, step, lambda state: state["places"])
 
-    def probe_cells(self, features: Column, probes: int, k: int) -> Column:
-        """The ``probes`` nearest cells, extended until they hold at least ``k`` training rows."""
-        d = self.centre_distances(features)
-        counts = F.array(*[F.lit(c) for c in self.count])
-        ordered = F.array_sort(
-            F.transform(d, lambda x, i: F.struct(x.alias("d"), i.alias("cell"), F.element_at(counts, i + 1).alias("n")))
-        )
-        running = F.transform(
-            ordered,
-            lambda s, i: F.struct(
-                s["cell"].alias("cell"),
-                F.aggregate(F.slice(ordered, 1, i), F.lit(0).cast("bigint"), lambda acc, t: acc + t["n"]).alias("before"),
-                i.alias("i"),
-            ),
-        )
-        chosen = F.filter(running, lambda s: (s["i"] < probes) | (s["before"] < k))
-        return F.transform(chosen, lambda s: s["cell"])
+    def sure_bound(self, features: Column, k: int) -> Column:
+        """A distance within which ``k`` training rows lie for sure, infinite if no cell has as many."""
+        reach = F.transform(self._table, lambda c: F.when(c["n"] >= k, euclidean(features, c["centre"]) + c["radius"]))
+        return F.coalesce(F.array_min(reach), F.lit(math.inf))
+
+    def reachable_rings(self, features: Column, bound: Column) -> Column:
+        """Rings that can hold a row within ``bound`` of the point."""
+        margin = lambda s: bound + (bound + s["d"] + 1.0) * SLACK
+        cell_of = lambda s: F.element_at(self._table, s["cell"] + 1)
+        near = F.filter(self._distances(features), lambda s: s["d"] - cell_of(s)["radius"] <= margin(s))
+
+        def rings(s: Column) -> Column:
+            numbers = F.sequence(self._ring(cell_of(s), s["d"] - margin(s)), self._ring(cell_of(s), s["d"] + margin(s)))
+            return F.transform(numbers, lambda ring: F.struct(s["cell"].alias("cell"), ring.alias("ring")))
 
-    def reachable_cells(self, features: Column, bound: Column) -> Column:
-        """Cells that can hold a row within ``bound`` of the point."""
-        d = self.centre_distances(features)
-        radii = F.array(*[F.lit(r) for r in self.radius])
-        limit = bound * F.lit(1.0 + SLACK) + F.lit(SLACK)
-        flags = F.transform(d, lambda x, i: F.when(x - F.element_at(radii, i + 1) <= limit, i))
-        return F.filter(flags, lambda c: c.isNotNull())
+        return F.flatten(F.transform(near, rings))
 
 
-def _candidates(index: CellIndex, test: DataFrame, cells: Column) -> DataFrame:
-    """Test rows paired with the training rows of the given cells, with exact distances."""
+def _candidates(index: CellIndex, test: DataFrame, places: Column, on: tuple[str, ...] = ("cell", "ring")) -> DataFrame:
+    """Test rows paired with the training rows of the given places, with exact distances."""
     probes = test.select(
         F.col("recording_id").alias("test_id"),
         F.col("label").alias("test_label"),
         F.col("features").alias("test_features"),
-        F.explode(cells).alias("cell"),
-    )
+        F.explode(places).alias("place"),
+    ).select("test_id", "test_label", "test_features", *[f"place.{c}" for c in on])
     train = index.members.select(
-        "cell", F.col("recording_id").alias("train_id"), F.col("label").alias("train_label"),
+        *on, F.col("recording_id").alias("train_id"), F.col("label").alias("train_label"),
         F.col("features").alias("train_features"),
     )
-    return probes.join(train, "cell").select(
+    return probes.join(train, list(on)).select(
         "test_id", "test_label", "train_id", "train_label",
         euclidean(F.col("test_features"), F.col("train_features")).alias("distance"),
     )
@@ -128,18 +154,19 @@ def _k_nearest(pairs: DataFrame, k: int) -> DataFrame:
 
 
 def k_nearest_neighbours(train: DataFrame, test: DataFrame, k: int = 1, seed: int = 11,
-                         probes: int = DEFAULT_PROBES) -> DataFrame:
+                         probes: int = DEFAULT_PROBES, ring_rows: int = RING_ROWS) -> DataFrame:
     """Exact k-nearest-neighbour vote: the label held by most of the k nearest training rows,
     a tie between labels giving 0.0.
 
     ``train`` and ``test`` have recording_id, label and features (array<double>).
     Columns: recording_id, label, prediction.
     """
-    index = CellIndex(train, seed=seed)
+    index = CellIndex(train, seed=seed, ring_rows=ring_rows)
     first = _k_nearest(_candidates(index, test, index.probe_cells(F.col("features"), probes, k)), k)
-    bounds = first.groupBy("test_id").agg(F.max("distance").alias("ub"))
-    bounded = test.join(bounds, test["recording_id"] == bounds["test_id"]).drop("test_id")
-    exact = _k_nearest(_candidates(index, bounded, index.reachable_cells(F.col("features"), F.col("ub"))), k)
+    bounds = first.groupBy("test_id").agg(F.max("distance").alias("found"), F.count(F.lit(1)).alias("n")).where(F.col("n") == k)
+    bounded = test.join(bounds, test["recording_id"] == bounds["test_id"], "left").withColumn(
+        "bound", F.coalesce("found", index.sure_bound(F.col("features"), k)))
+    exact = _k_nearest(_candidates(index, bounded, index.reachable_rings(F.col("features"), F.col("bound"))), k)
     votes = exact.groupBy("test_id").agg(
         F.count_if(F.col("train_label") == 1.0).alias("ones"), F.count_if(F.col("train_label") == 0.0).alias("zeros")
     )
@@ -157,7 +184,7 @@ def approximate_nearest_neighbour(train: DataFrame, test: DataFrame, seed: int =
     Columns: recording_id, label, neighbour_id, distance (true distance), prediction.
     """
     index = CellIndex(train, seed=seed)
-    best = _k_nearest(_candidates(index, test, index.probe_cells(F.col("features"), probes, 1)), 1)
+    best = _k_nearest(_candidates(index, test, index.probe_cells(F.col("features"), probes, 1), on=("cell",)), 1)
     return best.select(
         F.col("test_id").alias("recording_id"),
         F.col("test_label").alias("label"),

@@ -81,6 +81,46 @@ def test_nearest_neighbours_match_brute_force(spark):
         assert r.prediction == by_id[r.neighbour_id][1]
 
 
+def test_nearest_neighbours_in_narrow_rings_match_brute_force(spark):
+    rng = random.Random(5)
+    train = [(i, float(i % 2), [rng.gauss(0, 1) for _ in range(3)]) for i in range(400)]
+    train += [(1000 + i, 1.0, [0.5, 0.5, 0.5]) for i in range(40)]  # copies
+    train += [(2000, 0.0, [900.0, 0.0, 0.0]), (2001, 1.0, [0.0, -5000.0, 0.0])]  # outliers
+    test = [(10_000 + i, 0.0, [rng.gauss(0, 1) for _ in range(3)]) for i in range(40)]
+    test += [(20_000, 0.0, [800.0, 1.0, 0.0]), (20_001, 0.0, [0.5, 0.5, 0.5]), (20_002, 0.0, [0.0, 0.0, 1e6])]
+    schema = "recording_id bigint, label double, features array<double>"
+    train_df, test_df = spark.createDataFrame(train, schema), spark.createDataFrame(test, schema)
+    for k in (1, 5):
+        found = neighbours.k_nearest_neighbours(train_df, test_df, k=k, ring_rows=4).collect()
+        got = {r.recording_id: r.prediction for r in found}
+        assert len(found) == len(test)
+        for rid, _, x in test:
+            ranked = sorted(train, key=lambda t: (math.dist(x, t[2]), t[0]))[:k]
+            ones = sum(1 for t in ranked if t[1] == 1.0)
+            assert got[rid] == (1.0 if ones > k - ones else 0.0), (rid, k)
+
+
+def test_compared_pairs_grow_more_slowly_than_the_training_rows(spark):
+    rng = random.Random(3)
+    schema = "recording_id bigint, label double, features array<double>"
+    rows = [(i, 0.0, [rng.random(), rng.random()]) for i in range(8000)]
+    test = spark.createDataFrame([(10_000 + i, 0.0, [rng.random(), rng.random()]) for i in range(50)], schema)
+    pairs = []
+    for n in (1000, 8000):
+        index = neighbours.CellIndex(spark.createDataFrame(rows[:n], schema), max_cells=8, ring_rows=16)
+        near = index.reachable_rings(F.col("features"), F.lit(0.5 / math.sqrt(n)))
+        pairs.append(neighbours._candidates(index, test, near).count())
+    assert pairs[1] < 4 * pairs[0]
+
+
+def test_nearest_neighbours_of_few_or_no_training_rows(spark):
+    schema = "recording_id bigint, label double, features array<double>"
+    test = spark.createDataFrame([(1, 0.0, [1.0, 2.0]), (2, 1.0, [5.0, 5.0])], schema)
+    for train, expected in (([], 0.0), ([(7, 1.0, [0.0, 0.0])], 1.0), ([(7, 1.0, [0.0, 0.0]), (8, 1.0, [9.0, 9.0])], 1.0)):
+        found = neighbours.k_nearest_neighbours(spark.createDataFrame(train, schema), test, k=3).collect()
+        assert {r.recording_id: r.prediction for r in found} == {1: expected, 2: expected}
+
+
 def test_features_ignore_row_order_partitioning_and_other_recordings(spark):
     from insolelab.plans.cohort_pipeline import CohortData
     from tests.conftest import assert_same_rows, data_dir
