@@ -3,9 +3,12 @@
 Menus, disclaimers and other page furniture show up as lines that stand in many documents of one
 host. Such lines are removed, and documents of which too little is left are rejected.
 
-Copies of a document also share their lines, but always between the same neighbouring lines.
-Furniture has changing neighbours. A line is therefore removed only if both the number of documents
-and the number of different neighbourhoods exceed the limit, which leaves copied documents whole.
+Copies of a document also share their lines, but always in the same place. Furniture stands between
+changing texts. A line is therefore removed only if both the number of documents and the number of
+different places exceed the limit, which leaves copied documents whole. The place of a line is given
+by the nearest lines around it that are in few documents, so all lines of a block of furniture have
+the changing places of the block. In documents with hardly any text of their own, which may be copies
+with small changes, the place is given by the lines next to it.
 """
 
 from __future__ import annotations
@@ -27,13 +30,15 @@ from insolelab.llm.texts import keep_documents, stored, text_bytes
 MAX_DOCUMENTS = 20
 #: A document is rejected if less than this share of its words is left.
 LEAST_LEFT = 0.5
+#: With less than this share of its words in lines of few documents, a document may be a changed copy.
+LEAST_OWN = 0.1
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 _SPACE = b" \t\n\r\x0b\x0c"
 _INNER_BYTES = bytes(range(0x80, 0xC0))
 
-LINES = "array<struct<line: long, neighbours: long, words: long>>"
+LINES = "array<struct<line: long, words: long>>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -73,21 +78,13 @@ def text_statistics(text: bytes) -> TextStatistics:
         lines.total() - len(lines), repeated_words(words))
 
 
-def hashed_lines(text: bytes) -> list[tuple[int, int, int]]:
-    """Every distinct line that has words: its hash, that of its neighbours, and its words in total.
+def hashed_lines(text: bytes) -> list[tuple[int, int]]:
+    """The hash and the number of words of every line that has words, in text order.
 
     Lines are compared without case (A-Z) and with white space runs as one space.
     """
-    lines = [words for line in text.lower().split(b"\n") if (words := line.split())]
-    hashes = [0, *(xxhash.xxh64_intdigest(b" ".join(words)) for words in lines), 0]
-    found: dict[int, list[int]] = {}
-    for k, words in enumerate(lines, 1):
-        if hashes[k] in found:
-            found[hashes[k]][1] += len(words)
-        else:
-            around = xxhash.xxh64_intdigest(b"%d %d" % (hashes[k - 1], hashes[k + 1]))
-            found[hashes[k]] = [around, len(words)]
-    return [(_signed(line), _signed(around), n) for line, (around, n) in found.items()]
+    lines = (line.split() for line in text.lower().split(b"\n"))
+    return [(_signed(xxhash.xxh64_intdigest(b" ".join(words))), len(words)) for words in lines if words]
 
 
 def _signed(value: int) -> int:
@@ -96,7 +93,7 @@ def _signed(value: int) -> int:
 
 def _measured(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("line", pa.int64()), ("neighbours", pa.int64()), ("words", pa.int64())]))
+        kind = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())]))
         for batch in batches:
             numbers, starts, parts = [], [0], []
             for text in batch.column("text"):
@@ -104,9 +101,9 @@ def _measured(docs: DataFrame) -> DataFrame:
                 numbers.append(text_statistics(raw))
                 parts.extend(hashed_lines(raw))
                 starts.append(len(parts))
-            flat = np.array(parts, dtype=np.int64).reshape(-1, 3)
+            flat = np.array(parts, dtype=np.int64).reshape(-1, 2)
             lines = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.StructArray.from_arrays(
-                [pa.array(flat[:, k]) for k in range(3)], names=["line", "neighbours", "words"]))
+                [pa.array(flat[:, k]) for k in range(2)], names=["line", "words"]))
             table = np.array(numbers, dtype=np.int64).reshape(-1, len(STATISTICS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("source"),
@@ -117,10 +114,53 @@ def _measured(docs: DataFrame) -> DataFrame:
         run, "doc_id long, source string, " + "".join(f"{c} long, " for c in STATISTICS) + f"lines {LINES}")
 
 
-def recurring_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """``host`` and ``line`` of those in more than ``max_documents`` documents and neighbourhoods."""
+def places_of_lines(lines: np.ndarray, words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """One row for each distinct line of a text that is in ``frequent``: the line, the lines before and
+    after it that give its first place (0 at the ends of the text), and its words in total."""
+    often = np.isin(lines, frequent)
+    at = np.arange(len(lines))
+    before, after = at - 1, at + 1
+    if words[~often].sum() >= LEAST_OWN * words.sum():
+        before = np.maximum.accumulate(np.where(often, -1, at))
+        after = np.minimum.accumulate(np.where(often, len(lines), at)[::-1])[::-1]
+    ends = np.concatenate([[0], lines, [0]])
+    found, first, which = np.unique(lines[often], return_index=True, return_inverse=True)
+    total = np.bincount(which, words[often], len(found)).astype(np.int64)
+    return np.stack([found, ends[before[often][first] + 1], ends[after[often][first] + 1], total], axis=1)
+
+
+def line_places(rows: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """The lines in more than ``max_documents`` documents of a host, with their place in each document.
+
+    Reads ``row_id``, ``host`` and ``lines``. One row per document and distinct line: ``row_id``,
+    ``host``, ``line``, ``before``, ``after`` and ``words``.
+    """
+    distinct = rows.select("row_id", "host", F.explode(F.array_distinct("lines.line")).alias("line"))
+    frequent = distinct.groupBy("host", "line").count().where(F.col("count") > max_documents).select("host", "line")
+    here = spread_lookup(distinct, frequent, ["host", "line"], "row_id", how="inner").groupBy("row_id").agg(
+        F.collect_list("line").alias("frequent"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, sizes = [np.zeros((0, 4), np.int64)], []
+            for lines, words, frequent in zip(*(batch.column(c) for c in ("line", "words", "frequent"))):
+                parts.append(places_of_lines(*(x.values.to_numpy() for x in (lines, words, frequent))))
+                sizes.append(len(parts[-1]))
+            owner = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+            table = np.concatenate(parts)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row_id").take(owner), batch.column("host").take(owner), *[pa.array(table[:, k]) for k in range(4)]],
+                names=["row_id", "host", "line", "before", "after", "words"])
+
+    return rows.join(here, "row_id").select(
+        "row_id", "host", F.col("lines.line").alias("line"), F.col("lines.words").alias("words"), "frequent").mapInArrow(
+        run, "row_id long, host long, line long, before long, after long, words long")
+
+
+def recurring_lines(places: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """``host`` and ``line`` of those in more than ``max_documents`` documents and places."""
     return (
-        lines.groupBy("host", "line", "neighbours").agg(F.count("*").alias("documents"))
+        places.groupBy("host", "line", "before", "after").agg(F.count("*").alias("documents"))
         .groupBy("host", "line").agg(F.sum("documents").alias("documents"), F.count("*").alias("places"))
         .where((F.col("documents") > max_documents) & (F.col("places") > max_documents))
         .select("host", "line")
@@ -139,8 +179,8 @@ def judge_quality(spark: SparkSession, docs: DataFrame, max_documents: int = MAX
     """
     rows = stored(spark, _measured(docs), "line-hashes").withColumn("row_id", F.monotonically_increasing_id())
     rows = rows.withColumn("host", F.xxhash64(F.isnull("source"), F.coalesce("source", F.lit(""))))
-    lines = rows.select("row_id", "host", F.explode("lines").alias("at")).select("row_id", "host", "at.*")
-    removed = spread_lookup(lines, recurring_lines(lines, max_documents), ["host", "line"], "row_id", how="inner").groupBy(
+    places = stored(spark, line_places(rows, max_documents), "line-places")
+    removed = spread_lookup(places, recurring_lines(places, max_documents), ["host", "line"], "row_id", how="inner").groupBy(
         "row_id").agg(F.sum("words").alias("n_removed_words"))
     judged = rows.select("row_id", "doc_id", *STATISTICS).join(removed, "row_id", "left").withColumn(
         "n_removed_words", F.coalesce("n_removed_words", F.lit(0)))

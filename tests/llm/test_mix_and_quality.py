@@ -107,3 +107,17 @@ def test_recurring_lines_reject_depleted_documents_but_not_copies(spark):
     assert all(found[200 + k].kept for k in range(60))
     assert found[300].base_failed and found[301].base_failed and found[302].kept
     assert line_quality.drop_low_quality(spark, frame(spark, rows)).count() == 151
+
+
+def test_blocks_of_recurring_lines_are_removed_whole_but_changed_copies_stay(spark):
+    pick = random.Random(6)
+    fresh = lambda n: " ".join(f"w{pick.randrange(10 ** 9)}" for _ in range(n))
+    footer = "\n".join(fresh(10) for _ in range(8))
+    article = [fresh(20) for _ in range(12)]
+    rows = [(k, f"{fresh(30)}\n{footer}", "thin") for k in range(40)]
+    rows += [(100 + k, f"{fresh(200)}\n{footer}", "full") for k in range(40)]
+    rows += [(200 + k, "\n".join([*article[:6], fresh(5), *article[6:]]), "copies") for k in range(40)]
+    found = {r.doc_id: r for r in line_quality.judge_quality(spark, frame(spark, rows)).collect()}
+    assert all(found[k].n_removed_words == 80 and not found[k].kept for k in range(40))
+    assert all(found[100 + k].n_removed_words == 80 and found[100 + k].kept for k in range(40))
+    assert all(found[200 + k].kept for k in range(40))
