@@ -8,24 +8,28 @@ read once and never shuffled; what moves between machines are a few bytes per ch
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insolelab.functions.joins import spread_lookup
 from insolelab.functions.sizing import broadcast_if_bounded
-from insolelab.llm.texts import WHITE_SPACE, keep_documents, stored
+from insolelab.llm.texts import WHITE_SPACE, document_key, keep_documents, stored
 
 #: A chunk ends at the first sentence end after 1,024 characters, or after 8,192 without one.
 CHUNK = r"(?s).{1024,8192}?(?<=[.!?] )|.{1,8192}"
 BROADCAST_CHUNKS = 100_000
 
 
+def _normal_text() -> Column:
+    return F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ")
+
+
 def chunk_occurrences(docs: DataFrame) -> DataFrame:
     """One row per chunk of each document: its place and its SHA-256 digest.
 
     White space runs count as one space, a null text as empty. An empty text has one empty chunk.
     """
-    normal = docs.select("doc_id", F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ").alias("normal"))
+    normal = docs.select("doc_id", _normal_text().alias("normal"))
     cut = normal.select(
         "doc_id",
         F.sha2("normal", 256).alias("text_sha256"),
@@ -79,4 +83,6 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of equal texts, all columns as they were."""
-    return keep_documents(docs, exact_duplicates(spark, docs).where("kept"), once=True)
+    chosen = exact_duplicates(spark, docs).where("kept").select(
+        document_key(F.col("doc_id"), F.col("text_sha256")).alias("document_key"))
+    return keep_documents(docs, document_key(F.col("doc_id"), F.sha2(_normal_text(), 256)), chosen, once=True)

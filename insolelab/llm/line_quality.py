@@ -20,11 +20,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insolelab.functions.joins import spread_lookup
-from insolelab.llm.texts import keep_documents, stored, text_bytes
+from insolelab.llm.texts import document_key, keep_documents, stored, text_bytes
 
 #: A line in more documents of a host than this is page furniture.
 MAX_DOCUMENTS = 20
@@ -91,6 +91,11 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def _key() -> Column:
+    """Rows with equal keys get equal verdicts."""
+    return document_key(F.col("doc_id"), F.col("source"), F.col("text"))
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())]))
@@ -106,12 +111,13 @@ def _measured(docs: DataFrame) -> DataFrame:
                 [pa.array(flat[:, k]) for k in range(2)], names=["line", "words"]))
             table = np.array(numbers, dtype=np.int64).reshape(-1, len(STATISTICS))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("source"),
+                [batch.column("doc_id"), batch.column("source"), batch.column("document_key"),
                  *[pa.array(table[:, k]) for k in range(len(STATISTICS))], lines.cast(kind)],
-                names=["doc_id", "source", *STATISTICS, "lines"])
+                names=["doc_id", "source", "document_key", *STATISTICS, "lines"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), text_bytes().alias("text")).mapInArrow(
-        run, "doc_id long, source string, " + "".join(f"{c} long, " for c in STATISTICS) + f"lines {LINES}")
+    return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), _key().alias("document_key"),
+                       text_bytes().alias("text")).mapInArrow(
+        run, "doc_id long, source string, document_key string, " + "".join(f"{c} long, " for c in STATISTICS) + f"lines {LINES}")
 
 
 def places_of_lines(lines: np.ndarray, words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -177,19 +183,25 @@ def judge_quality(spark: SparkSession, docs: DataFrame, max_documents: int = MAX
     ``kept`` and ``n_removed_words`` (in recurring lines). A null text has no words and fails; null
     sources form one host; repeated rows are judged each. An empty table gives an empty result.
     """
+    return _judged(spark, docs, max_documents, least_left).drop("document_key")
+
+
+def _judged(spark: SparkSession, docs: DataFrame, max_documents: int = MAX_DOCUMENTS,
+            least_left: float = LEAST_LEFT) -> DataFrame:
+    """``judge_quality`` with the ``document_key`` of every row."""
     rows = stored(spark, _measured(docs), "line-hashes").withColumn("row_id", F.monotonically_increasing_id())
     rows = rows.withColumn("host", F.xxhash64(F.isnull("source"), F.coalesce("source", F.lit(""))))
     places = stored(spark, line_places(rows, max_documents), "line-places")
     removed = spread_lookup(places, recurring_lines(places, max_documents), ["host", "line"], "row_id", how="inner").groupBy(
         "row_id").agg(F.sum("words").alias("n_removed_words"))
-    judged = rows.select("row_id", "doc_id", *STATISTICS).join(removed, "row_id", "left").withColumn(
+    judged = rows.select("row_id", "doc_id", "document_key", *STATISTICS).join(removed, "row_id", "left").withColumn(
         "n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     enough = F.col("n_words") - F.col("n_removed_words") >= least_left * F.col("n_words")
-    return judged.select("doc_id", *STATISTICS, failed.alias("base_failed"), (~failed & enough).alias("kept"),
+    return judged.select("doc_id", "document_key", *STATISTICS, failed.alias("base_failed"), (~failed & enough).alias("kept"),
                          "n_removed_words")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that the quality rules reject, all columns as they were."""
-    return keep_documents(docs, judge_quality(spark, docs).where("kept"))
+    return keep_documents(docs, _key(), _judged(spark, docs).where("kept"))

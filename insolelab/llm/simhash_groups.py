@@ -24,12 +24,12 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insolelab.functions.joins import spread_lookup
 from insolelab.llm.components import connected_components
-from insolelab.llm.texts import keep_documents, stored, text_bytes
+from insolelab.llm.texts import document_key, keep_documents, stored, text_bytes
 
 BITS = 64
 SEED = 42
@@ -61,16 +61,20 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * ones > len(starts), bitorder="little").view("<u8")[0])
 
 
+def _key() -> Column:
+    return document_key(F.col("doc_id"), F.col("text"))
+
+
 def document_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and its ``fingerprint`` as a signed 64-bit number, one row per row of ``docs``."""
+    """``doc_id``, ``document_key`` and ``fingerprint`` (a signed 64-bit number) of every row of ``docs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("document_key"), pa.array(found.view(np.int64))],
+                                             names=["doc_id", "document_key", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(
-        run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), _key().alias("document_key"), text_bytes().alias("text")).mapInArrow(
+        run, "doc_id long, document_key string, fingerprint long")
 
 
 def bit_statistics(fingerprints: DataFrame) -> np.ndarray:
@@ -215,6 +219,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 3
     and are linked like any other. Repeated rows share a group. A null id is never the smallest
     unless its group has no other. An empty table gives an empty result.
     """
+    return _grouped(spark, docs, shingle_words, max_distance).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _grouped(spark: SparkSession, docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Every row's ``doc_id``, ``document_key``, ``fingerprint``, ``component`` (one value for each
+    group) and ``component_id``."""
     rows = stored(spark, document_fingerprints(docs, shingle_words), "fingerprints")
     distinct = stored(spark, rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-values")
     groups = connected_components(spark, fingerprint_links(spark, distinct, max_distance))
@@ -223,11 +234,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 3
     member = stored(spark, member, "fingerprint-groups")
     first = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = spread_lookup(member.select("fingerprint", "component"), first, ["component"], spread_by="fingerprint")
-    return spread_lookup(rows, named, ["fingerprint"], spread_by="doc_id").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return spread_lookup(rows, named, ["fingerprint"], spread_by="document_key")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, all columns as they were."""
-    groups = near_duplicates(spark, docs, shingle_words, max_distance)
-    return keep_documents(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))), once=True)
+    # The smallest id stays, and of several rows with that id the one with the smallest key.
+    firsts = _grouped(spark, docs, shingle_words, max_distance).where(
+        F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(F.min("document_key").alias("document_key"))
+    return keep_documents(docs, _key(), firsts, once=True)

@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from insolelab.functions.joins import fresh_name, spread_lookup
-from insolelab.llm.texts import WORD, stored
+from insolelab.llm.texts import WORD, document_key, stored
 
 GOLDEN = 0.6180339887498949
 MAX_REPEATS = 3
@@ -72,6 +72,10 @@ def block_schedule(spark: SparkSession, sources: DataFrame) -> DataFrame:
         F.floor(F.col("turn") / F.col("blocks")).alias("repeat")).where(F.col("repeat") < MAX_REPEATS)
 
 
+def _key() -> Column:
+    return document_key(F.col("doc_id"), F.col("source"), F.col("text"))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, slots: int = SLOTS) -> DataFrame:
     """How much of every document the mix takes.
 
@@ -81,8 +85,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] =
     takes the block in which the document begins). Null sources form one source. Documents without
     words take no part: they have ``taken`` 0 and one copy. An empty table gives an empty result.
     """
+    return _mixed(spark, docs, weights, slots).drop("document_key")
+
+
+def _mixed(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...], slots: int = SLOTS) -> DataFrame:
+    """``mix_sources`` with the ``document_key`` of every row."""
     sized = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+        _key().alias("document_key"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"))
     sized = stored(spark, sized, "document-sizes")
     sources = stored(spark, source_targets(sized, weights, slots), "source-targets")
@@ -91,7 +101,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] =
     named = sized.withColumn("no_source", F.isnull("source")).withColumn("source", F.coalesce("source", F.lit("")))
     table = sources.select(F.isnull("source").alias("no_source"), F.coalesce("source", F.lit("")).alias("source"),
                            "source_no", "source_size", "target", "blocks")
-    rows = spread_lookup(named, table, ["no_source", "source"], spread_by="doc_id", how="inner")
+    rows = spread_lookup(named, table, ["no_source", "source"], spread_by="document_key", how="inner")
     rows = stored(spark, _shuffled(rows, sized.count()), "shuffled-documents").withColumn(
         "row_id", F.monotonically_increasing_id())
 
@@ -106,7 +116,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] =
         "first_word", begin(F.col("block")))
     used = pieces.withColumn("words", words).join(uses, ["source_no", "block"], "left")
     uses_here = F.coalesce("uses", F.lit(0))
-    kept = ["row_id", "doc_id", "size", "source_size", "target"]
+    kept = ["row_id", "doc_id", "document_key", "size", "source_size", "target"]
     return used.groupBy(*kept).agg(
         F.sum(F.when(F.col("size") > 0, F.col("words") * uses_here).otherwise(0)).alias("taken"),
         F.max(F.when(F.col("size") == 0, 1).when(F.col("block") == F.col("start"), uses_here)).alias("copies"),
@@ -116,26 +126,29 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] =
 def _shuffled(rows: DataFrame, n: int) -> DataFrame:
     """Each document's first word in its source's shuffled order.
 
-    The order is by hashed id. Offsets are summed within groups of hashes and over the groups. With
+    The order is by hashed key, as ids may repeat or be missing. Offsets are summed within groups of hashes and over the groups. With
     the square root of the number of documents as the number of groups, both sums stay short.
     """
     groups = math.isqrt(n) + 1
-    rows = rows.withColumn("order", F.xxhash64("doc_id", F.lit("shuffle"))).withColumn(
+    rows = rows.withColumn("order", F.xxhash64("document_key")).withColumn(
         "group", F.pmod("order", F.lit(groups)))
-    within = Window.partitionBy("source_no", "group").orderBy("order", "doc_id", "size").rowsBetween(
+    within = Window.partitionBy("source_no", "group").orderBy("order", "document_key").rowsBetween(
         Window.unboundedPreceding, 0)
     over = Window.partitionBy("source_no").orderBy("group").rowsBetween(Window.unboundedPreceding, 0)
     before = rows.groupBy("source_no", "group").agg(F.sum("size").alias("words")).select(
         "source_no", "group", (F.sum("words").over(over) - F.col("words")).alias("before"))
     return rows.withColumn("upto", F.sum("size").over(within)).join(before, ["source_no", "group"]).select(
-        "doc_id", "size", "source_no", "source_size", "target", "blocks",
+        "doc_id", "document_key", "size", "source_no", "source_size", "target", "blocks",
         (F.col("before") + F.col("upto") - F.col("size")).alias("first_word"))
 
 
 def apply_mix(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """``docs`` as the mix takes them: each document as often as its ``copies`` say."""
-    key, missing, times = (fresh_name(docs.columns, c) for c in ("id_key", "id_missing", "copies"))
-    keyed = [F.coalesce("doc_id", F.lit(0)).alias(key), F.isnull("doc_id").alias(missing)]
-    copies = mix_sources(spark, docs, weights).groupBy(*keyed).agg(F.max("copies").alias(times)).where(F.col(times) > 0)
-    return docs.select("*", *keyed).join(copies, [key, missing]).withColumn(
+    """``docs`` as the mix takes them: each document as often as its ``copies`` say.
+
+    Rows equal in id, source and text are taken as often as the one of them with most copies.
+    """
+    key, times = (fresh_name(docs.columns, c) for c in ("document_key", "copies"))
+    copies = _mixed(spark, docs, weights).groupBy(F.col("document_key").alias(key)).agg(
+        F.max("copies").alias(times)).where(F.col(times) > 0)
+    return docs.select("*", _key().alias(key)).join(copies, key).withColumn(
         times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insolelab.functions.joins import fresh_name
@@ -47,16 +47,24 @@ def small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def keep_documents(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``chosen``; a null id matches a null id.
+def document_key(*values: Column) -> Column:
+    """One text for each combination of values, for telling rows apart whose ids repeat or are missing.
 
-    With ``once``, of rows that repeat a ``doc_id`` only the first by text stays.
+    It is a SHA-256 digest; null differs from an empty text.
     """
-    missing, key = fresh_name(docs.columns, "id_missing"), fresh_name(docs.columns, "id_key")
-    keyed = [F.coalesce("doc_id", F.lit(0)).alias(key), F.isnull("doc_id").alias(missing)]
-    kept = docs.select("*", *keyed).join(chosen.select(*keyed), [key, missing], "left_semi")
+    return F.sha2(F.concat(*[F.coalesce(F.sha2(v.cast("string").cast("binary"), 256), F.lit("-")) for v in values]).cast("binary"), 256)
+
+
+def keep_documents(docs: DataFrame, key: Column, chosen: DataFrame, once: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is in the column ``document_key`` of ``chosen``.
+
+    With ``once``, of rows that repeat a key only one stays, the same for any order of the rows.
+    """
+    name = fresh_name(docs.columns, "document_key")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    keyed = docs.select("*", key.alias(name))
     if once:
-        copy = fresh_name(docs.columns, "copy_no")
-        order = Window.partitionBy(key, missing).orderBy(F.col("text").asc_nulls_first())
-        kept = kept.withColumn(copy, F.row_number().over(order)).where(F.col(copy) == 1)
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+        # An aggregate merges the copies of a row before they move, so that many do not meet in one task.
+        keyed = keyed.groupBy(name).agg(F.min_by(F.struct(*columns), F.xxhash64("text")).alias("row"))
+        columns = [F.col("row").getField(c).alias(c) for c in docs.columns]
+    return keyed.join(chosen.select(F.col("document_key").alias(name)), name, "left_semi").select(*columns)

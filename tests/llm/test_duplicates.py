@@ -113,3 +113,11 @@ def test_near_duplicates_name_the_smallest_id(spark):
 def test_long_chain_is_one_component(spark):
     links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert connected_components(spark, links).select("component").distinct().count() == 1
+
+
+def test_different_texts_under_a_missing_or_repeated_id_all_stay(spark):
+    texts = sorted(long_text(k, 60) + f" {k}" for k in range(20, 32))
+    for doc_id in (F.lit(None).cast("long"), F.lit(7).cast("long")):
+        docs = frame(spark, texts + texts[:3]).withColumn("doc_id", doc_id)
+        for drop in (exact_dedup.drop_exact_duplicates, simhash_groups.drop_near_duplicates):
+            assert sorted(r.text for r in drop(spark, docs).collect()) == texts

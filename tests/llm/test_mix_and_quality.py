@@ -121,3 +121,12 @@ def test_blocks_of_recurring_lines_are_removed_whole_but_changed_copies_stay(spa
     assert all(found[k].n_removed_words == 80 and not found[k].kept for k in range(40))
     assert all(found[100 + k].n_removed_words == 80 and found[100 + k].kept for k in range(40))
     assert all(found[200 + k].kept for k in range(40))
+
+
+def test_documents_without_ids_are_judged_and_mixed_one_by_one(spark):
+    good = " ".join(f"w{k}" for k in range(100))
+    docs = frame(spark, [(None, good, "a"), (None, "too short", "a"), (None, None, "a")])
+    assert [r.text for r in line_quality.drop_low_quality(spark, docs).collect()] == [good]
+    docs = frame(spark, [(None, f"{k} " * 100, s) for k, s in enumerate(["a"] * 30 + ["b"] * 3 + ["c"] * 20)])
+    counts = Counter(r.source for r in source_mix.apply_mix(spark, docs).collect())
+    assert counts["b"] == 9 and counts["a"] == pytest.approx(11, abs=2) and counts["c"] == pytest.approx(33, abs=2)
