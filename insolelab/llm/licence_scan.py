@@ -33,14 +33,18 @@ SENTENCES = {
     "apache-limit": ["you may not use this file except in compliance with the License."],
     "gpl-2": ["This work is licensed under the GNU General Public License, version 2."],
     "gpl-3": ["This work is licensed under the GNU General Public License, version 3."],
-    "gpl-grant-2": [
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later "
-        "version."],
-    "gpl-grant-3": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
-        "version."],
+    "gpl-program": ["This program is free software;"],
+    "gpl-terms": [
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+        "Software Foundation;"],
+    "gpl-later-2": ["either version 2 of the License, or (at your option) any later version."],
+    "gpl-later-3": ["either version 3 of the License, or (at your option) any later version."],
+} | {
+    f"gpl-terms-{version}": [
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+        f"Software Foundation, either version {version} of the License, or (at your option) any later version."]
+    for version in (2, 3)
+} | {
     "reserved": ["All rights reserved."],
 } | {
     f"cc-{kind}-{version}": [f"{begin} CC {kind} {version}." for begin in ("Licensed under", "Released under")]
@@ -59,8 +63,8 @@ RULES = [
     ("BSD", ["bsd-name"]),
     ("GPL-2.0", ["gpl-2"]),
     ("GPL-3.0", ["gpl-3"]),
-    ("GPL-2.0-or-later", ["gpl-grant-2"]),
-    ("GPL-3.0-or-later", ["gpl-grant-3"]),
+    *[(f"GPL-{version}.0-or-later", ["gpl-program", *rest]) for version in (2, 3)
+      for rest in (["gpl-terms", f"gpl-later-{version}"], [f"gpl-terms-{version}"])],
     *[(name.upper(), [name]) for name in SENTENCES if name.startswith("cc-")],
     ("All rights reserved", ["reserved"]),
 ]

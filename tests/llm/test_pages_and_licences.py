@@ -80,3 +80,20 @@ def test_licences(spark):
     found = {r.doc_id: r.licences for r in licence_scan.scan_licences(docs).collect()}
     assert [found[k] for k in range(len(texts))] == list(texts.values())
     assert licence_scan.scan_licences(docs.where("false")).count() == 0
+
+
+def test_every_known_sentence_is_found_in_its_own_text(spark):
+    known = [(name, s) for name, sentences in licence_scan.SENTENCES.items() for s in sentences]
+    docs = spark.createDataFrame([(k, s) for k, (_, s) in enumerate(known)], "doc_id long, text string")
+    found = {r.doc_id: r.sentences for r in licence_scan.scan_licences(docs).collect()}
+    assert [found[k] for k in range(len(known))] == [[name] for name, _ in known]
+
+
+@pytest.mark.parametrize("version", [2, 3])
+def test_licence_notices_of_several_parts(spark, version):
+    notice = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU General "
+              "Public License as published by\nthe Free Software Foundation{} either version {} of the License, or\n"
+              "(at your option) any later version.")
+    docs = spark.createDataFrame([(k, notice.format(a, b, version)) for k, (a, b) in enumerate([";;", ":,", ";,"])],
+                                 "doc_id long, text string")
+    assert [r.licences for r in licence_scan.scan_licences(docs).collect()] == [[f"GPL-{version}.0-or-later"]] * 3
