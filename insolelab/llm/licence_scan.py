@@ -71,8 +71,6 @@ RULES = [
 
 #: A sentence ends at its mark before white space, and at an empty line.
 SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
-#: The same for texts whose lines are sentences of their own.
-LINE_END = r"(?<=[.!?:;])\s+|\n"
 OTHER = r"[^\p{L}\p{N}]+"
 
 
@@ -80,17 +78,23 @@ def _normal(sentence: str) -> str:
     return re.sub(r"[\W_]+", " ", sentence.lower()).strip()
 
 
-def _identifiers(text: Column, ends: str) -> Column:
-    """The known sentences of a text as one string, each identifier in angle brackets."""
-    known = {}
-    for name, sentences in SENTENCES.items():
-        for sentence in sentences:
-            known.update({_normal(part): f"<{name}>" for part in [sentence]})
+def _identifiers(text: Column) -> Column:
+    """The known sentences of a text as one string, each identifier in angle brackets.
+
+    Where a sentence is not known, its lines are looked up, as they may be sentences without a mark.
+    """
+    known = {_normal(sentence): f"<{name}>" for name, sentences in SENTENCES.items() for sentence in sentences}
     lengths = [len(s) for s in known]
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    normal = F.transform(F.split(text, ends), lambda s: F.trim(F.regexp_replace(F.lower(s), OTHER, " ")))
-    close = F.filter(normal, lambda s: F.length(s).between(min(lengths), max(lengths)))
-    return F.array_join(F.transform(close, lambda s: F.try_element_at(table, s)), "")
+
+    def look_up(parts: Column) -> Column:
+        normal = F.transform(parts, lambda s: F.trim(F.regexp_replace(F.lower(s), OTHER, " ")))
+        close = F.filter(normal, lambda s: F.length(s).between(min(lengths), max(lengths)))
+        return F.transform(close, lambda s: F.try_element_at(table, s))
+
+    return F.array_join(F.transform(F.split(text, SENTENCE_END), lambda s: F.coalesce(
+        F.get(look_up(F.array(s)), F.lit(0)),
+        F.when(F.contains(s, F.lit("\n")), F.array_join(look_up(F.split(s, "\n")), "")))), "")
 
 
 def _licences(found: Column) -> Column:
@@ -115,8 +119,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     ``has_licence``. Null and empty texts have no licences. Repeated rows are scanned each.
     """
     text = F.coalesce("text", F.lit(""))
-    read = docs.select("doc_id", _identifiers(text, SENTENCE_END).alias("whole"), _identifiers(text, LINE_END).alias("lines"))
-    found = read.select("doc_id", F.when(F.length("whole") >= F.length("lines"), F.col("whole")).otherwise(F.col("lines")).alias("found"))
+    found = docs.select("doc_id", _identifiers(text).alias("found"))
     return found.select(
         "doc_id", _licences(F.col("found")).alias("licences"),
         F.regexp_extract_all("found", F.lit("<([^>]+)>"), F.lit(1)).alias("sentences")).select(

@@ -74,6 +74,7 @@ def test_licences(spark):
         "no full stop\nlicensed under CC by-nc 4.0": ["CC-BY-NC-4.0"],
         "This work is licensed under the GNU General Public License, version 3. Licensed under CC BY 4.0.": ["GPL-3.0", "CC-BY-4.0"],
         "We like the MIT License. It is short.": [],
+        f"{wrapped}\n\n{condition}\n\nLicensed under CC BY 4.0\nMore text follows": ["MIT", "CC-BY-4.0"],
         grant: [], "": [], None: [], "x. " * 5000: [],
     }
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, licences string")
