@@ -6,7 +6,7 @@ to the most holds the article. The lowest density on the way from it up to the b
 for further parts of the article beside it.
 
 Elements that by their tag or class are menus, adverts, notices, forms, comments and the like are
-taken out before.
+taken out before, unless the page's content stands inside them.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ FURNITURE_WORDS = frozenset(
     "notice alert disclaimer comment comments respond replies sidebar widget nav navbar navigation menu breadcrumb "
     "breadcrumbs pagination pager footer masthead toolbar share sharing social related recommended newsletter subscribe "
     "signup login popup modal overlay complementary contentinfo search".split())
+#: A class that begins like this tells what an element has inside or beside it, not what it is.
+ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|no|with|without)[_-]\S*", re.I)
 #: Elements that hold the page's content whatever their class says.
 CONTENT = frozenset("html body main article".split())
 BLOCKS = frozenset(
@@ -94,9 +96,44 @@ def parse(html: str) -> Element:
             node = child
     if at < len(html) and not re.match(r"<[a-zA-Z/!]", html[at:]):
         node.parts.append(html[at:])
+    _restore_content(root)
     return root
 
 
+def _restore_content(root: Element) -> None:
+    """Take back elements that were dropped although the page's content stands inside them.
+
+    These are elements around a ``main``, and elements with most of the page's unlinked text that are
+    forms, hold an article or the headline, or leave no text outside. A long list of comments beside
+    an article is none of these.
+    """
+    order, waiting, outside = [], [(root, False)], False
+    while waiting:
+        node, hidden = waiting.pop()
+        hidden = hidden or node.dropped
+        order.append(node)
+        outside = outside or not hidden and any(isinstance(p, str) and not p.isspace() for p in node.parts)
+        waiting.extend((p, hidden) for p in node.parts if isinstance(p, Element))
+    if not any(node.dropped for node in order):
+        return
+    plain: dict[int, int] = {}
+    holds: dict[int, set[str]] = {}
+    for node in reversed(order):
+        inner = [p for p in node.parts if isinstance(p, Element)]
+        own = sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
+        plain[id(node)] = 0 if node.name == "a" else own + sum(plain[id(p)] for p in inner)
+        holds[id(node)] = {node.name}.intersection(("main", "article", "h1")).union(*(holds[id(p)] for p in inner))
+    dropped = [node for node in order if node.dropped]
+    most = {id(node) for node in dropped if 2 * plain[id(node)] > plain[id(root)]}
+    for node in dropped:
+        inside = holds[id(node)]
+        wraps = node.name == "form" or "article" in inside or "h1" in inside and node.name != "header"
+        node.dropped = not ("main" in inside or id(node) in most and wraps)
+    if not outside and all(node.dropped for node in dropped):
+        for node in dropped:
+            node.dropped = id(node) not in most
+
+
 def _end(node: Element, names: set[str], within: set[str]) -> Element:
     """The element to go on in after ending the nearest open one of ``names``, if any is open."""
     found: Element | None = node
@@ -116,7 +153,7 @@ def _is_furniture(name: str, attributes: str, parent: Element) -> bool:
         while parent.parent is not None and parent.name != "article":
             parent = parent.parent
         return parent.name != "article"
-    words = " ".join("".join(m) for m in NAMES.findall(attributes))
+    words = ABOUT_OTHERS.sub("", " ".join("".join(m) for m in NAMES.findall(attributes)))
     return bool(words) and not FURNITURE_WORDS.isdisjoint(re.split(r"[\s_-]+", words.lower()))
 
 

@@ -18,6 +18,10 @@ TEXT = "Title\n\nOne & two, three.\n\nFour five six.\n\nOk.\n\nseven\n\neight"
     f"<body><main class='with-sidebar'>{ARTICLE}<aside>More</aside><form><p>Mail?</p></form></main><script>'</p>'</script>",
     f"<body><div class=\"cookie-notice\"><p>{'We use cookies. ' * 40}</p></div><section><div>{ARTICLE}</div></section>",
     f"<BODY><!-- <p>no</p> --><header><h2>Site</h2></header><article><header><h1>Title</h1></header>{ARTICLE[14:]}</article>",
+    f"<body><form id=aspnetForm>{MENU}<div>{ARTICLE}</div><div class='comments'><p>Great!</p></div></form></body>",
+    f"<body>{MENU}<div class='has-sidebar'><div>{ARTICLE}</div></div><p class=cookies>{'We use cookies. ' * 40}</p></body>",
+    f"<body>{MENU}<div class='sidebar-layout'><article>{ARTICLE}</article><div class=sidebar>More</div></div>Imprint</body>",
+    f"<body><div class='page search'><main>{ARTICLE}</main></div><footer>{'Imprint ' * 90}</footer></body>",
 ])
 def test_main_text(html):
     assert text_density.main_text(html) == TEXT
