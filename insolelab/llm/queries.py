@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from insolelab.llm import (
     byte_bpe,
     exact_dedup,
     language_scores,
+    lexical_search,
     licence_scan,
     line_quality,
+    periodic_runs,
+    sequence_packing,
     simhash_groups,
     source_mix,
     text_density,
@@ -76,3 +80,32 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address may be read, and the rule that says so."""
     return url_rules.judge_urls(spark, read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document, or of its pieces, in training sequences of 2048 tokens."""
+    return sequence_packing.pack_documents(spark, read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most terms with each benchmark item, the first place to look for leaks."""
+    return lexical_search.search(spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def periodic_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all its runs and of the text without repeats.
+
+    One row per row of ``docs``: ``doc_id``, ``n_runs``, ``start``, ``length``, ``period`` and
+    ``exponent_milli`` (thousandths of a period that the run is long) of the longest run, the first of
+    equals, null without runs; ``runs_sha256`` and ``collapsed_sha256``.
+    """
+    found = periodic_runs.collapse_runs(spark, docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.shorter")).alias("period"),
+        F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"))
