@@ -118,7 +118,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, depth: int = DEPTH, ma
         run, "doc_id long, held_out boolean, n_tokens long, known long, logs double, score double, "
              "bits_per_byte double, rare array<struct<word: binary, times: long>>")
     with small_batches(spark, BATCH_ROWS):
-        scored = stored(spark, scored, "scored-texts").withColumn("row_id", F.monotonically_increasing_id())
+        scored = stored(spark, scored.withColumn("row_id", F.monotonically_increasing_id()), "scored-texts")
     common.destroy()
     tree.destroy()
     looked_up = scored.select("row_id", F.explode("rare").alias("at")).select("row_id", "at.*").join(words, "word", "left")

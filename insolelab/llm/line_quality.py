@@ -189,7 +189,8 @@ def judge_quality(spark: SparkSession, docs: DataFrame, max_documents: int = MAX
 def _judged(spark: SparkSession, docs: DataFrame, max_documents: int = MAX_DOCUMENTS,
             least_left: float = LEAST_LEFT) -> DataFrame:
     """``judge_quality`` with the ``document_key`` of every row."""
-    rows = stored(spark, _measured(docs), "line-hashes").withColumn("row_id", F.monotonically_increasing_id())
+    # Numbered before they are stored, so that a row has the same number whenever it is read.
+    rows = stored(spark, _measured(docs).withColumn("row_id", F.monotonically_increasing_id()), "line-hashes")
     rows = rows.withColumn("host", F.xxhash64(F.isnull("source"), F.coalesce("source", F.lit(""))))
     places = stored(spark, line_places(rows, max_documents), "line-places")
     removed = spread_lookup(places, recurring_lines(places, max_documents), ["host", "line"], "row_id", how="inner").groupBy(

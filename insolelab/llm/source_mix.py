@@ -102,8 +102,7 @@ def _mixed(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...], slots
     table = sources.select(F.isnull("source").alias("no_source"), F.coalesce("source", F.lit("")).alias("source"),
                            "source_no", "source_size", "target", "blocks")
     rows = spread_lookup(named, table, ["no_source", "source"], spread_by="document_key", how="inner")
-    rows = stored(spark, _shuffled(rows, sized.count()), "shuffled-documents").withColumn(
-        "row_id", F.monotonically_increasing_id())
+    rows = stored(spark, _shuffled(rows, sized.count()).withColumn("row_id", F.monotonically_increasing_id()), "shuffled-documents")
 
     small, longer = F.expr("source_size div blocks"), F.expr("source_size % blocks")
     begin = lambda block: block * small + F.least(block, longer)
