@@ -6,7 +6,7 @@ recording. Instead of partitioning the samples by recording, which would put one
 into a single task, the statistics are computed with a grouped aggregate (combined map-side, so a
 hot recording is spread over all tasks) and joined back to the samples. The statistics side has
 one row per recording. It is broadcast when the number of recordings is proven small; beyond that,
-the samples of a recording are dealt over several partitions for the join.
+the samples have been shuffled by recording and part of the recording, and only the statistics move.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from insolelab.functions.joins import spread_lookup
+from insolelab.functions.joins import KeyParts
 from insolelab.schema import (
     PRESSURE_CHANNELS,
     RESCALE_DIVISOR,
@@ -55,12 +55,13 @@ def recording_statistics(
     return stats.selectExpr("*", f"peak > {float(threshold)!r} AS rescaled", *bounds)
 
 
-def join_statistics(valid: DataFrame, stats: DataFrame, broadcast: bool) -> DataFrame:
-    """Attach each sample's recording decisions: the rescale flag and the 16 channel bounds."""
+def join_statistics(valid: DataFrame, stats: DataFrame, parts: KeyParts | None) -> DataFrame:
+    """Attach each sample's recording decisions: the rescale flag and the 16 channel bounds.
+
+    ``parts`` are those that the samples were spread by; without them the statistics are broadcast.
+    """
     needed = stats.select("recording_id", "rescaled", *[f"{c}__bound" for c in SENSOR_CHANNELS])
-    if broadcast:
-        return valid.join(F.broadcast(needed), "recording_id")
-    return spread_lookup(valid, needed, ["recording_id"], spread_by="row_no", how="inner")
+    return valid.join(F.broadcast(needed), "recording_id") if parts is None else parts.join(valid, needed)
 
 
 def within_bounds(channels: tuple[str, ...] = SENSOR_CHANNELS) -> Column:

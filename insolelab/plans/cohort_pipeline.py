@@ -3,15 +3,18 @@
 Plan shape, per feature table:
 
     sheet_rows scan (pruned columns)
-      -> join with the accepted recordings (id -> label): broadcast after a size check, else
-         with the rows of each recording dealt over several partitions
+      -> join with the accepted recordings (id -> label), broadcast after a size check
       -> drop repeated rows: one shuffle on (recording_id, row_no), which spreads a hot
          recording over all partitions
       -> [recording statistics: grouped aggregate, combined map-side] -> broadcast
       -> join the statistics back (same shuffle output, reused) -> filter / rescale / clamp
       -> grouped feature aggregate, combined map-side
 
-No sample is ever collected, and no task holds a whole recording.
+With too many recordings for a broadcast, the one shuffle is on (recording_id, part) instead. A
+recording has as many parts as its number of rows asks for, so the tasks stay even. Labels and
+statistics then move to the samples, which stay where they are.
+
+No sample is ever collected, and no task holds a whole long recording.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from insolelab.functions.clock import clock_hour
 from insolelab.functions.frames import distinct_by_key
-from insolelab.functions.joins import spread_lookup
+from insolelab.functions.joins import KeyParts
 from insolelab.functions.sizing import DEFAULT_BROADCAST_ROWS
 from insolelab.operators import cleaning, features, validation
 from insolelab.schema import SENSOR_CHANNELS, SHEET_ROW_SCHEMA
@@ -101,15 +104,25 @@ class CohortData:
             listing.warn_empty_cohorts(self.recordings, self.cohorts)
         return self.recordings.count() <= self.broadcast_rows
 
+    @cached_property
+    def parts(self) -> KeyParts | None:
+        """How samples are dealt where one row per recording is too much to broadcast, else None."""
+        return None if self.recordings_fit_broadcast else KeyParts(self.sheet_rows, "recording_id")
+
     def sheet_rows_of_recordings(self, columns: tuple[str, ...] = SCAN_COLUMNS) -> DataFrame:
         """Sheet rows of accepted recordings with the label, repeats included, bound by name."""
         kept = {*columns, "row_no"}
         rows = self.sheet_rows.select(*[F.col(f.name).cast(f.dataType) for f in SHEET_ROW_SCHEMA.fields
                                         if f.name in kept])
         labels = self.recordings.select("recording_id", "label")
-        if self.recordings_fit_broadcast:
+        if self.parts is None:
             return rows.join(F.broadcast(labels), "recording_id")
-        return spread_lookup(rows, labels, ["recording_id"], spread_by="row_no", how="inner")
+        return self.parts.join(self.parts.spread(rows, by="row_no"), labels)
+
+    @property
+    def sample_key(self) -> list[str]:
+        """What tells samples apart, with the part that they were dealt to."""
+        return ["recording_id", "row_no"] + ([] if self.parts is None else [self.parts.part])
 
     def _distinct(self, columns: tuple[str, ...]) -> DataFrame:
         """One row per (recording_id, row_no) of accepted recordings with ``copies`` counted.
@@ -118,7 +131,7 @@ class CohortData:
         rows is spread evenly over the partitions.
         """
         rows = self.sheet_rows_of_recordings(columns)
-        return distinct_by_key(rows, ["recording_id", "row_no"], [F.count(F.lit(1)).alias("copies")])
+        return distinct_by_key(rows, self.sample_key, [F.count(F.lit(1)).alias("copies")])
 
     @cached_property
     def distinct_samples(self) -> DataFrame:
@@ -139,7 +152,7 @@ class CohortData:
     @cached_property
     def valid(self) -> DataFrame:
         """Distinct samples whose 16 sensor channels are all numbers."""
-        channels = self.distinct_channels.select("recording_id", "row_no", *SENSOR_CHANNELS, "label")
+        channels = self.distinct_channels.select(*self.sample_key, *SENSOR_CHANNELS, "label")
         return validation.valid_samples(channels, strict=self.strict)
 
     @cached_property
@@ -151,7 +164,7 @@ class CohortData:
     @cached_property
     def judged(self) -> DataFrame:
         """Valid samples with their recording's rescale flag and channel bounds attached."""
-        return cleaning.join_statistics(self.valid, self.statistics, broadcast=self.recordings_fit_broadcast)
+        return cleaning.join_statistics(self.valid, self.statistics, self.parts)
 
     def temperature_features(self, with_label: bool = True) -> DataFrame:
         return features.temperature_features(self.judged, with_label=with_label)
@@ -166,13 +179,12 @@ class CohortData:
         statistics branch then reads the same columns and reuses its output.
         """
         rows = self.sheet_rows_of_recordings().select(
-            "recording_id", "row_no", clock_hour("sample_date", "sample_time").alias("hour"), "env_t",
+            *self.sample_key, clock_hour("sample_date", "sample_time").alias("hour"), "env_t",
             *SENSOR_CHANNELS, "label")
-        distinct = distinct_by_key(rows, ["recording_id", "row_no", "hour", "env_t"])
+        distinct = distinct_by_key(rows, [*self.sample_key, "hour", "env_t"])
         samples = validation.valid_samples(distinct, strict=self.strict)
         statistics = cleaning.recording_statistics(samples, keys=("recording_id", "label"))
-        return features.hourly_features(
-            cleaning.join_statistics(samples, statistics, broadcast=self.recordings_fit_broadcast))
+        return features.hourly_features(cleaning.join_statistics(samples, statistics, self.parts))
 
     def feature_rows(self, shift_sensors: bool = False) -> DataFrame:
         return features.feature_rows(self.judged, shift_sensors=shift_sensors)

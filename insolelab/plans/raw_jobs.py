@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insolelab.functions.joins import spread_lookup
 from insolelab.operators import cleaning, correlation, features
 from insolelab.plans.cohort_pipeline import CohortData
 from insolelab.schema import SENSOR_CHANNELS
@@ -151,26 +150,26 @@ def union_cohorts(spark: SparkSession, data_dir: str, modality: str = "temperatu
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per recording accounting for rows read, repeated, invalid, kept, and its peak.
 
-    Rows read come from a partial aggregate over the scan (it shuffles one row per recording and
+    Rows read come from an aggregate over the scan (it shuffles one row per recording and
     partition). The distinct samples, invalid ones included, feed both the recording statistics
     and one aggregate over the samples joined to them; both branches read the same columns, so
     they share a single sample shuffle.
     """
     data = CohortData.from_dir(spark, data_dir)
-    reads = data.sheet_rows_of_recordings(("recording_id",)).groupBy("recording_id").agg(
+    reads = data.sheet_rows.groupBy(F.col("recording_id").cast("long").alias("recording_id")).agg(
         F.count(F.lit(1)).alias("rows_read")
     )
     bad = F.lit(False)
     for c in SENSOR_CHANNELS:
         bad = bad | F.col(c).isNull() | F.isnan(F.col(c))
-    samples = data.distinct_channels.select("recording_id", "row_no", *SENSOR_CHANNELS, "label")
+    samples = data.distinct_channels.select(*data.sample_key, *SENSOR_CHANNELS, "label")
     flagged = samples.withColumn("bad", bad)
     stats = cleaning.recording_statistics(flagged.filter(~F.col("bad")), keys=("recording_id", "label"))
     decisions = stats.select("recording_id", "peak", *[f"{c}__bound" for c in SENSOR_CHANNELS])
-    if data.recordings_fit_broadcast:
+    if data.parts is None:
         judged = flagged.join(F.broadcast(decisions), "recording_id", "left")
     else:
-        judged = spread_lookup(flagged, decisions, ["recording_id"], spread_by="row_no")
+        judged = data.parts.join(flagged, decisions, how="left")
     per_recording = (
         judged
         .groupBy("recording_id", "label")

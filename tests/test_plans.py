@@ -1,7 +1,9 @@
 """Plan shape of the feature build, read from the plan that actually ran."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from insolelab.functions.joins import KeyParts
 from insolelab.plans import raw_jobs
 from insolelab.plans import reference_sql as ref
 from insolelab.plans.cohort_pipeline import CohortData
@@ -33,17 +35,30 @@ def test_scan_reads_only_needed_columns(spark):
 
 
 def test_many_recordings_never_gather_a_long_one(spark):
-    """Beyond the broadcast bound, samples are joined by recording and part of the recording."""
+    """Beyond the broadcast bound, samples are shuffled once, by recording and part of the recording."""
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        data = CohortData.from_dir(spark, data_dir("sf0.001"), broadcast_rows=0)
-        compare_with_sql(data.feature_rows(), data_dir("sf0.001"), ref.FEATURE_TABLES)
-        lines = _final_plan(data.judged)
-        sides = [l for l in lines if "Exchange hashpartitioning(recording_id" in l]
-        samples = [l for l in sides if "part" in l or "row_no" in l]
-        assert len(samples) >= 3
-        joins = [l for l in lines if "SortMergeJoin" in l and "recording_id" in l]
-        assert joins and all("part" in l for l in joins)
+        data = CohortData.from_dir(spark, data_dir("sf0.01"), broadcast_rows=0)
+        for job, sql in ((data.feature_rows, ref.FEATURE_TABLES), (data.hourly_features, ref.HOURLY_FEATURES)):
+            compare_with_sql(job(), data_dir("sf0.01"), sql)
+        lines = _final_plan(data.feature_rows())
+        samples = [l for l in lines if "Exchange hashpartitioning(recording_id" in l and "REPARTITION_BY_COL" in l]
+        assert len([l for l in samples if "Reused" not in l]) == 1
+        assert not any("Exchange" in l and "row_no" in l for l in lines if "Reused" not in l)
+        assert not any("SortMergeJoin" in l and "recording_id" in l for l in lines)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+@pytest.mark.parametrize("recordings", [50, 2000])
+def test_a_dominant_recording_is_dealt_in_proportion(spark, recordings):
+    """One recording owns half of all samples; no part has more than twice an equal share."""
+    rows = spark.range(100_000).select(
+        F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % recordings).cast("long").alias("recording_id"),
+        F.col("id").cast("int").alias("row_no"))
+    parts = KeyParts(rows, "recording_id", pieces=64)
+    spread = parts.spread(rows, by="row_no")
+    assert spread.groupBy("recording_id", parts.part).count().agg(F.max("count")).first()[0] <= 2 * 100_000 / 64
+    labels = rows.select("recording_id").distinct().withColumn("label", F.lit(1.0))
+    assert parts.join(spread, labels).select("row_no").distinct().count() == 100_000
