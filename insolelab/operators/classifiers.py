@@ -103,11 +103,20 @@ def decision_tree_entropy(train, test, columns):
 
 
 def random_forest(train, test, columns):
-    """20 bootstrapped Gini trees of depth 5, a random feature subset per split, seed 11."""
+    """20 bootstrapped Gini trees of depth 5, a random feature subset per split, seed 11.
+
+    The prediction is the label that most trees predict, 0.0 in a tie. (The library's own prediction
+    adds up the class shares in the leaves instead, which can go against the majority.)
+    """
     forest = RandomForestClassifier(
         numTrees=20, impurity="gini", maxDepth=5, maxBins=32, featureSubsetStrategy="auto", bootstrap=True, seed=11
     )
-    return _fit_predict(forest, train, test, columns)
+    scored = to_model_input(test, columns)
+    trees = forest.fit(to_model_input(train, columns)).trees
+    for number, tree in enumerate(trees):
+        scored = tree.setRawPredictionCol("").setProbabilityCol("").setPredictionCol(f"tree_{number}").transform(scored)
+    votes = sum(F.col(f"tree_{number}") for number in range(len(trees)))
+    return scored.select("recording_id", "label", F.when(votes > len(trees) / 2, 1.0).otherwise(0.0).alias("prediction"))
 
 
 def gbt_shallow(train, test, columns):
@@ -146,7 +155,7 @@ def nearest_neighbours(train, test, columns, k: int = 1):
 
 
 def approximate_nearest_neighbours(train, test, columns):
-    """Nearest training row among the nearest cells; returns neighbour_id and distance too."""
+    """A training row nearly as near as the nearest; returns neighbour_id and distance too."""
     return neighbours.approximate_nearest_neighbour(_as_arrays(train, columns), _as_arrays(test, columns))
 
 

@@ -1,18 +1,19 @@
 """Nearest-neighbour classification without comparing all pairs.
 
-Training rows are grouped into cells by k-means, and the rows of a cell into rings by their distance
-to its centre. The number of rings grows with the cell, so a ring holds a few hundred rows at any
-size. For a test row q, a centre c and a training row x, the triangle inequality gives
-d(q, x) >= |d(q, c) - d(x, c)|. The search therefore runs in two rounds:
-
-1. Compare q with one ring in each of the few nearest cells. The k-th smallest distance found is an
-   upper bound. If fewer than k rows were found, a cell with k rows gives one: its centre's distance
-   plus its radius.
-2. Visit the rings that can hold a row within the bound, an equi-join on cell and ring, and keep the
-   k nearest rows. No other ring can hold a closer row, so the result is exact.
-
-The approximate variant compares q with all rows of the few nearest cells. Distances are computed
-JVM-side with higher-order array functions.
+The features of a recording are correlated, so a few principal components tell most rows apart. The
+training rows are cut along the leading ones into boxes of a few rows each. The distance from a point to
+a box, measured along these components only, is never more than to any row inside. The search
+therefore runs in two rounds:
+
+1. Compare each test row with the rows of the boxes nearest to it. The k-th smallest distance found is
+   an upper bound.
+2. Compare it with the rows of all boxes within the bound, and keep the k nearest. No other box can hold
+   a closer row, so the result is exact.
+
+Neighbouring boxes form regions, at most a thousand. Their borders are part of the query plan, so a test
+row is only joined with the boxes of the regions it needs. The approximate variant leaves out boxes
+that could improve the distance by a few percent at most. Distances are computed JVM-side with
+higher-order array functions.
 """
 
 from __future__ import annotations
@@ -20,19 +21,26 @@ from __future__ import annotations
 import json
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_CELLS = 256
-#: Training rows that a ring holds on average.
-RING_ROWS = 256
-DEFAULT_PROBES = 3
-# Relative slack on the pruning test, so that rounding in the distances never drops a ring.
+#: Training rows in a box, on average.
+BOX_ROWS = 16
+MAX_REGIONS = 1024
+#: Principal components along which boxes have borders.
+AXES = 12
+#: Halvings of the training rows along one component, at most.
+MAX_HALVINGS = 10
+#: Boxes that give the first bound.
+PROBES = 3
+#: The approximate distance is at most this many times the exact one.
+TOLERANCE = 1.05
+# Relative slack on the pruning test, so that rounding in the distances never drops a box.
 SLACK = 1e-9
 
-CELL = "struct<centre: array<double>, n: bigint, radius: double, inner: double, width: double, rings: int>"
+REGION = "struct<region: bigint, n: bigint, lo: array<double>, hi: array<double>>"
 
 
 def squared_distance(a: Column, b: Column) -> Column:
@@ -43,108 +51,107 @@ def euclidean(a: Column, b: Column) -> Column:
     return F.sqrt(squared_distance(a, b))
 
 
-class CellIndex:
-    """k-means cells over the training rows, each with its centre, row count, radius and rings."""
-
-    def __init__(self, train: DataFrame, seed: int = 11, max_cells: int = MAX_CELLS, ring_rows: int = RING_ROWS):
-        n = train.count()
-        cells = max(1, min(max_cells, int(round(math.sqrt(n)))))
-        if cells >= 2:
-            # The cells only steer pruning (the search stays exact), so a few rounds suffice.
-            model = KMeans(k=cells, seed=seed, maxIter=5, initSteps=2, featuresCol="vec", predictionCol="cell").fit(
-                train.select("features", array_to_vector("features").alias("vec"))
-            )
-            centres = [[float(v) for v in c] for c in model.clusterCenters()]
-        else:
-            # One or two training rows: any of them serves as the single centre.
-            first = train.select("features").first()
-            centres = [[float(v) for v in first.features]] if first else [[]]
-        self.cells = [{"centre": c, "n": 0, "radius": 0.0, "inner": 0.0, "width": 1.0, "rings": 1} for c in centres]
-        placed = self._placed(train)
-        stats = placed.groupBy("cell").agg(
-            F.count(F.lit(1)).alias("n"), F.max("from_centre").alias("radius"),
-            F.avg("from_centre").alias("mean"), F.stddev_pop("from_centre").alias("spread"),
-        )
-        for row in stats.collect():
-            # Equal widths within three deviations of the mean; the end rings take the rest.
-            rings = math.ceil(row.n / ring_rows) if row.spread > 0 else 1
-            self.cells[row.cell].update(
-                n=row.n, radius=row.radius, inner=row.mean - 3 * row.spread,
-                width=6 * row.spread / rings if row.spread > 0 else 1.0, rings=rings)
-        self.members = self._placed(train).withColumn("ring", self._ring(self._cell("cell"), F.col("from_centre")))
-
-    @property
-    def _table(self) -> Column:
-        """The cells as one constant of the plan, whatever their number."""
-        return F.from_json(F.lit(json.dumps(self.cells)), f"array<{CELL}>")
-
-    def _cell(self, cell: str) -> Column:
-        return F.element_at(self._table, F.col(cell) + 1)
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their nearest ``cell`` and their distance ``from_centre``."""
-        nearest = F.array_min(self._distances(F.col("features")))
-        return rows.withColumn("nearest", nearest).select(
-            *rows.columns, F.col("nearest.cell").alias("cell"), F.col("nearest.d").alias("from_centre"))
-
-    def _distances(self, features: Column) -> Column:
-        """Distance ``d`` from a point to the centre of every ``cell``."""
-        return F.transform(self._table, lambda c, i: F.struct(euclidean(features, c["centre"]).alias("d"), i.alias("cell")))
+def distance_to_box(point: Column, lo: Column, hi: Column) -> Column:
+    """Distance from a point to the nearest place between the borders, 0 inside."""
+    outside = F.zip_with(F.zip_with(lo, point, lambda low, x: low - x), F.zip_with(point, hi, lambda x, high: x - high),
+                         lambda a, b: F.greatest(a, b))
+    return F.sqrt(F.aggregate(outside, F.lit(0.0), lambda acc, d: acc + F.when(d > 0, d * d).otherwise(0.0)))
+
+
+class BoxIndex:
+    """The training rows in boxes along their leading principal components.
+
+    ``members`` holds the rows with their ``box``, ``boxes`` the borders and row count of every box
+    with its ``region``. Of rows with equal features only the first ``k`` by id are kept, as no search
+    for ``k`` neighbours returns more.
+    """
+
+    def __init__(self, train: DataFrame, k: int = 1, box_rows: int = BOX_ROWS, max_regions: int = MAX_REGIONS) -> None:
+        copies = Window.partitionBy("features").orderBy("recording_id")
+        train = train.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k).drop("copy")
+        halvings = max(0, math.ceil(math.log2(max(1, train.count()) / box_rows)))
+        self.axes, spread = self._components(train) if halvings else ([], [])
+        cuts, near = [0] * len(self.axes), [0] * len(self.axes)
+        for number in range(halvings):
+            open_ = [a for a in range(len(cuts)) if cuts[a] < MAX_HALVINGS]
+            if not open_:
+                break
+            widest = max(open_, key=lambda a: spread[a] / 4 ** cuts[a])
+            cuts[widest] += 1
+            near[widest] += 2 ** (number + 1) <= max_regions
+        placed = train.withColumn("at", self.coordinates(F.col("features")))
+        self.members = placed.withColumn("place", self._place(placed, cuts)).select(
+            *train.columns, "at", self._number("place", cuts, cuts).alias("box"), self._number("place", cuts, near).alias("region"))
+        borders = [F.array(*[side(F.col("at")[a]) for a in range(len(self.axes))]).cast("array<double>").alias(name)
+                   for name, side in (("lo", F.min), ("hi", F.max))]
+        self.boxes = self.members.groupBy("region", "box").agg(F.count("*").alias("n"), *borders)
+        regions = self.members.groupBy("region").agg(F.count("*").alias("n"), *borders).collect()  # at most max_regions
+        self.regions = F.from_json(F.lit(json.dumps([r.asDict() for r in regions])), f"array<{REGION}>")
 
     @staticmethod
-    def _ring(cell: Column, distance: Column) -> Column:
-        """The ring of a cell at a distance from its centre; never falls as the distance grows."""
-        place = (distance - cell["inner"]) / cell["width"]
-        return F.floor(F.greatest(F.lit(0.0), F.least(place, cell["rings"] - F.lit(1.0)))).cast("int")
-
-    def probe_cells(self, features: Column, probes: int, k: int) -> Column:
-        """The ``probes`` nearest cells, extended until they hold at least ``k`` training rows, each
-        with the ``ring`` at the point's own distance."""
-        ordered = F.array_sort(self._distances(features))
-        start = F.struct(F.lit(0).cast("bigint").alias("n"), F.array().cast("array<struct<cell: int, ring: int>>").alias("places"))
-
-        def step(state: Column, s: Column) -> Column:
-            cell = F.element_at(self._table, s["cell"] + 1)
-            place = F.struct(s["cell"].alias("cell"), self._ring(cell, s["d"]).alias("ring"))
-            more = F.struct((state["n"] + cell["n"]).alias("n"), F.array_append(state["places"], place).alias("places"))
-            return F.when((F.size(state["places"]) < probes) | (state["n"] < k), more).otherwise(state)
-
-        return F.aggregate(ordered, start, step, lambda state: state["places"])
-
-    def sure_bound(self, features: Column, k: int) -> Column:
-        """A distance within which ``k`` training rows lie for sure, infinite if no cell has as many."""
-        reach = F.transform(self._table, lambda c: F.when(c["n"] >= k, euclidean(features, c["centre"]) + c["radius"]))
-        return F.coalesce(F.array_min(reach), F.lit(math.inf))
-
-    def reachable_rings(self, features: Column, bound: Column) -> Column:
-        """Rings that can hold a row within ``bound`` of the point."""
-        margin = lambda s: bound + (bound + s["d"] + 1.0) * SLACK
-        cell_of = lambda s: F.element_at(self._table, s["cell"] + 1)
-        near = F.filter(self._distances(features), lambda s: s["d"] - cell_of(s)["radius"] <= margin(s))
-
-        def rings(s: Column) -> Column:
-            numbers = F.sequence(self._ring(cell_of(s), s["d"] - margin(s)), self._ring(cell_of(s), s["d"] + margin(s)))
-            return F.transform(numbers, lambda ring: F.struct(s["cell"].alias("cell"), ring.alias("ring")))
-
-        return F.flatten(F.transform(near, rings))
-
-
-def _candidates(index: CellIndex, test: DataFrame, places: Column, on: tuple[str, ...] = ("cell", "ring")) -> DataFrame:
-    """Test rows paired with the training rows of the given places, with exact distances."""
-    probes = test.select(
-        F.col("recording_id").alias("test_id"),
-        F.col("label").alias("test_label"),
-        F.col("features").alias("test_features"),
-        F.explode(places).alias("place"),
-    ).select("test_id", "test_label", "test_features", *[f"place.{c}" for c in on])
-    train = index.members.select(
-        *on, F.col("recording_id").alias("train_id"), F.col("label").alias("train_label"),
-        F.col("features").alias("train_features"),
-    )
-    return probes.join(train, list(on)).select(
-        "test_id", "test_label", "train_id", "train_label",
-        euclidean(F.col("test_features"), F.col("train_features")).alias("distance"),
-    )
+    def _components(train: DataFrame) -> tuple[list[list[float]], list[float]]:
+        """The leading principal components and how much of the variance each explains."""
+        size = len(train.first().features)
+        model = PCA(k=min(size, AXES), inputCol="vector", outputCol="found").fit(train.select(array_to_vector("features").alias("vector")))
+        return model.pc.toArray().T.tolist(), model.explainedVariance.toArray().tolist()
+
+    def coordinates(self, features: Column) -> Column:
+        """The place of a point along the principal components."""
+        axes = F.from_json(F.lit(json.dumps(self.axes)), "array<array<double>>")
+        return F.transform(axes, lambda axis: F.aggregate(
+            F.zip_with(axis, features, lambda a, x: a * x), F.lit(0.0), lambda acc, v: acc + v))
+
+    def _place(self, placed: DataFrame, cuts: list[int]) -> Column:
+        """How many of each component's cuts a row lies beyond; cuts part the rows evenly."""
+        used = [a for a, n in enumerate(cuts) if n]
+        found = placed.agg(*[F.percentile_approx(F.col("at")[a], [j / 2 ** cuts[a] for j in range(1, 2 ** cuts[a])]).alias(f"a{a}")
+                             for a in used]).first() if used else {}
+        borders = F.from_json(F.lit(json.dumps([list(found[f"a{a}"]) if a in used else [] for a in range(len(cuts))])), "array<array<double>>")
+        return F.zip_with(borders, "at", lambda border, x: F.size(F.filter(border, lambda b: b < x)))
+
+    @staticmethod
+    def _number(place: str, cuts: list[int], kept: list[int]) -> Column:
+        """One number for a place, exact to ``kept`` halvings of each component."""
+        number = F.lit(0).cast("bigint")
+        for a, (every, some) in enumerate(zip(cuts, kept)):
+            if some:
+                number = number * 2 ** some + F.shiftright(F.col(place)[a], every - some)
+        return number
+
+    def _with_boxes(self, test: DataFrame, regions: Column) -> DataFrame:
+        """Test rows with the boxes of some regions, and the ``apart`` of each: the distance to it."""
+        return test.withColumn("region", F.explode(regions)).join(self.boxes, "region").withColumn(
+            "apart", distance_to_box(F.col("at"), F.col("lo"), F.col("hi"))).drop("lo", "hi", "region")
+
+    def _regions_by_distance(self) -> Column:
+        return F.array_sort(F.transform(self.regions, lambda r: F.struct(
+            distance_to_box(F.col("at"), r["lo"], r["hi"]).alias("apart"), r["region"].alias("region"), r["n"].alias("n"))))
+
+    def nearest_boxes(self, test: DataFrame, k: int) -> DataFrame:
+        """A few boxes near every test row, holding ``k`` training rows or all there are."""
+        state = F.struct(F.lit(0).cast("bigint").alias("n"), F.array().cast("array<bigint>").alias("regions"))
+        near = F.aggregate(self._regions_by_distance(), state, lambda s, r: F.when(
+            (s["n"] < k) | (F.size(s["regions"]) < 2),
+            F.struct((s["n"] + r["n"]).alias("n"), F.array_append(s["regions"], r["region"]).alias("regions"))).otherwise(s))
+        order = Window.partitionBy("recording_id").orderBy("apart", "box")
+        before = F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        boxes = self._with_boxes(test, near["regions"]).withColumn("before", before).withColumn("rank", F.row_number().over(order))
+        return boxes.where((F.col("rank") <= PROBES) | (F.col("before") < k))
+
+    def boxes_within(self, test: DataFrame) -> DataFrame:
+        """All boxes that can hold a training row within ``bound`` of the test row."""
+        size = F.sqrt(F.aggregate("at", F.lit(0.0), lambda acc, x: acc + x * x))
+        test = test.withColumn("reach", F.col("bound") + (F.col("bound") + size + 1.0) * SLACK)
+        regions = F.transform(F.filter(self._regions_by_distance(), lambda r: r["apart"] <= F.col("reach")), lambda r: r["region"])
+        return self._with_boxes(test, regions).where(F.col("apart") <= F.col("reach"))
+
+    def compared(self, boxes: DataFrame) -> DataFrame:
+        """Test rows paired with the training rows of their boxes, with exact distances."""
+        train = self.members.select("box", F.col("recording_id").alias("train_id"), F.col("label").alias("train_label"),
+                                    F.col("features").alias("train_features"))
+        return boxes.join(train, "box").select(
+            F.col("recording_id").alias("test_id"), F.col("label").alias("test_label"), "train_id", "train_label",
+            euclidean(F.col("features"), F.col("train_features")).alias("distance"))
 
 
 def _k_nearest(pairs: DataFrame, k: int) -> DataFrame:
@@ -153,20 +160,24 @@ def _k_nearest(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= k)
 
 
-def k_nearest_neighbours(train: DataFrame, test: DataFrame, k: int = 1, seed: int = 11,
-                         probes: int = DEFAULT_PROBES, ring_rows: int = RING_ROWS) -> DataFrame:
+def bounded(index: BoxIndex, test: DataFrame, k: int) -> DataFrame:
+    """Test rows with a ``bound`` on the distance of their k-th neighbour, infinite if there are fewer rows."""
+    test = test.withColumn("at", index.coordinates(F.col("features")))
+    found = _k_nearest(index.compared(index.nearest_boxes(test, k)), k).groupBy("test_id").agg(
+        F.when(F.count("*") == k, F.max("distance")).alias("found"))
+    return test.join(found, test["recording_id"] == found["test_id"], "left").withColumn(
+        "bound", F.coalesce("found", F.lit(math.inf))).drop("test_id")
+
+
+def k_nearest_neighbours(train: DataFrame, test: DataFrame, k: int = 1, box_rows: int = BOX_ROWS) -> DataFrame:
     """Exact k-nearest-neighbour vote: the label held by most of the k nearest training rows,
     a tie between labels giving 0.0.
 
     ``train`` and ``test`` have recording_id, label and features (array<double>).
     Columns: recording_id, label, prediction.
     """
-    index = CellIndex(train, seed=seed, ring_rows=ring_rows)
-    first = _k_nearest(_candidates(index, test, index.probe_cells(F.col("features"), probes, k)), k)
-    bounds = first.groupBy("test_id").agg(F.max("distance").alias("found"), F.count(F.lit(1)).alias("n")).where(F.col("n") == k)
-    bounded = test.join(bounds, test["recording_id"] == bounds["test_id"], "left").withColumn(
-        "bound", F.coalesce("found", index.sure_bound(F.col("features"), k)))
-    exact = _k_nearest(_candidates(index, bounded, index.reachable_rings(F.col("features"), F.col("bound"))), k)
+    index = BoxIndex(train, k, box_rows)
+    exact = _k_nearest(index.compared(index.boxes_within(bounded(index, test, k))), k)
     votes = exact.groupBy("test_id").agg(
         F.count_if(F.col("train_label") == 1.0).alias("ones"), F.count_if(F.col("train_label") == 0.0).alias("zeros")
     )
@@ -177,14 +188,17 @@ def k_nearest_neighbours(train: DataFrame, test: DataFrame, k: int = 1, seed: in
     )
 
 
-def approximate_nearest_neighbour(train: DataFrame, test: DataFrame, seed: int = 11,
-                                  probes: int = DEFAULT_PROBES) -> DataFrame:
-    """The nearest training row among the ``probes`` nearest cells of each test row.
+def approximate_nearest_neighbour(train: DataFrame, test: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """A training row at most ``tolerance`` times as far from each test row as the nearest one.
 
     Columns: recording_id, label, neighbour_id, distance (true distance), prediction.
     """
-    index = CellIndex(train, seed=seed)
-    best = _k_nearest(_candidates(index, test, index.probe_cells(F.col("features"), probes, 1), on=("cell",)), 1)
+    index = BoxIndex(train)
+    test = test.withColumn("at", index.coordinates(F.col("features")))
+    first = _k_nearest(index.compared(index.nearest_boxes(test, 1)), 1)
+    reach = first.select(F.col("test_id").alias("recording_id"), (F.col("distance") / tolerance).alias("bound"))
+    more = index.compared(index.boxes_within(test.join(reach, "recording_id")))
+    best = _k_nearest(first.drop("_rank").unionByName(more), 1)
     return best.select(
         F.col("test_id").alias("recording_id"),
         F.col("test_label").alias("label"),

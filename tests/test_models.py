@@ -1,10 +1,14 @@
 """Classifier jobs: one prediction per test row, reproducible, and the comparison line-ups."""
 
+import random
+
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from insolelab.operators import classifiers
-from insolelab.operators.vectors import feature_set
+from insolelab.operators.vectors import feature_set, to_model_input
 from insolelab.plans import model_jobs, raw_jobs, stored_jobs
 from insolelab.plans import stored_reference_sql as ref
 from tests.conftest import compare_with_sql, data_dir, duck_rows
@@ -38,6 +42,20 @@ def test_models_repeat_on_reordered_rows(spark, scratch, model):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
+def test_forest_predicts_the_majority_of_its_trees(spark):
+    pick = random.Random(4)
+    rows = [(k, float(pick.random() < 0.5), pick.gauss(0, 1), pick.gauss(0, 1)) for k in range(400)]
+    table = spark.createDataFrame(rows, "recording_id long, label double, x double, y double")
+    found = {r.recording_id: r.prediction for r in classifiers.random_forest(table, table, ("x", "y")).collect()}
+    forest = RandomForestClassifier(numTrees=20, maxDepth=5, seed=11).fit(to_model_input(table, ("x", "y")))
+    disagree = 0
+    for k, _, x, y in rows:
+        votes = sum(tree.predict(Vectors.dense(x, y)) for tree in forest.trees)
+        assert found[k] == float(votes > 10)
+        disagree += found[k] != forest.predict(Vectors.dense(x, y))
+    assert disagree  # the library's own prediction is another one
+
+
 def test_naive_bayes_by_hand(spark):
     rows = lambda data: spark.createDataFrame(data, "recording_id long, label double, x double, y double")
     predict = lambda train, x, y: classifiers.naive_bayes(rows(train), rows([(9, 0.0, x, y)]), ("x", "y")).first().prediction

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from insolelab.functions.order_stats import Target, order_statistics
 from insolelab.operators import neighbours, splits
 from insolelab.schema import FEATURES
+from tests.conftest import data_dir
 
 
 @pytest.mark.parametrize("accuracy", [10_000, 20])
@@ -81,7 +82,7 @@ def test_nearest_neighbours_match_brute_force(spark):
         assert r.prediction == by_id[r.neighbour_id][1]
 
 
-def test_nearest_neighbours_in_narrow_rings_match_brute_force(spark):
+def test_nearest_neighbours_in_small_boxes_match_brute_force(spark):
     rng = random.Random(5)
     train = [(i, float(i % 2), [rng.gauss(0, 1) for _ in range(3)]) for i in range(400)]
     train += [(1000 + i, 1.0, [0.5, 0.5, 0.5]) for i in range(40)]  # copies
@@ -91,7 +92,7 @@ def test_nearest_neighbours_in_narrow_rings_match_brute_force(spark):
     schema = "recording_id bigint, label double, features array<double>"
     train_df, test_df = spark.createDataFrame(train, schema), spark.createDataFrame(test, schema)
     for k in (1, 5):
-        found = neighbours.k_nearest_neighbours(train_df, test_df, k=k, ring_rows=4).collect()
+        found = neighbours.k_nearest_neighbours(train_df, test_df, k=k, box_rows=4).collect()
         got = {r.recording_id: r.prediction for r in found}
         assert len(found) == len(test)
         for rid, _, x in test:
@@ -100,17 +101,29 @@ def test_nearest_neighbours_in_narrow_rings_match_brute_force(spark):
             assert got[rid] == (1.0 if ones > k - ones else 0.0), (rid, k)
 
 
-def test_compared_pairs_grow_more_slowly_than_the_training_rows(spark):
-    rng = random.Random(3)
+@pytest.mark.parametrize("modality", ["pressure", "temperature"])
+def test_share_of_compared_pairs_falls_as_the_training_rows_grow(spark, modality):
+    shares = []
+    for folder in ("sf0.01", "sf0.1"):
+        rows = spark.read.parquet(f"{data_dir(folder)}/stored_features.parquet").where(
+            (F.col("modality") == modality) & (F.col("label") >= 0)).dropna().distinct()
+        rows = rows.select("recording_id", "label", F.array(*FEATURES).alias("features"))
+        train, test = rows.where("recording_id % 5 != 0"), rows.where("recording_id % 5 = 0")
+        index = neighbours.BoxIndex(train)
+        pairs = index.compared(index.boxes_within(neighbours.bounded(index, test, 1))).count()
+        shares.append(pairs / (train.count() * test.count()))
+    assert shares[1] < 0.7 * shares[0] and shares[1] < 0.5
+
+
+def test_approximate_neighbours_keep_their_tolerance(spark):
+    rng = random.Random(8)
     schema = "recording_id bigint, label double, features array<double>"
-    rows = [(i, 0.0, [rng.random(), rng.random()]) for i in range(8000)]
-    test = spark.createDataFrame([(10_000 + i, 0.0, [rng.random(), rng.random()]) for i in range(50)], schema)
-    pairs = []
-    for n in (1000, 8000):
-        index = neighbours.CellIndex(spark.createDataFrame(rows[:n], schema), max_cells=8, ring_rows=16)
-        near = index.reachable_rings(F.col("features"), F.lit(0.5 / math.sqrt(n)))
-        pairs.append(neighbours._candidates(index, test, near).count())
-    assert pairs[1] < 4 * pairs[0]
+    train = [(i, float(i % 2), [rng.gauss(0, 1) for _ in range(6)]) for i in range(600)]
+    test = [(10_000 + i, 0.0, [rng.gauss(0, 1) for _ in range(6)]) for i in range(80)]
+    found = neighbours.approximate_nearest_neighbour(spark.createDataFrame(train, schema), spark.createDataFrame(test, schema))
+    found = {r.recording_id: r.distance for r in found.collect()}
+    for rid, _, x in test:
+        assert found[rid] <= neighbours.TOLERANCE * min(math.dist(x, t[2]) for t in train) * (1 + 1e-9)
 
 
 def test_nearest_neighbours_of_few_or_no_training_rows(spark):
