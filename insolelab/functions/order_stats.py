@@ -1,18 +1,21 @@
 """Exact order statistics (k-th smallest value per group) without sorting a group in one task.
 
 ``percentile_disc`` or a window ordered within each group sorts the whole group in one task. Here
-the groups may hold billions of values, so the k-th value is found in three distributed passes:
-
-1. A grouped ``percentile_approx`` sketch (bounded memory per group, combined map-side) gives, for
-   each target fraction q, a bracket [lo, hi] around the value of rank ~ q * n.
-2. One aggregate counts the values below ``lo`` and up to ``hi``; it proves that the k-th value
-   lies inside the bracket. A bracket that fails the proof is widened to the whole group, so the
-   answer stays exact whatever the sketch returned.
-3. Only the values inside the bracket (a few n / accuracy of them) are counted per distinct value,
-   and a small window over those distinct values picks the exact k-th one.
-
-The bracket table has one row per group and target. Callers restrict groups to a known, small
-domain (for example two modalities times 31 columns), which is what makes broadcasting it safe.
+the groups may hold billions of values, so a bracket around each wanted value is narrowed in rounds:
+
+1. A grouped ``percentile_approx`` of the values inside the bracket (bounded memory per group, combined
+   map-side) gives evenly ranked border values. Those next to the wanted rank make a new bracket, which
+   holds about a three-hundredth of the old one.
+2. One aggregate counts the values below and up to the new borders. It proves that the wanted value
+   lies between them. A border that fails the proof stays where it was, so the answer is exact whatever
+   the sketch returned.
+
+When at most about ``PICKED`` values are left, they are counted per distinct value, and a window over
+these picks the wanted one. Small groups need no round at all.
+
+Every value is one row in all rounds: the brackets of all targets are one row per group. Callers restrict
+groups to a known, small domain (for example two modalities times 31 columns), which is what makes
+broadcasting that table safe.
 """
 
 from __future__ import annotations
@@ -23,87 +26,102 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from insolelab.functions.columns import any_of
+
+#: Values of a group that one task may sort.
+PICKED = 100_000
+DEFAULT_ACCURACY = 10_000
+#: Rounds where the size of the groups is not known, enough for ten billion values each.
+DEFAULT_ROUNDS = 2
+
 
 @dataclass(frozen=True)
 class Target:
-    """A wanted order statistic: ``rank(n)`` gives the 1-based rank k for a group of n values;
-    ``fraction`` is about k / n and only steers the sketch."""
+    """A wanted order statistic: ``rank(n)`` gives the 1-based rank k for a group of n values."""
 
     name: str
-    fraction: float
     rank: Callable[[Column], Column]
 
 
+def _inside(v: Column, bracket: Column) -> Column:
+    above = bracket["lo"].isNull() | (v >= bracket["lo"])
+    return above & (bracket["hi"].isNull() | (v <= bracket["hi"]))
+
+
+def _narrowed(values: DataFrame, keys: list[str], value: str, brackets: DataFrame, targets: int, accuracy: int) -> DataFrame:
+    """One round: the same brackets, proven to hold their values in fewer others.
+
+    The brackets are among the grouping keys, so they travel through the aggregates: a sketch computed
+    a second time may differ.
+    """
+    v, steps = F.col(value), max(4, accuracy // 10)
+    bracket = [F.col("brackets")[i] for i in range(targets)]
+    ranked = values.join(F.broadcast(brackets), keys).groupBy(*keys, "n", "brackets").agg(*[
+        F.percentile_approx(F.when(_inside(v, b), v), [j / steps for j in range(steps + 1)], accuracy).alias(f"borders_{i}")
+        for i, b in enumerate(bracket)])
+    # The step in which the wanted value should lie, and one more on both sides.
+    step = [F.floor(steps * (b["k"] - b["below"] - 1) / b["held"]).cast("int") for b in bracket]
+    tried = F.array(*[
+        F.struct(F.get(f"borders_{i}", F.greatest(step[i] - 1, F.lit(0))).alias("lo"),
+                 F.get(f"borders_{i}", F.least(step[i] + 2, F.lit(steps))).alias("hi")) for i in range(targets)])
+    ranked = ranked.select(*keys, "n", "brackets", tried.alias("tried"))
+    new = [F.col("tried")[i] for i in range(targets)]
+    counted = values.join(F.broadcast(ranked), keys).groupBy(*keys, "n", "brackets", "tried").agg(
+        *[F.count_if(v < t["lo"]).alias(f"below_{i}") for i, t in enumerate(new)],
+        *[F.count_if(v <= t["hi"]).alias(f"upto_{i}") for i, t in enumerate(new)])
+
+    def proven(i: int) -> Column:
+        old, below, upto = bracket[i], F.col(f"below_{i}"), F.col(f"upto_{i}")
+        low, high = below < old["k"], upto >= old["k"]
+        start, end = F.when(low, below).otherwise(old["below"]), F.when(high, upto).otherwise(old["below"] + old["held"])
+        return F.struct(old["target"].alias("target"), old["k"].alias("k"),
+                        F.when(low, new[i]["lo"]).otherwise(old["lo"]).alias("lo"),
+                        F.when(high, new[i]["hi"]).otherwise(old["hi"]).alias("hi"),
+                        start.alias("below"), (end - start).alias("held"))
+
+    return counted.select(*keys, "n", F.array(*[proven(i) for i in range(targets)]).alias("brackets"))
+
+
+def rounds_for(at_most: int | None, accuracy: int = DEFAULT_ACCURACY, picked: int = PICKED) -> int:
+    """Rounds that groups of at most this many values need."""
+    if at_most is None:
+        return DEFAULT_ROUNDS
+    rounds = 0
+    while at_most > picked:
+        at_most, rounds = at_most * 3 // max(4, accuracy // 10), rounds + 1
+    return rounds
+
+
 def order_statistics(
     values: DataFrame,
     keys: list[str],
     value: str,
     targets: list[Target],
-    accuracy: int = 10_000,
+    at_most: int | None = None,
+    accuracy: int = DEFAULT_ACCURACY,
+    picked: int = PICKED,
 ) -> DataFrame:
     """k-th smallest ``value`` per group of ``keys`` for each target.
 
-    ``values`` must hold no NULL (and no NaN) in ``value``. Groups where the rank is below 1 get no
-    row. Columns: keys..., target, n, k, below (values strictly smaller than the answer), value.
+    ``values`` must hold no NULL (and no NaN) in ``value``. ``at_most`` is a known bound on the values of
+    a group; it only saves rounds. Groups where the rank is below 1 get no row.
+    Columns: keys..., target, n, k, below (values strictly smaller than the answer), value.
     """
-    margin = 4.0 / accuracy
-    fractions = [min(1.0, max(0.0, t.fraction - margin)) for t in targets]
-    fractions += [min(1.0, max(0.0, t.fraction + margin)) for t in targets]
-    sketch = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, fractions, accuracy).alias("approx"),
-    )
-    m = len(targets)
-    per_target = F.array(
-        *[
-            F.struct(
-                F.lit(t.name).alias("target"),
-                t.rank(F.col("n")).cast("bigint").alias("k"),
-                F.col("approx")[i].alias("lo"),
-                F.col("approx")[m + i].alias("hi"),
-            )
-            for i, t in enumerate(targets)
-        ]
-    )
-    brackets = sketch.select(*keys, "n", F.inline(per_target)).filter(F.col("k") >= 1)
-
-    # Pass 2: prove each bracket holds the k-th value, else widen it to the whole group. The bracket
-    # travels through the aggregate: a sketch computed a second time may differ.
     v = F.col(value)
-    counts = (
-        values.join(F.broadcast(brackets), keys)
-        .groupBy(*keys, "target", "n", "k", "lo", "hi")
-        .agg(F.count_if(v < F.col("lo")).alias("below_lo"), F.count_if(v <= F.col("hi")).alias("upto_hi"))
-    )
-    lo_ok = F.col("below_lo") < F.col("k")
-    hi_ok = F.col("upto_hi") >= F.col("k")
-    proven = counts.select(
-        *keys,
-        "target",
-        "n",
-        "k",
-        F.when(lo_ok, F.col("lo")).alias("lo"),
-        F.when(hi_ok, F.col("hi")).alias("hi"),
-        F.when(lo_ok, F.col("below_lo")).otherwise(F.lit(0)).alias("below_lo"),
-    )
-
-    # Pass 3: exact selection among the distinct values inside the bracket.
-    inside = (v >= F.col("lo")) | F.col("lo").isNull()
-    inside = inside & ((v <= F.col("hi")) | F.col("hi").isNull())
-    distinct_inside = (
-        values.join(F.broadcast(proven), keys)
-        .filter(inside)
-        .groupBy(*keys, "target", "n", "k", "below_lo", value)
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
-    order = Window.partitionBy(*keys, "target").orderBy(value)
-    running = distinct_inside.select(
-        "*", (F.col("below_lo") + F.sum("copies").over(order.rowsBetween(Window.unboundedPreceding, 0))).alias("upto")
-    )
-    first = Window.partitionBy(*keys, "target").orderBy(value)
-    return (
-        running.filter(F.col("upto") >= F.col("k"))
-        .select("*", F.row_number().over(first).alias("_pick"))
-        .filter(F.col("_pick") == 1)
-        .select(*keys, "target", "n", "k", (F.col("upto") - F.col("copies")).alias("below"), value)
-    )
+    nothing = F.lit(None).cast(values.schema[value].dataType)
+    whole = F.array(*[
+        F.struct(F.lit(t.name).alias("target"), t.rank(F.col("n")).cast("bigint").alias("k"), nothing.alias("lo"),
+                 nothing.alias("hi"), F.lit(0).cast("bigint").alias("below"), F.col("n").alias("held")) for t in targets])
+    brackets = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).select(*keys, "n", whole.alias("brackets"))
+    for _ in range(rounds_for(at_most, accuracy, picked)):
+        brackets = _narrowed(values, keys, value, brackets, len(targets), accuracy)
+
+    left = values.join(F.broadcast(brackets), keys).where(any_of(_inside(v, F.col("brackets")[i]) for i in range(len(targets))))
+    distinct = left.groupBy(*keys, "n", "brackets", value).agg(F.count(F.lit(1)).alias("copies"))
+    held = distinct.select(*keys, "n", value, "copies", F.explode("brackets").alias("bracket")).where(
+        _inside(v, F.col("bracket")) & (F.col("bracket.k") >= 1)).select(*keys, "bracket.target", "n", "bracket.k", "bracket.below", value, "copies")
+    order = Window.partitionBy(*keys, "target").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    upto = F.col("below") + F.sum("copies").over(order)
+    # The first value whose running count reaches the rank.
+    return held.withColumn("upto", upto).where((F.col("upto") >= F.col("k")) & (F.col("upto") - F.col("copies") < F.col("k"))).select(
+        *keys, "target", "n", "k", (F.col("upto") - F.col("copies")).alias("below"), value)

@@ -54,16 +54,18 @@ def _ceil_rank(q: float):
     return lambda n: F.ceil(F.lit(q) * n)
 
 
-def profile(rows: DataFrame, columns: tuple[str, ...] = PROFILED_COLUMNS, accuracy: int = 10_000) -> DataFrame:
+def profile(rows: DataFrame, columns: tuple[str, ...] = PROFILED_COLUMNS, at_most: int | None = None) -> DataFrame:
     """Exact profile per modality and column.
 
+    ``at_most`` is a known bound on the number of rows, which saves work on small tables.
+
     p25, p50 and p75 are the smallest values v with at least 25, 50, 75 % of the values <= v.
     Columns: modality, feature, count, mean, stddev, min, p25, p50, p75, max.
     """
     moments = _moments(rows, ["modality"], columns, with_extremes=True)
-    targets = [Target(name, q, _ceil_rank(q)) for name, q in QUARTILES.items()]
+    targets = [Target(name, _ceil_rank(q)) for name, q in QUARTILES.items()]
     quartiles = (
-        order_statistics(long_values(rows, columns), ["modality", "feature"], "value", targets, accuracy)
+        order_statistics(long_values(rows, columns), ["modality", "feature"], "value", targets, at_most)
         .groupBy("modality", "feature")
         .pivot("target", list(QUARTILES))
         .agg(F.first("value"))

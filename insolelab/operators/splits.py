@@ -28,15 +28,17 @@ def eligible_rows(stored: DataFrame) -> DataFrame:
     return rows.filter(F.col("label").isin(0.0, 1.0) & complete)
 
 
-def stratified_split(eligible: DataFrame, seed: int = DEFAULT_SEED, fraction: float = TRAIN_FRACTION) -> DataFrame:
+def stratified_split(eligible: DataFrame, seed: int = DEFAULT_SEED, fraction: float = TRAIN_FRACTION,
+                     at_most: int | None = None) -> DataFrame:
     """Exactly floor(fraction * n) training rows within each modality and label.
 
-    Keeps every input column and adds split ('train' or 'test').
+    Keeps every input column and adds split ('train' or 'test'). ``at_most`` is a known bound on the
+    number of rows, which saves work on small tables.
     """
     columns = eligible.columns
     keyed = eligible.withColumn("h", unit_hash(seed, "recording_id"))
-    target = Target("train", fraction, lambda n: F.floor(F.lit(fraction) * n))
-    cut = order_statistics(keyed, ["modality", "label"], "h", [target]).select(
+    target = Target("train", lambda n: F.floor(F.lit(fraction) * n))
+    cut = order_statistics(keyed, ["modality", "label"], "h", [target], at_most).select(
         "modality", "label", F.col("h").alias("cut_h"), (F.col("k") - F.col("below")).alias("ties_in")
     )
     # The cut table has one row per modality and label, both from a two-value domain.

@@ -61,8 +61,9 @@ def _in_fixed_order(rows: DataFrame, n: int) -> DataFrame:
 def split_rows(spark: SparkSession, data_dir: str, modality: str, seed: int = splits.DEFAULT_SEED) -> SplitRows:
     """The stratified split of one modality, stored once in a fixed order."""
     stored = read_table(spark, data_dir, "stored_features")
-    rows = splits.stratified_split(splits.eligible_rows(stored), seed).filter(F.col("modality") == modality)
-    return SplitRows(_in_fixed_order(rows, stored.count()))
+    n = stored.count()
+    rows = splits.stratified_split(splits.eligible_rows(stored), seed, at_most=n).filter(F.col("modality") == modality)
+    return SplitRows(_in_fixed_order(rows, n))
 
 
 def predict(spark: SparkSession, data_dir: str, model: str, modality: str = DEFAULT_MODALITY,

@@ -23,7 +23,7 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, stddev, min, exact quartiles and max of every feature and the label."""
-    return profiling.profile(_rows(spark, data_dir))
+    return profiling.profile(_rows(spark, data_dir), at_most=_stored(spark, data_dir).count())
 
 
 def profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def eligible_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = splits.DEFAULT_SEED) -> DataFrame:
     """80/20 split within each modality and label, reproducible for a seed."""
-    split = splits.stratified_split(eligible_rows(spark, data_dir), seed)
+    split = splits.stratified_split(eligible_rows(spark, data_dir), seed, at_most=_stored(spark, data_dir).count())
     return split.select("modality", "recording_id", "label", "split")
 
 

@@ -7,24 +7,25 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from insolelab.functions.order_stats import Target, order_statistics
+from insolelab.functions.order_stats import Target, _narrowed, order_statistics
 from insolelab.operators import neighbours, splits
 from insolelab.schema import FEATURES
 from tests.conftest import data_dir
 
 
-@pytest.mark.parametrize("accuracy", [10_000, 20])
-def test_order_statistics_match_sorting(spark, accuracy):
+@pytest.mark.parametrize("at_most, accuracy, picked", [(400, 10_000, 1000), (None, 10_000, 10), (400, 100, 50), (400, 20, 250)])
+def test_order_statistics_match_sorting(spark, at_most, accuracy, picked):
     rng = random.Random(7)
     rows = []
     sizes = {"a": 1, "b": 2, "c": 57, "d": 400}
     for g, n in sizes.items():
         for _ in range(n):
-            # Few distinct values, so ties straddle the quantiles.
-            rows.append((g, float(rng.randint(0, 12))))
+            # In one half few distinct values, so ties straddle the quantiles.
+            rows.append((g, float(rng.randint(0, 12)) if rng.random() < 0.5 else rng.gauss(6, 5)))
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    targets = [Target(f"q{q}", q, (lambda q: lambda n: F.ceil(F.lit(q) * n))(q)) for q in (0.1, 0.25, 0.5, 0.9, 1.0)]
-    got = {(r.g, r.target): (r.k, r.below, r.v) for r in order_statistics(df, ["g"], "v", targets, accuracy).collect()}
+    targets = [Target(f"q{q}", (lambda q: lambda n: F.ceil(F.lit(q) * n))(q)) for q in (0.1, 0.25, 0.5, 0.9, 1.0)]
+    found = order_statistics(df, ["g"], "v", targets, at_most, accuracy, picked)
+    got = {(r.g, r.target): (r.k, r.below, r.v) for r in found.collect()}
     for g in sizes:
         values = sorted(v for gg, v in rows if gg == g)
         for t in targets:
@@ -35,6 +36,19 @@ def test_order_statistics_match_sorting(spark, accuracy):
             assert got[(g, t.name)][1] == sum(1 for v in values if v < values[k - 1])
 
 
+def test_narrowing_leaves_few_values(spark):
+    """Each round leaves about a three-hundredth of a group for the last step, however values are spread."""
+    values = spark.range(1_000_000).select(F.lit("g").alias("g"), F.exp(F.col("id") % 999_983 / 50_000).alias("v"))
+    target = Target("middle", lambda n: F.floor(n / 2))
+    whole = values.groupBy("g").agg(F.count("*").alias("n")).select("g", "n", F.array(F.struct(
+        F.lit("middle").alias("target"), F.floor(F.col("n") / 2).alias("k"), F.lit(None).cast("double").alias("lo"),
+        F.lit(None).cast("double").alias("hi"), F.lit(0).cast("bigint").alias("below"), F.col("n").alias("held"))).alias("brackets"))
+    left = _narrowed(values, ["g"], "v", whole, 1, 10_000).first().brackets[0]
+    assert left.below < left.k <= left.below + left.held and left.held < 1_000_000 / 250
+    found = order_statistics(values, ["g"], "v", [target], at_most=1_000_000, picked=5000).first()
+    assert (found.k, found.n) == (500_000, 1_000_000) and found.below < 500_000
+
+
 def _stored(spark, n, seed=3):
     rng = random.Random(seed)
     rows = []
