@@ -126,8 +126,9 @@ def import_workbooks(spark: SparkSession, data_dir: str, root: str | None = None
 def materialize_if_absent(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build and store each modality's table only when it is not stored yet, then read both back.
 
-    Each table is checked on its own; one without a completion marker counts as missing and is
-    written as a new committed batch (nothing is deleted). A second run writes nothing.
+    Each table is checked on its own; one without a completion marker or version counts as missing
+    and is written as a first version (nothing is deleted). A second run writes nothing, and of two
+    runs at once only one stores its table.
     """
     root = _root(spark, root, "feature-store")
     missing = [m for m in MODALITIES if not store.is_stored(spark, store.table_path(root, m))]
@@ -137,8 +138,9 @@ def materialize_if_absent(spark: SparkSession, data_dir: str, root: str | None =
             rows = rows.checkpoint(eager=True)
         for modality in missing:
             log.info("building the missing %s feature table", modality)
-            store.append_batch(rows.filter(F.col("modality") == modality).drop("modality"),
-                               store.table_path(root, modality))
+            path = store.table_path(root, modality)
+            if not store.create_table(rows.filter(F.col("modality") == modality).drop("modality"), path):
+                log.info("another run has stored the %s feature table meanwhile", modality)
     return store.read_store(spark, root)
 
 
@@ -148,7 +150,8 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, root: str |
     Finished recordings are not recomputed. The store also lists the recordings it has processed,
     so those without usable samples are not tried again, and a run without new recordings reads no
     samples. Each append is one committed batch: a stopped run leaves no partial recording, and the
-    next run resumes without duplicates. Returns the stored rows.
+    next run resumes without duplicates. Runs at the same time store every recording once. Returns
+    the stored rows.
     """
     root = _root(spark, root, "feature-store")
     stored = {m: store.read_or_empty(spark, store.table_path(root, m)).select("recording_id") for m in MODALITIES}
@@ -162,12 +165,6 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, root: str |
     pending = data.recordings.select("recording_id").checkpoint(eager=True)
     fresh = data.feature_rows().checkpoint(eager=True)
     for modality in MODALITIES:
-        rows = (
-            fresh.filter(F.col("modality") == modality)
-            .drop("modality")
-            .join(stored[modality], "recording_id", "left_anti")
-        )
-        if not rows.isEmpty():
-            store.append_batch(rows, store.table_path(root, modality))
-    store.append_batch(pending, f"{root}/processed")
+        store.append_missing(fresh.filter(F.col("modality") == modality).drop("modality"), store.table_path(root, modality))
+    store.append_missing(pending, f"{root}/processed")
     return store.read_store(spark, root)

@@ -5,17 +5,20 @@ Two layouts are read:
 * a **plain table**: one Spark write into the table folder, complete when Spark's ``_SUCCESS``
   marker exists. One-shot builds write this layout and refuse to overwrite an existing folder.
   Later appends add batches below it.
-* a **batched table**: the table folder holds one subfolder per append (``batch-...``), each a
-  separate Spark write with its own ``_SUCCESS`` marker. Readers take only committed batches, so
-  an append becomes visible all at once or not at all; a stopped run leaves an uncommitted batch
-  that is ignored and redone by the next run. Nothing is ever deleted or overwritten.
+* a **batched table**: the table folder holds one subfolder per append and a log (``_log``) of
+  numbered versions, each a file that lists the batches of the table. An append becomes visible
+  all at once, when its version is created. Only one run can create a version, so of two runs that
+  append at once, the second sees what the first stored and leaves it out. A stopped run leaves a
+  batch in no version, which is ignored. Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +26,15 @@ from pyspark.sql import functions as F
 from insolelab.schema import FEATURE_ROW_SCHEMA, MODALITIES
 from insolelab.sources import storage
 
-BATCH_PREFIX = "batch-"
+BATCH_PREFIX = "rows-"
+LOG = "_log"
+
+
+class Version(NamedTuple):
+    """What a table's log says: the number of the latest version (0 for none) and its batches."""
+
+    number: int
+    batches: list[str]
 
 
 def table_path(root: str, modality: str) -> str:
@@ -35,24 +46,34 @@ def write_table(rows: DataFrame, path: str) -> None:
     rows.write.mode("errorifexists").orc(path)
 
 
+def latest_version(spark: SparkSession, path: str) -> Version:
+    names = [n for n in storage.file_names(spark, f"{path.rstrip('/')}/{LOG}") if n.isdigit()]
+    if not names:
+        return Version(0, [])
+    return Version(int(names[-1]), json.loads(storage.read_text(spark, f"{path.rstrip('/')}/{LOG}/{names[-1]}")))
+
+
+def commit(spark: SparkSession, path: str, seen: Version, batches: list[str]) -> bool:
+    """Make ``batches`` the table's next version, unless another run committed since ``seen``."""
+    return storage.create_once(spark, f"{path.rstrip('/')}/{LOG}/{seen.number + 1:012d}", json.dumps(batches))
+
+
 def committed_batches(spark: SparkSession, path: str) -> list[str]:
-    return [
-        d for d in storage.subdirectories(spark, path)
-        if d.rstrip("/").rsplit("/", 1)[-1].startswith(BATCH_PREFIX) and storage.is_complete(spark, d)
-    ]
+    return [f"{path.rstrip('/')}/{name}" for name in latest_version(spark, path).batches]
 
 
 def is_stored(spark: SparkSession, path: str) -> bool:
-    """True when the table is complete: a committed plain write or at least one committed batch."""
-    return storage.is_complete(spark, path) or bool(committed_batches(spark, path))
+    """True when the table is complete: a committed plain write or at least one version."""
+    return storage.is_complete(spark, path) or latest_version(spark, path).number > 0
 
 
-def read_feature_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored rows of a table, or None when nothing is committed.
+def read_feature_table(spark: SparkSession, path: str, version: Version | None = None) -> DataFrame | None:
+    """The stored rows of a table, by default of its latest version, or None when nothing is committed.
 
     A plain table can have grown by later batches; both are read.
     """
-    parts = [path] * storage.is_complete(spark, path) + committed_batches(spark, path)
+    batches = (version or latest_version(spark, path)).batches
+    parts = [path] * storage.is_complete(spark, path) + [f"{path.rstrip('/')}/{name}" for name in batches]
     if not parts:
         return None
     return spark.read.orc(parts)
@@ -63,11 +84,31 @@ def read_or_empty(spark: SparkSession, path: str) -> DataFrame:
     return table if table is not None else spark.createDataFrame([], FEATURE_ROW_SCHEMA)
 
 
-def append_batch(rows: DataFrame, path: str) -> str:
-    """Append rows as a new batch of a batched table; visible once Spark commits the write."""
-    batch = f"{path.rstrip('/')}/{BATCH_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").orc(batch)
-    return batch
+def write_batch(rows: DataFrame, path: str) -> str:
+    """Write rows as a batch that is in no version yet; returns its name."""
+    name = f"{BATCH_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+    rows.write.mode("errorifexists").orc(f"{path.rstrip('/')}/{name}")
+    return name
+
+
+def create_table(rows: DataFrame, path: str) -> bool:
+    """Store rows as a new batched table, or return False if another run has stored it meanwhile."""
+    batch = write_batch(rows, path)
+    return commit(rows.sparkSession, path, Version(0, []), [batch])
+
+
+def append_missing(rows: DataFrame, path: str) -> None:
+    """Append the rows of recordings that the table does not hold yet.
+
+    When another run commits first, the recordings it stored are left out in a new attempt.
+    """
+    spark = rows.sparkSession
+    while True:
+        seen = latest_version(spark, path)
+        held = read_feature_table(spark, path, seen)
+        new = rows if held is None else rows.join(held.select("recording_id"), "recording_id", "left_anti")
+        if new.isEmpty() or commit(spark, path, seen, [*seen.batches, write_batch(new.select(rows.columns), path)]):
+            return
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ deletes anything.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -66,11 +67,42 @@ def subdirectories(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file (fails if it exists)."""
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path`` (empty when it does not exist), sorted."""
     fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, False)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, p = _fs_and_path(spark, path)
+    source = fs.open(p)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file with all of its content, or return False if it exists.
+
+    Of several callers only one succeeds. The file is written aside and then given its name, which
+    shared file systems such as HDFS refuse if the name is taken. Local ones would replace the
+    file, so there the name is a hard link. The file written aside stays behind if the name is taken.
+    """
+    fs, p = _fs_and_path(spark, path)
+    aside = fs.makeQualified(p.getParent().suffix(f"/.{p.getName()}-{uuid.uuid4().hex}"))
+    out = fs.create(aside, False)
+    try:
+        out.write(bytearray(text.encode()))
     finally:
         out.close()
+    if aside.toUri().getScheme() != "file":
+        return bool(fs.rename(aside, p))
+    try:
+        os.link(aside.toUri().getPath(), fs.makeQualified(p).toUri().getPath())
+    except FileExistsError:
+        return False
+    return True

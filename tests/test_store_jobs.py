@@ -1,4 +1,6 @@
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -75,8 +77,8 @@ def test_incremental_refresh_resumes_without_duplicates(spark, scratch):
     full = store_jobs.build_feature_tables(spark, data_dir(SF), os.path.join(scratch, "full2"))
     # Start state: a committed partial batch of some recordings, plus an uncommitted batch.
     some = full.filter("modality = 'pressure' AND recording_id % 3 = 0").drop("modality")
-    store.append_batch(some, store.table_path(root, "pressure"))
-    os.makedirs(os.path.join(store.table_path(root, "temperature"), "batch-000000000000000-stopped"))
+    store.append_missing(some, store.table_path(root, "pressure"))
+    store.write_batch(full.drop("modality").limit(3), store.table_path(root, "temperature"))
     out = store_jobs.incremental_feature_refresh(spark, data_dir(SF), root)
     compare_with_sql(out, data_dir(SF), ref.FEATURE_TABLES)
     batches = {m: store.committed_batches(spark, store.table_path(root, m)) for m in ("temperature", "pressure")}
@@ -85,6 +87,29 @@ def test_incremental_refresh_resumes_without_duplicates(spark, scratch):
     assert {m: store.committed_batches(spark, store.table_path(root, m)) for m in batches} == batches
 
 
+@pytest.mark.parametrize("job", [store_jobs.materialize_if_absent, store_jobs.incremental_feature_refresh])
+def test_runs_at_the_same_time_store_every_recording_once(spark, scratch, monkeypatch, job):
+    """Both runs find an empty store and build all features before either of them stores any."""
+    root, together, build = os.path.join(scratch, "both"), threading.Barrier(2), store_jobs.CohortData.feature_rows
+
+    def wait_for_the_other(self):
+        rows = build(self).checkpoint(eager=True)
+        together.wait(timeout=300)
+        return rows
+
+    monkeypatch.setattr(store_jobs.CohortData, "feature_rows", wait_for_the_other)
+    with ThreadPoolExecutor(2) as pool:
+        for result in [pool.submit(job, spark, data_dir(SF), root) for _ in range(2)]:
+            result.result()
+    compare_with_sql(store.read_store(spark, root), data_dir(SF), ref.FEATURE_TABLES)
+
+
+def test_only_one_of_many_can_create_a_file(spark, scratch):
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(lambda k: storage.create_once(spark, f"{scratch}/log/1", str(k)), range(40)))
+    assert sum(won) == 1 and storage.read_text(spark, f"{scratch}/log/1") == str(won.index(True))
+
+
 def test_incremental_refresh_completes_a_plain_table_and_then_rests(spark, scratch, monkeypatch):
     root = os.path.join(scratch, "plain")
     full = store_jobs.build_feature_tables(spark, data_dir(SF), os.path.join(scratch, "full3"))
