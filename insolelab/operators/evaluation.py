@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from insolelab.functions.frames import distinct_by_key
+from insolelab.functions.running import running_totals
 
 CELLS = {
     "tn": (0.0, 0.0),
@@ -90,3 +91,25 @@ def model_leaderboard(metrics: DataFrame) -> DataFrame:
     )
     order = Window.partitionBy("modality", "feature_set").orderBy(F.col("mean_accuracy").desc(), F.col("model"))
     return summary.select("*", F.row_number().over(order).alias("rank"))
+
+
+def roc_curve(scored: DataFrame) -> DataFrame:
+    """What each probability, taken as the threshold for label 1, would catch, and the area under the curve.
+
+    ``scored`` has modality, label and probability. The area is the share of pairs of a label-1 and a
+    label-0 row in which the former has the higher probability, equal ones counting half.
+    Columns: modality, threshold, true_positives, false_positives, recall, false_positive_rate, area.
+    """
+    levels = scored.groupBy("modality", F.col("probability").alias("threshold")).agg(
+        F.count_if(F.col("label") == 1.0).alias("ones"), F.count_if(F.col("label") == 0.0).alias("zeros"))
+    curve = running_totals(levels, ["modality"], [F.desc("threshold")],
+                           {"true_positives": F.col("ones"), "false_positives": F.col("zeros")})
+    # Twice the pairs that are in order: equal probabilities count once, higher ones twice.
+    ordered = F.col("zeros").cast("decimal(19,0)") * (2 * F.col("true_positives") - F.col("ones")).cast("decimal(19,0)")
+    totals = curve.groupBy("modality").agg(F.sum("ones").alias("all_ones"), F.sum("zeros").alias("all_zeros"),
+                                           F.sum(ordered).cast("double").alias("ordered"))
+    share = lambda part, whole: F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))
+    return curve.join(F.broadcast(totals), "modality").select(  # one row per modality
+        "modality", "threshold", "true_positives", "false_positives", share("true_positives", "all_ones").alias("recall"),
+        share("false_positives", "all_zeros").alias("false_positive_rate"),
+        F.try_divide(F.col("ordered"), 2.0 * F.col("all_ones") * F.col("all_zeros")).alias("area"))

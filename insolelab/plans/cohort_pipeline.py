@@ -25,12 +25,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insolelab.functions.clock import clock_hour
+from insolelab.functions.clock import clock_hour, clock_millis
 from insolelab.functions.frames import distinct_by_key
 from insolelab.functions.joins import KeyParts
 from insolelab.functions.sizing import DEFAULT_BROADCAST_ROWS
 from insolelab.operators import cleaning, features, validation
-from insolelab.schema import SENSOR_CHANNELS, SHEET_ROW_SCHEMA
+from insolelab.schema import SENSOR_CHANNELS, SHEET_ROW_SCHEMA, TEMPERATURE_CHANNELS
 from insolelab.sources import listing, workbook_files
 from insolelab.sources.tables import read_table
 
@@ -186,5 +186,15 @@ class CohortData:
         statistics = cleaning.recording_statistics(samples, keys=("recording_id", "label"))
         return features.hourly_features(cleaning.join_statistics(samples, statistics, self.parts))
 
+    def timed_samples(self) -> DataFrame:
+        """The samples that the sigma filter keeps and whose time is known: recording_id, row_no, ``at`` and
+        the temperature channels."""
+        rows = self.sheet_rows_of_recordings().select(
+            *self.sample_key, clock_millis("sample_date", "sample_time").alias("at"), *SENSOR_CHANNELS, "label")
+        samples = validation.valid_samples(distinct_by_key(rows, [*self.sample_key, "at"]), strict=self.strict)
+        statistics = cleaning.recording_statistics(samples, keys=("recording_id", "label"))
+        kept = cleaning.join_statistics(samples, statistics, self.parts).where(cleaning.within_bounds() & F.col("at").isNotNull())
+        return kept.select("recording_id", "row_no", "at", *TEMPERATURE_CHANNELS)
+
     def feature_rows(self, shift_sensors: bool = False) -> DataFrame:
         return features.feature_rows(self.judged, shift_sensors=shift_sensors)

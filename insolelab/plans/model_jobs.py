@@ -113,6 +113,12 @@ def score_recordings(spark: SparkSession, data_dir: str, feature_set: str = DEFA
     return scored[0].unionByName(scored[1]).select("recording_id", "modality", "label", "probability", "prediction")
 
 
+def screening_roc(spark: SparkSession, data_dir: str, feature_set: str = DEFAULT_FEATURE_SET) -> DataFrame:
+    """The ROC curve of :func:`score_recordings`, for choosing from which probability a recording counts as diabetic."""
+    # Scored once: every row of the curve must count the same probabilities.
+    return evaluation.roc_curve(score_recordings(spark, data_dir, feature_set).checkpoint(eager=True))
+
+
 def approximate_nearest_neighbours(spark: SparkSession, data_dir: str, modality: str = DEFAULT_MODALITY,
                                    feature_set: str = DEFAULT_FEATURE_SET,
                                    seed: int = splits.DEFAULT_SEED) -> DataFrame:

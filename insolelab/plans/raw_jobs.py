@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insolelab.operators import cleaning, correlation, features
+from insolelab.operators import cleaning, correlation, episodes, features
 from insolelab.plans.cohort_pipeline import CohortData
 from insolelab.schema import SENSOR_CHANNELS
 from insolelab.sources import listing
@@ -94,6 +94,11 @@ def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return CohortData.from_dir(spark, data_dir).hourly_features()
 
 
+def hot_spot_episodes(spark: SparkSession, data_dir: str, margin: float = episodes.HOT_MARGIN) -> DataFrame:
+    """When and how long a sensor stays more than ``margin`` degrees warmer than the others."""
+    return episodes.hot_spot_episodes(CohortData.from_dir(spark, data_dir).timed_samples(), margin)
+
+
 def pressure_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """30 pressure features per recording, sensors aligned by name, with its label."""
     return CohortData.from_dir(spark, data_dir).pressure_features()

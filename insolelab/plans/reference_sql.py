@@ -290,3 +290,30 @@ hours AS (
   FROM timed WHERE day IS NOT NULL AND hour IS NOT NULL GROUP BY ALL
 )
 SELECT *, {_HOUR_COMPOSITES} FROM hours"""
+
+_EXCESSES = " UNION ALL ".join(
+    f"SELECT recording_id, row_no, moment, '{s}' AS sensor, {s}_t - list_sort([{', '.join(f'{o}_t' for o in SENSORS if o != s)}])[4] AS excess"
+    " FROM timed WHERE moment IS NOT NULL" for s in SENSORS
+)
+HOT_SPOT_EPISODES = f"""
+{CLEANED_SAMPLES_CTES},
+timed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(sample_date, '\\d{{4}}-\\d\\d-\\d\\d') THEN try_cast(sample_date AS DATE)
+         WHEN regexp_full_match(sample_date, '\\d\\d\\.\\d\\d\\.\\d{{4}}') THEN CAST(try_strptime(sample_date, '%d.%m.%Y') AS DATE)
+         WHEN regexp_full_match(sample_date, '\\d{{5}}') THEN DATE '1899-12-30' + try_cast(sample_date AS INTEGER)
+    END + CASE WHEN regexp_full_match(sample_time, '\\d\\d:\\d\\d:\\d\\d(\\.\\d{{3}})?') THEN to_milliseconds(CAST(round(date_part('epoch', try_cast(sample_time AS TIME)) * 1000) AS BIGINT))
+         WHEN regexp_full_match(sample_time, '0\\.\\d+') THEN to_seconds(round(try_cast(sample_time AS DOUBLE) * 86400))
+    END AS moment
+  FROM judged WHERE kept
+),
+excesses AS ({_EXCESSES}),
+numbered AS (
+  SELECT *, excess > 1 AS hot,
+    row_number() OVER (PARTITION BY recording_id, sensor ORDER BY moment, row_no)
+    - row_number() OVER (PARTITION BY recording_id, sensor, excess > 1 ORDER BY moment, row_no) AS run
+  FROM excesses
+)
+SELECT recording_id, sensor, arg_min(row_no, (moment, row_no)) AS first_row, strftime(min(moment), '%Y-%m-%d %H:%M:%S') AS start,
+  (epoch_ms(max(moment)) - epoch_ms(min(moment))) / 1000 AS seconds, count(*) AS samples, max(excess) AS peak_excess
+FROM numbered WHERE hot GROUP BY recording_id, sensor, run"""

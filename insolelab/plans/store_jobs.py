@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insolelab.operators import validation
+from insolelab.operators import copies, validation
 from insolelab.plans.cohort_pipeline import CohortData
 from insolelab.schema import FEATURE_ROW_SCHEMA, MODALITIES
 from insolelab.sources import feature_store as store
@@ -112,6 +112,14 @@ def workbook_decode(spark: SparkSession, data_dir: str, root: str | None = None)
     return workbook_files.decode_files(spark, files, _root(spark, root, "workbook-decode"))
 
 
+def repeated_recordings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Recordings with the same samples, among those in use and those newly delivered as workbook files."""
+    delivered = CohortData.from_workbook_table(spark, data_dir, _root(spark, root, "delivered-workbooks"))
+    found = [copies.sample_fingerprints(data.scanned) for data in (CohortData.from_dir(spark, data_dir), delivered)]
+    # One row per recording: stored once, as both sides of the next join need it.
+    return copies.repeated_recordings(found[0].unionByName(found[1]).checkpoint(eager=True))
+
+
 def import_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """From delivered workbook files to both stored feature tables.
 
