@@ -113,3 +113,29 @@ def roc_curve(scored: DataFrame) -> DataFrame:
         "modality", "threshold", "true_positives", "false_positives", share("true_positives", "all_ones").alias("recall"),
         share("false_positives", "all_zeros").alias("false_positive_rate"),
         F.try_divide(F.col("ordered"), 2.0 * F.col("all_ones") * F.col("all_zeros")).alias("area"))
+
+
+#: Chi-squared with one degree of freedom exceeds this by chance in one of twenty cases.
+CHI_SQUARED_5_PERCENT = 3.841
+
+
+def model_differences(model_scores: DataFrame) -> DataFrame:
+    """McNemar's test for every pair of models of a run, on the recordings that both predicted.
+
+    A model that scored a recording more than once counts with its latest ``score_id``, and not at all
+    if that prediction is null. Columns: run_id, model_a, model_b (the later name), compared,
+    only_a_right, only_b_right, statistic, differs.
+    """
+    latest = model_scores.groupBy("run_id", "recording_id", "model").agg(
+        F.max_by(F.struct("label", "prediction"), "score_id").alias("score")).where(F.col("score.prediction").isNotNull())
+    # A run compares a handful of models, so the list of a recording is short.
+    scored = latest.groupBy("run_id", "recording_id").agg(F.sort_array(F.collect_list(
+        F.struct("model", (F.col("score.prediction") == F.col("score.label")).alias("right")))).alias("models"))
+    first = scored.select("run_id", "models", F.posexplode("models").alias("place", "a"))
+    pairs = first.select("run_id", "a", F.explode(F.slice("models", F.col("place") + 2, F.size("models"))).alias("b"))
+    counted = pairs.groupBy("run_id", F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
+        F.count("*").alias("compared"), F.count_if(F.col("a.right") & ~F.col("b.right")).alias("only_a_right"),
+        F.count_if(F.col("b.right") & ~F.col("a.right")).alias("only_b_right"))
+    apart, together = F.col("only_a_right") - F.col("only_b_right"), F.col("only_a_right") + F.col("only_b_right")
+    statistic = F.coalesce(F.try_divide((apart * apart).cast("double"), together.cast("double")), F.lit(0.0))
+    return counted.withColumn("statistic", statistic).withColumn("differs", F.col("statistic") > CHI_SQUARED_5_PERCENT)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from insolelab.functions.columns import valid_number
 from insolelab.functions.frames import distinct_by_key
 from insolelab.functions.order_stats import Target, order_statistics
+from insolelab.functions.running import running_totals
 from insolelab.schema import FEATURES, MODALITIES
 
 PROFILED_COLUMNS: tuple[str, ...] = FEATURES + ("label",)
@@ -123,3 +124,28 @@ def preview(rows: DataFrame, n: int = 10) -> DataFrame:
 def filter_cohort(stored: DataFrame, modality: str, label: float) -> DataFrame:
     """Stored rows of one modality and label, repeats kept, without the modality column."""
     return stored.filter((F.col("modality") == modality) & (F.col("label") == F.lit(float(label)))).drop("modality")
+
+
+def feature_drift(archive: DataFrame, current: DataFrame, columns: tuple[str, ...] = FEATURES) -> DataFrame:
+    """How far the distribution of each feature has moved: the Kolmogorov-Smirnov distance.
+
+    That is the largest difference, over all values, between the shares of both sides up to the value.
+    Values are rounded to ten decimals first; null and NaN are left out. Without values on a side the
+    distance is null. Columns: modality, feature, archive_count, current_count, distance.
+    """
+    sides = [long_values(rows, columns).withColumn("current", F.lit(side)) for side, rows in enumerate((archive, current))]
+    # Adding 0.0 turns -0.0 into 0.0, so that both are one value.
+    levels = sides[0].unionByName(sides[1]).groupBy("modality", "feature", (F.round("value", 10) + 0.0).alias("level")).agg(
+        F.count_if(F.col("current") == 0).alias("old"), F.count_if(F.col("current") == 1).alias("new"))
+    running = running_totals(levels, ["modality", "feature"], [F.col("level")], {"old_upto": F.col("old"), "new_upto": F.col("new")})
+    counts = running.groupBy("modality", "feature").agg(F.sum("old").alias("archive_count"), F.sum("new").alias("current_count"))
+    apart = F.abs(F.try_divide(F.col("old_upto").cast("double"), F.col("archive_count").cast("double"))
+                  - F.try_divide(F.col("new_upto").cast("double"), F.col("current_count").cast("double")))
+    # One row per modality and feature.
+    found = running.join(F.broadcast(counts), ["modality", "feature"]).groupBy("modality", "feature").agg(
+        F.max("archive_count").alias("archive_count"), F.max("current_count").alias("current_count"), F.max(apart).alias("distance"))
+    names = archive.sparkSession.createDataFrame([(m, c) for m in MODALITIES for c in columns], "modality string, feature string")
+    zero = F.lit(0).cast("bigint")
+    return names.join(found, ["modality", "feature"], "left").select(
+        "modality", "feature", F.coalesce("archive_count", zero).alias("archive_count"),
+        F.coalesce("current_count", zero).alias("current_count"), "distance")

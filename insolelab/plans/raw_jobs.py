@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insolelab.operators import cleaning, correlation, episodes, features
+from insolelab.operators import cleaning, correlation, episodes, features, profiling
 from insolelab.plans.cohort_pipeline import CohortData
 from insolelab.schema import SENSOR_CHANNELS
 from insolelab.sources import listing
@@ -218,6 +218,12 @@ def cohort_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether current recordings still resemble the archive that models are trained on, feature by feature."""
+    archive = profiling.distinct_feature_rows(read_table(spark, data_dir, "stored_features"))
+    return profiling.feature_drift(archive, CohortData.from_dir(spark, data_dir).feature_rows())
+
+
 def _ranking_from(table: DataFrame) -> DataFrame:
     correlations = correlation.label_correlation(table.withColumn("modality", F.lit("")))
     return correlation.rank_features(correlations).select("feature", "correlation", "rank")

@@ -317,3 +317,29 @@ numbered AS (
 SELECT recording_id, sensor, arg_min(row_no, (moment, row_no)) AS first_row, strftime(min(moment), '%Y-%m-%d %H:%M:%S') AS start,
   (epoch_ms(max(moment)) - epoch_ms(min(moment))) / 1000 AS seconds, count(*) AS samples, max(excess) AS peak_excess
 FROM numbered WHERE hot GROUP BY recording_id, sensor, run"""
+
+_DRIFT_LONG = " UNION ALL ".join(
+    f"SELECT side, modality, '{c}' AS feature, round({c}, 10) + 0.0 AS x FROM both_sides"
+    f" WHERE {c} IS NOT NULL AND CAST({c} AS VARCHAR) NOT LIKE '%nan'" for c in FEATURES
+)
+_DRIFT_COLUMNS = ", ".join(FEATURES)
+FEATURE_DRIFT = f"""
+WITH current_rows AS ({FEATURE_TABLES}),
+both_sides AS (
+  SELECT 'old' AS side, modality, {_DRIFT_COLUMNS} FROM (SELECT DISTINCT * FROM stored_features)
+  UNION ALL SELECT 'new', modality, {_DRIFT_COLUMNS} FROM current_rows
+),
+long AS ({_DRIFT_LONG}),
+shares AS (
+  SELECT modality, feature,
+    count(*) FILTER (WHERE side = 'old') OVER upto / nullif(count(*) FILTER (WHERE side = 'old') OVER every, 0) AS old_share,
+    count(*) FILTER (WHERE side = 'new') OVER upto / nullif(count(*) FILTER (WHERE side = 'new') OVER every, 0) AS new_share
+  FROM long
+  WINDOW every AS (PARTITION BY modality, feature), upto AS (PARTITION BY modality, feature ORDER BY x)
+),
+counts AS (
+  SELECT modality, feature, count(*) FILTER (WHERE side = 'old') AS archive_count, count(*) FILTER (WHERE side = 'new') AS current_count
+  FROM long GROUP BY ALL
+)
+SELECT modality, feature, archive_count, current_count, max(abs(old_share - new_share)) AS distance
+FROM shares JOIN counts USING (modality, feature) GROUP BY ALL"""

@@ -113,6 +113,11 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.classification_metrics(_logged(spark, data_dir))
 
 
+def model_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which compared classifiers differ by more than chance, run by run."""
+    return evaluation.model_differences(read_table(spark, data_dir, "model_scores"))
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models ranked by mean accuracy over all logged runs, per modality and feature set."""
     return evaluation.model_leaderboard(classification_metrics(spark, data_dir))

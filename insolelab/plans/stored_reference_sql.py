@@ -264,3 +264,20 @@ nearest AS (
   SELECT *, row_number() OVER (PARTITION BY recording_id ORDER BY d, train_id) AS rn FROM pairs
 )
 SELECT recording_id, label, train_label AS prediction FROM nearest WHERE rn = 1"""
+
+MODEL_DIFFERENCES = """
+WITH latest AS (
+  SELECT run_id, model, recording_id, arg_max(struct_pack(l := label, p := prediction), score_id) AS s
+  FROM model_scores GROUP BY ALL
+),
+scored AS (SELECT run_id, model, recording_id, s.p = s.l AS right_ FROM latest WHERE s.p IS NOT NULL),
+pairs AS (
+  SELECT a.run_id, a.model AS model_a, b.model AS model_b, count(*) AS compared,
+    count(*) FILTER (WHERE a.right_ AND NOT b.right_) AS only_a_right,
+    count(*) FILTER (WHERE b.right_ AND NOT a.right_) AS only_b_right
+  FROM scored a JOIN scored b ON a.run_id = b.run_id AND a.recording_id = b.recording_id AND a.model < b.model
+  GROUP BY ALL
+)
+SELECT *, coalesce((only_a_right - only_b_right) ^ 2 / nullif(only_a_right + only_b_right, 0), 0.0) AS statistic,
+  coalesce((only_a_right - only_b_right) ^ 2 / nullif(only_a_right + only_b_right, 0), 0.0) > 3.841 AS differs
+FROM pairs"""

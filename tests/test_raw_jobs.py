@@ -19,6 +19,7 @@ CASES = {
     "sigma_filter": (raw_jobs.sigma_filter, ref.SIGMA_FILTERED_TEMPERATURES),
     "temperature_features": (raw_jobs.temperature_features, ref.TEMPERATURE_FEATURES),
     "hourly_features": (raw_jobs.hourly_features, ref.HOURLY_FEATURES),
+    "feature_drift": (raw_jobs.feature_drift, ref.FEATURE_DRIFT),
     "hot_spot_episodes": (raw_jobs.hot_spot_episodes, ref.HOT_SPOT_EPISODES),
     "pressure_features": (raw_jobs.pressure_features, ref.PRESSURE_FEATURES),
     "pressure_features_shifted": (raw_jobs.pressure_features_shifted, ref.SHIFTED_PRESSURE_FEATURES),

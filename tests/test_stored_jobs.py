@@ -21,6 +21,7 @@ CASES = {
     "confusion_matrix": (stored_jobs.confusion_matrix, ref.CONFUSION_MATRIX),
     "classification_metrics": (stored_jobs.classification_metrics, ref.CLASSIFICATION_METRICS),
     "model_leaderboard": (stored_jobs.model_leaderboard, ref.MODEL_LEADERBOARD),
+    "model_differences": (stored_jobs.model_differences, ref.MODEL_DIFFERENCES),
 }
 
 
