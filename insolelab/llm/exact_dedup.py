@@ -67,10 +67,9 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     occurrences = stored(spark, chunk_occurrences(docs), "text-chunks")
     recipes = stored(spark, chunk_recipes(occurrences), "text-recipes")
-    same = ["recipe", "text_sha256"]
-    groups = recipes.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("documents")).where(
+    groups = recipes.groupBy("recipe").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("documents")).where(
         "documents > 1")
-    rows = spread_lookup(recipes, groups, same, spread_by="doc_id")
+    rows = spread_lookup(recipes, groups, ["recipe"], spread_by="doc_id")
     return rows.select(
         "doc_id",
         F.coalesce("first_id", "doc_id").alias("keep_id"),

@@ -7,7 +7,8 @@ source whose share of the unit interval holds that point fills the slot with its
 stretch of the schedule thus mixes the sources in their target proportions. A source that runs out
 starts again, up to three times.
 
-The block size follows the corpus size, so the schedule has about a million slots for any corpus.
+The block size follows the corpus size, so the schedule has about a million slots for any corpus, and
+a few dozen more for every small source.
 """
 
 from __future__ import annotations
@@ -18,58 +19,67 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from insolelab.functions.joins import fresh_name, spread_lookup
+from insolelab.functions.running import running_totals
 from insolelab.llm.texts import WORD, document_key, stored
 
 GOLDEN = 0.6180339887498949
 MAX_REPEATS = 3
 SLOTS = 1 << 20
 WEIGHTS = (1, 2, 3)
+#: Blocks of a source that has as many words, so that its target is met within a percent.
+LEAST_BLOCKS = 64
 CELLS = 4096
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, slots: int = SLOTS) -> DataFrame:
-    """One row per source: its place in code-point order (null last), size, target and blocks.
+    """One row per source: its place in code-point order (null last), size, target, blocks and slots.
 
     The targets share the corpus size by weight. Where a target would exceed three times its
-    source's size it stops there, and the others share the excess by weight.
+    source's size it stops there, and the others share the excess by weight. A source's slots are
+    those of the schedule from ``lower`` up to ``upper``.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    by_name = Window.orderBy(F.isnull("source"), "source")
-    sources = sources.withColumn("source_no", F.row_number().over(by_name)).withColumn(
-        "weight", F.element_at(F.array(*map(F.lit, weights)), (F.col("source_no") - 1) % len(weights) + 1))
-    everything = Window.partitionBy()
-    sources = sources.withColumn("most", MAX_REPEATS * F.col("source_size")).withColumn(
-        "total", F.sum("source_size").over(everything)).withColumn("all_weights", F.sum("weight").over(everything))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).select(
+        F.lit(0).alias("mix"), F.isnull("source").alias("unnamed"), "source", "source_size")
+    sources = running_totals(sources, ["mix"], [F.col("unnamed"), F.col("source")], {"source_no": F.lit(1)})
+    sources = sources.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (
+        (F.col("source_no") - 1) % len(weights) + 1).cast("int"))).withColumn("most", MAX_REPEATS * F.col("source_size"))
+    total, all_weights = sources.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.coalesce(F.sum("weight"), F.lit(0))).first()
     # In order of size for their weight, the first sources stop at their most. The level is what
     # a unit of weight gets once they are out.
-    scarce = Window.orderBy(F.col("most") / F.col("weight"), "source_no").rowsBetween(Window.unboundedPreceding, -1)
-    sources = sources.withColumn("level", (F.col("total") - F.coalesce(F.sum("most").over(scarce), F.lit(0))) / (
-        F.col("all_weights") - F.coalesce(F.sum("weight").over(scarce), F.lit(0))))
-    level = F.max(F.when(F.col("most") / F.col("weight") >= F.col("level"), F.col("level"))).over(everything)
-    sources = sources.withColumn("target", F.least(F.col("most").cast("double"), F.coalesce(level, F.lit(0.0)) * F.col("weight")))
-    blocks = F.greatest(F.lit(1), F.round(F.col("source_size") / F.greatest(F.lit(1), F.ceil(F.col("total") / slots))))
-    sources = sources.withColumn("blocks", F.least(blocks, F.greatest(F.lit(1), F.col("source_size"))).cast("long"))
-    wanted = F.when(F.col("source_size") > 0, F.col("target") * F.col("blocks") / F.col("source_size")).otherwise(0.0)
-    running = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
-    return sources.withColumn("slots", wanted).withColumn("upper", F.sum("slots").over(running)).select(
-        "source", "source_no", "source_size", "target", "blocks", (F.col("upper") - F.col("slots")).alias("lower"), "upper")
+    for_weight = F.col("most") / F.col("weight")
+    sources = running_totals(sources, ["mix"], [for_weight, F.col("source_no")], {"most_upto": F.col("most"), "weight_upto": F.col("weight")})
+    level = (total - F.col("most_upto") + F.col("most")) / (all_weights - F.col("weight_upto") + F.col("weight"))
+    level = sources.agg(F.max(F.when(for_weight >= level, level))).first()[0] or 0.0
+    sources = sources.withColumn("target", F.least(F.col("most").cast("double"), level * F.col("weight")))
+    size = F.col("source_size")
+    blocks = F.greatest(F.lit(1), F.least(size, F.greatest(F.lit(LEAST_BLOCKS), F.round(size / max(1, -(-total // slots))))))
+    sources = sources.withColumn("blocks", blocks.cast("long")).withColumn(
+        "slots", F.when(size > 0, F.round(F.col("target") * F.col("blocks") / size)).otherwise(0).cast("long"))
+    return running_totals(sources, ["mix"], [F.col("source_no")], {"upper": F.col("slots")}).select(
+        "source", "source_no", "source_size", "target", "blocks", "slots", (F.col("upper") - F.col("slots")).alias("lower"), "upper")
 
 
 def block_schedule(spark: SparkSession, sources: DataFrame) -> DataFrame:
-    """The mix in order: ``slot``, ``source_no``, ``block`` and ``repeat`` (0 for its first use)."""
-    length = sources.agg(F.max("upper")).first()[0] or 0.0
-    cell = lambda x: F.floor(x / length * CELLS) if length else F.lit(0)
+    """The mix in order: ``slot``, ``source_no``, ``block`` and ``repeat`` (0 for its first use).
+
+    The points give a source its slots but for one or two. What it has too much is left out, and what
+    it lacks comes last, so that small sources meet their targets too.
+    """
+    length, n = sources.agg(F.coalesce(F.max("upper"), F.lit(0)), F.count("*")).first()
+    cells = max(CELLS, n)
+    cell = lambda x: F.floor(x / length * cells) if length else F.lit(0)
     point = (((F.col("id") + 0.5) * GOLDEN) % 1.0) * length
-    slots = spark.range(round(length)).select(F.col("id").alias("slot"), point.alias("point")).withColumn(
+    slots = spark.range(length).select(F.col("id").alias("slot"), point.alias("point")).withColumn(
         "cell", cell(F.col("point")))
     shares = sources.where("upper > lower").select(
-        "source_no", "blocks", "lower", "upper",
-        F.explode(F.sequence(cell(F.col("lower")), cell(F.col("upper")))).alias("cell"))
+        "source_no", "lower", "upper", F.explode(F.sequence(cell(F.col("lower")), cell(F.col("upper")))).alias("cell"))
     filled = slots.join(shares, "cell").where("point >= lower AND point < upper")
-    turn = F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1
-    return filled.withColumn("turn", turn).select(
-        "slot", "source_no", (F.col("turn") % F.col("blocks")).alias("block"),
-        F.floor(F.col("turn") / F.col("blocks")).alias("repeat")).where(F.col("repeat") < MAX_REPEATS)
+    filled = filled.select("slot", "source_no", (F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1).alias("turn"))
+    given = filled.groupBy("source_no").agg(F.count("*").alias("given"))
+    lacking = sources.join(given, "source_no", "left").withColumn("given", F.coalesce("given", F.lit(0))).where("given < slots").select(
+        F.lit(length).cast("long").alias("slot"), "source_no", F.explode(F.sequence("given", F.col("slots") - 1)).alias("turn"))
+    return filled.unionByName(lacking).join(sources.select("source_no", "blocks", "slots"), "source_no").where("turn < slots").select(
+        "slot", "source_no", (F.col("turn") % F.col("blocks")).alias("block"), F.floor(F.col("turn") / F.col("blocks")).alias("repeat"))
 
 
 def _key() -> Column:

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from insolelab.llm import line_quality, source_mix
 
@@ -52,6 +53,20 @@ def test_mix_reaches_targets(spark):
     assert sorted(map(str, found)) == sorted(map(str, again))
 
 
+def test_thousands_of_small_sources_meet_their_targets(spark):
+    pick = random.Random(9)
+    words = {f"host {k}": pick.randrange(1, 300) for k in range(3000)} | {"large": 3_000_000}
+    rows = spark.createDataFrame([(k, s, min(n, 30_000)) for k, (s, n) in enumerate(words.items())], "doc_id long, source string, n int")
+    more = spark.range(99).select((F.col("id") + 10_000).alias("doc_id"), F.lit("large").alias("source"), F.lit(30_000).alias("n"))
+    docs = rows.unionByName(more).withColumn("text", F.expr("repeat('w ', n)"))
+    targets = plain_targets(words)
+    per_source = source_mix.mix_sources(spark, docs).join(docs.select("doc_id", "source"), "doc_id").groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.max("target").alias("target")).collect()
+    for r in per_source:
+        assert r.target == pytest.approx(targets[r.source])
+        assert r.taken == pytest.approx(r.target, rel=0.02, abs=1)
+
+
 def test_schedule_mixes_every_stretch(spark):
     sizes = spark.createDataFrame([("a", 3000), ("b", 3000), ("c", 3000)], "source string, size long")
     sources = source_mix.source_targets(sizes)
@@ -123,6 +138,18 @@ def test_blocks_of_recurring_lines_are_removed_whole_but_changed_copies_stay(spa
     assert all(found[200 + k].kept for k in range(40))
 
 
+def test_verdicts_do_not_depend_on_how_stored_tables_are_read(spark):
+    pick = random.Random(4)
+    rows = [(k, " ".join(f"w{pick.randrange(10 ** 9)}" for _ in range(k % 100)), "host") for k in range(400)]
+    partition_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    found = line_quality.judge_quality(spark, frame(spark, rows).repartition(6))
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # what more cores do to small tables
+        assert all((r.n_words, r.kept) == (r.doc_id % 100, r.doc_id % 100 >= 50) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", partition_bytes)
+
+
 def test_documents_without_ids_are_judged_and_mixed_one_by_one(spark):
     good = " ".join(f"w{k}" for k in range(100))
     docs = frame(spark, [(None, good, "a"), (None, "too short", "a"), (None, None, "a")])
