@@ -110,6 +110,8 @@ def most_frequent(counts: DataFrame, limit: int, by: list[str]) -> DataFrame:
     """For each value of ``by``, the rows with the highest counts, at most ``limit``.
 
     Counts are compared in steps of a quarter of a power of two; rows of one step stay or go together.
+    The least count never falls from one value of ``by`` to the next. A longer sequence is at most as
+    frequent as the shorter one in it, so the shorter ones of all that are kept by level are kept too.
     """
     counts = counts.withColumn("step", F.floor(4 * F.log2("count")).cast("int"))
     left: dict[tuple, int] = {}
@@ -118,8 +120,11 @@ def most_frequent(counts: DataFrame, limit: int, by: list[str]) -> DataFrame:
         left[tuple(key)] = left.get(tuple(key), limit) - rows
         if left[tuple(key)] >= 0:
             least[tuple(key)] = step
-    kept = F.lit(False)
-    for key, step in least.items():
+    kept, step = F.lit(False), -1
+    for key in sorted(left):
+        if key not in least:
+            break
+        step = max(step, least[key])
         here = F.col("step") >= step
         for column, value in zip(by, key):
             here &= F.col(column) == value

@@ -190,13 +190,13 @@ def select(root: Element) -> list[Element]:
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    for node in path:
-        if node.name in ("article", "main"):
-            return [node]
+    # An element that is marked as the article stays whole. What stands beside it is judged all the
+    # same, but for the headline, which is short.
+    path = path[next((k for k, n in enumerate(path) if n.name in ("article", "main")), 0):]
     threshold = min(n.density for n in path)
-    chosen = {id(best)}
+    chosen = {id(path[0])}
     for node in path[1:]:
-        chosen.update(id(c) for c in node.children() if c not in path and c.density >= threshold)
+        chosen.update(id(c) for c in node.children() if c not in path and (c.density >= threshold or c.name == "h1"))
     return [n for n in order if id(n) in chosen]
 
 

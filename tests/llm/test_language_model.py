@@ -85,6 +85,17 @@ def test_tree_matches_plain_version(depth):
     assert found == pytest.approx([plain_bits(training, t, depth) for t in texts], rel=1e-4)
 
 
+def test_a_small_tree_keeps_the_shorter_contexts_of_all_it_holds(spark):
+    pick = random.Random(6)
+    texts = [("".join(pick.choice("aaaabbbcd ef") for _ in range(300)).encode(),) for _ in range(40)]
+    counts = context_tree.count_sequences(spark.createDataFrame(texts, "text binary"), 4).cache()
+    for limit in (5, 60, 500):
+        nodes = context_tree.fit_tree(counts, 4, limit).nodes
+        assert len(nodes[0])
+        for shorter, longer in zip(nodes, nodes[1:]):
+            assert np.isin(longer >> 8, shorter).all()
+
+
 def test_probabilities_of_the_next_byte_add_up_to_one():
     tree = tree_of([b"the cat sat on the mat", b"the end"], 3)
     for before in (b"the", b"xyz", b"at "):

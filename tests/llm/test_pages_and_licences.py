@@ -102,3 +102,13 @@ def test_licence_notices_of_several_parts(spark, version):
     docs = spark.createDataFrame([(k, notice.format(a, b, version)) for k, (a, b) in enumerate([";;", ":,", ";,"])],
                                  "doc_id long, text string")
     assert [r.licences for r in licence_scan.scan_licences(docs).collect()] == [[f"GPL-{version}.0-or-later"]] * 3
+
+
+def test_text_beside_the_article_element_is_kept():
+    words = "word " * 60
+    body = f"<p>Body {words}</p>" * 12
+    side = "<div><a href=a>Other news</a> <a href=b>More</a></div>"
+    page = f"<body><div><h1>The headline</h1><p>Lead {words}</p><article>{body}</article>{side}</div></body>"
+    assert [t.split()[0] for t in text_density.main_text(page).split("\n\n")] == ["The", "Lead", *["Body"] * 12]
+    page = f"<body><div><article><h2>First</h2>{body}</article></div><div><article><h2>Second</h2>{body}</article></div>{side}</body>"
+    assert [t.split()[0] for t in text_density.main_text(page).split("\n\n")] == ["First", *["Body"] * 12, "Second", *["Body"] * 12]
