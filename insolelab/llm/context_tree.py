@@ -5,9 +5,10 @@ the bytes before it, up to a depth. Every context keeps a Krichevsky-Trofimov es
 mixes the estimates of all depths: a context's weight says how well its own estimate explains the
 training data compared with those of the longer contexts below it.
 
-The counts come from the whole corpus and stay on the cluster. The model that is sent to the tasks
-has a fixed size: of each depth it holds the contexts seen most often. The data of the others is
-not lost; each context has one joint estimate for all its longer contexts that are left out.
+The counts come from the whole corpus and stay on the cluster, and so does the tree, which grows with
+the corpus. It is worked out in shards: contexts that share their latest three bytes are in one shard,
+and the few shorter ones are above all shards. Tasks that score texts hold the contexts seen most often.
+Whatever else a text needs is looked up in the shards, so that its score is that of the whole tree.
 """
 
 from __future__ import annotations
@@ -17,12 +18,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEPTH = 5
-#: Sequences of context and byte that the model holds of each depth, at most.
+#: Sequences of context and byte of each depth that tasks hold, at most; the others are looked up.
 MAX_SEQUENCES = 1 << 19
+#: Contexts of fewer bytes than this are above the shards.
+SHARD_DEPTH = 3
+#: Sequences in a shard, on average.
+SHARD_SEQUENCES = 200_000
 #: Ends a text and stands before its start; no UTF-8 text holds this byte.
 END = b"\xff"
 #: Bytes of text that are worked on together.
@@ -38,6 +43,15 @@ class Tree(NamedTuple):
     ones: list[np.ndarray]
 
 
+class Shorter(NamedTuple):
+    """The tree above the shards, and what its longest contexts pass on: the probability mixed so far,
+    and the share that is left for longer contexts."""
+
+    tree: Tree
+    mixed: np.ndarray
+    share: np.ndarray
+
+
 def sequences(texts: Iterable[bytes], depth: int = DEPTH) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every byte of the texts with the bytes before it, and the text's index, in bounded chunks.
 
@@ -106,17 +120,17 @@ def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return values, np.bincount(place, np.concatenate([c for _, c in parts]), len(values)).astype(np.int64)
 
 
-def most_frequent(counts: DataFrame, limit: int, by: list[str]) -> DataFrame:
-    """For each value of ``by``, the rows with the highest counts, at most ``limit``.
+def is_frequent(counts: DataFrame, limit: int, by: list[str]) -> Column:
+    """Whether a row is among those with the highest counts, at most ``limit`` for each value of ``by``.
 
     Counts are compared in steps of a quarter of a power of two; rows of one step stay or go together.
     The least count never falls from one value of ``by`` to the next. A longer sequence is at most as
-    frequent as the shorter one in it, so the shorter ones of all that are kept by level are kept too.
+    frequent as the shorter one in it, so the shorter ones of all that are frequent by level are frequent too.
     """
-    counts = counts.withColumn("step", F.floor(4 * F.log2("count")).cast("int"))
+    steps = F.floor(4 * F.log2("count")).cast("int")
     left: dict[tuple, int] = {}
     least: dict[tuple, int] = {}
-    for *key, step, rows in counts.groupBy(*by, "step").count().orderBy(F.desc("step")).collect():
+    for *key, step, rows in counts.groupBy(*by, steps.alias("step")).count().orderBy(F.desc("step")).collect():
         left[tuple(key)] = left.get(tuple(key), limit) - rows
         if left[tuple(key)] >= 0:
             least[tuple(key)] = step
@@ -125,52 +139,134 @@ def most_frequent(counts: DataFrame, limit: int, by: list[str]) -> DataFrame:
         if key not in least:
             break
         step = max(step, least[key])
-        here = F.col("step") >= step
+        here = steps >= step
         for column, value in zip(by, key):
             here &= F.col(column) == value
         kept |= here
-    return counts.where(kept).drop("step")
-
-
-def fit_tree(counts: DataFrame, depth: int = DEPTH, max_sequences: int = MAX_SEQUENCES) -> Tree:
-    """The weighted tree from ``count_sequences``; at most ``max_sequences`` per depth reach the driver."""
-    table = most_frequent(counts, max_sequences, ["level"]).toArrow()
-    level, found, count = (table.column(c).to_numpy() for c in ("level", "sequence", "count"))
-    return build_tree([(found[level == d], count[level == d]) for d in range(depth + 1)])
+    return kept
 
 
 def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> Tree:
     """The weighted tree from the sequences of every depth and their counts."""
-    nodes, zeros, ones = zip(*(_binary_counts(found, count, d) for d, (found, count) in enumerate(levels)))
-    depth = len(levels) - 1
-    above = [None, *(np.minimum(np.searchsorted(nodes[d - 1], nodes[d] >> 8), len(nodes[d - 1]) - 1)
-                     for d in range(1, depth + 1))]
-    # From the longest contexts up: how likely the training data is under each context and all below.
-    rest = [(z.copy(), o.copy()) for z, o in zip(zeros, ones)]
-    below = [np.zeros(len(n)) for n in nodes]
-    weight = [np.ones(len(n)) for n in nodes]
-    for d in range(depth, -1, -1):
-        own = _block_log_probability(zeros[d], ones[d])
-        if d < depth:
-            longer = below[d] + _block_log_probability(*rest[d])
-            weight[d] = 1 / (1 + np.exp(np.clip(longer - own, -700, 700)))
-            own = np.logaddexp(own, longer) - np.log(2)
+    return _spread(_Counts(levels, 0), None).tree
+
+
+class _Counts:
+    """Binary contexts of consecutive depths with their zeros and ones, and how the tree weighs them.
+
+    ``weight`` says how well each context explains its data, compared with the longer ones below it, and
+    ``explained`` how likely all data is under each of the shortest contexts. Where the longest ones are
+    continued in shards, ``below`` is what those explain.
+    """
+
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], first: int, below: tuple[np.ndarray, np.ndarray] | None = None) -> None:
+        self.nodes, self.zeros, self.ones = zip(*(_binary_counts(*level, first + d) for d, level in enumerate(levels)))
+        self.above = [None, *(np.searchsorted(shorter, longer >> 8) for shorter, longer in zip(self.nodes, self.nodes[1:]))]
+        self.weight = [np.ones(len(n)) for n in self.nodes]
+        longer = None
+        if below is not None:
+            longer = np.bincount(np.searchsorted(self.nodes[-1], below[0]), below[1], len(self.nodes[-1]))
+        for d in range(len(levels) - 1, -1, -1):
+            self.explained = _block_log_probability(self.zeros[d], self.ones[d])
+            if longer is not None:
+                self.weight[d] = 1 / (1 + np.exp(np.clip(longer - self.explained, -700, 700)))
+                self.explained = np.logaddexp(self.explained, longer) - np.log(2)
+            if d:
+                longer = np.bincount(self.above[d], self.explained, len(self.nodes[d - 1]))
+
+
+def _spread(counts: _Counts, shorter: Shorter | None) -> Shorter:
+    """From the shortest contexts down: the mixed estimate if a context is the longest that is known."""
+    mixed, share, stop = np.zeros(len(counts.nodes[0])), np.ones(len(counts.nodes[0])), []
+    if shorter is not None:
+        place = np.searchsorted(shorter.tree.nodes[-1], counts.nodes[0] >> 8)
+        mixed, share = shorter.mixed[place], shorter.share[place]
+    for d, weight in enumerate(counts.weight):
         if d:
-            size = len(nodes[d - 1])
-            below[d - 1] += np.bincount(above[d], own, size)
-            for part, taken in zip(rest[d - 1], (zeros[d], ones[d])):
-                part -= np.bincount(above[d], taken, size)
-                np.maximum(part, 0, out=part)
-    # From the shortest down: the mixed estimate if the context is the longest that is known.
-    mixed, share, stop = np.zeros(len(nodes[0])), np.ones(len(nodes[0])), []
-    for d in range(depth + 1):
-        own = (ones[d] + 0.5) / (zeros[d] + ones[d] + 1)
-        others = (rest[d][1] + 0.5) / (rest[d][0] + rest[d][1] + 1)
-        stop.append((mixed + share * (weight[d] * own + (1 - weight[d]) * others)).astype(np.float32))
-        if d < depth:
-            mixed = (mixed + share * weight[d] * own)[above[d + 1]]
-            share = (share * (1 - weight[d]))[above[d + 1]]
-    return Tree(list(nodes), stop)
+            mixed, share = mixed[counts.above[d]], share[counts.above[d]]
+        mixed = mixed + share * weight * (counts.ones[d] + 0.5) / (counts.zeros[d] + counts.ones[d] + 1)
+        share = share * (1 - weight)
+        stop.append((mixed + share / 2).astype(np.float32))
+    return Shorter(Tree(list(counts.nodes), stop), mixed, share)
+
+
+def _by_level(table: pa.Table, levels: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    level, found, count = (table.column(c).to_numpy() for c in ("level", "sequence", "count"))
+    return [(found[level == d], count[level == d]) for d in levels]
+
+
+class ShardedTree:
+    """The weighted tree of all counted sequences, from ``count_sequences``; ``counts`` must be stored."""
+
+    def __init__(self, counts: DataFrame, depth: int = DEPTH, shard_sequences: int = SHARD_SEQUENCES) -> None:
+        if not 0 < depth <= 5:
+            raise ValueError("contexts have one to five bytes, as a sequence must fit into 48 bits")
+        self.depth, self.inner = depth, range(SHARD_DEPTH, depth + 1)
+        self.shards = max(1, -(-counts.where(F.col("level") >= SHARD_DEPTH).count() // shard_sequences))
+        self.counts = counts.where(F.col("level") >= SHARD_DEPTH).withColumn("shard", self._shard(F.col("sequence"), F.col("level")))
+        inner = self.inner
+
+        def explain(table: pa.Table) -> pa.Table:
+            found = _Counts(_by_level(table, inner), SHARD_DEPTH)
+            nodes, place = np.unique(found.nodes[0] >> 8, return_inverse=True)
+            return pa.table({"node": nodes, "explained": np.bincount(place, found.explained, len(nodes))})
+
+        below = None
+        if self.inner:
+            # One row for each context of two bytes and bits of the next, at most 2 ** 24.
+            rows = self.counts.groupBy("shard").applyInArrow(explain, "node long, explained double").toArrow()
+            below = rows.column("node").to_numpy(), rows.column("explained").to_numpy()
+        top = counts.where(F.col("level") < SHARD_DEPTH).toArrow()  # at most 2 ** 24 sequences of each level
+        self.shorter = _spread(_Counts(_by_level(top, range(min(SHARD_DEPTH, depth + 1))), 0, below), None)
+
+    def _shard(self, sequence: Column, level: Column | int) -> Column:
+        """Sequences whose contexts share their latest bytes are in one shard."""
+        shorter = F.call_function("shiftright", sequence, (8 * (F.lit(level) - SHARD_DEPTH)).cast("int"))
+        return F.pmod(F.xxhash64(shorter.bitwiseAND((1 << 8 * SHARD_DEPTH) - 1)), F.lit(self.shards))
+
+    def frequent(self, max_sequences: int = MAX_SEQUENCES) -> Tree:
+        """The part of the tree that tasks hold: the contexts of the most frequent sequences."""
+        if not self.inner:
+            return self.shorter.tree
+        shorter, inner = self.counts.sparkSession.sparkContext.broadcast(self.shorter), self.inner
+
+        def pick(table: pa.Table) -> pa.Table:
+            tree = _spread(_Counts(_by_level(table, inner), SHARD_DEPTH), shorter.value).tree
+            wanted = _by_level(table.filter(table.column("held")), inner)
+            parts = [(np.full(0, 0), np.full(0, 0), np.full(0, 0, np.float32))]
+            for d, nodes, ones, held in zip(inner, tree.nodes, tree.ones, wanted):
+                known = np.isin(nodes, _binary_counts(*held, d)[0])
+                parts.append((np.full(known.sum(), d), nodes[known], ones[known]))
+            level, node, one = (np.concatenate(p) for p in zip(*parts))
+            return pa.table({"level": level, "node": node, "one": one})
+
+        held = self.counts.withColumn("held", is_frequent(self.counts, max_sequences, ["level"]))
+        table = held.groupBy("shard").applyInArrow(pick, "level long, node long, one float").toArrow()
+        level, node, one = (table.column(c).to_numpy() for c in ("level", "node", "one"))
+        nodes, ones = list(self.shorter.tree.nodes), list(self.shorter.tree.ones)
+        for d in inner:
+            here = np.flatnonzero(level == d)
+            here = here[np.argsort(node[here])]
+            nodes.append(node[here])
+            ones.append(one[here])
+        return Tree(nodes, ones)
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """``sequence`` and the ``bits`` that the whole tree needs for its byte, for distinct sequences of full depth."""
+        shorter, inner = self.counts.sparkSession.sparkContext.broadcast(self.shorter), self.inner
+
+        def find(counted: pa.Table, asked: pa.Table) -> pa.Table:
+            found = asked.column("sequence").to_numpy()
+            nodes, ones = list(shorter.value.tree.nodes), list(shorter.value.tree.ones)
+            if len(counted) and len(found):
+                tree = _spread(_Counts(_by_level(counted, inner), SHARD_DEPTH), shorter.value).tree
+                nodes, ones = nodes + tree.nodes, ones + tree.ones
+            elif inner:
+                nodes, ones = nodes + [np.zeros(0, np.int64)] * len(inner), ones + [np.zeros(0, np.float32)] * len(inner)
+            return pa.table({"sequence": found, "bits": code_lengths(Tree(nodes, ones), found)[0]})
+
+        wanted = wanted.withColumn("shard", self._shard(F.col("sequence"), self.depth) if self.inner else F.lit(0).cast("long"))
+        return self.counts.groupBy("shard").cogroup(wanted.groupBy("shard")).applyInArrow(find, "sequence long, bits double")
 
 
 def _binary_counts(found: np.ndarray, count: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -199,39 +295,60 @@ def _block_log_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-def code_lengths(tree: Tree, found: np.ndarray) -> np.ndarray:
-    """Bits needed for the byte of every sequence; a context that is not in the tree is shortened."""
+def code_lengths(tree: Tree, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bits needed for the byte of every sequence, and whether the tree holds its whole context for all of them.
+
+    A context that is not in the tree is shortened.
+    """
     depth = len(tree.nodes) - 1
     byte, before = found >> (8 * depth), found & ((1 << 8 * depth) - 1)
-    bits = np.zeros(len(found))
+    bits, whole = np.zeros(len(found)), np.ones(len(found), bool)
     for bit in range(8):
         start = (1 << bit) | (byte >> (8 - bit))
         one = np.full(len(found), 0.5)
         open_ = np.arange(len(found))
         for d in range(depth, -1, -1):
             nodes = tree.nodes[d]
-            if not len(nodes) or not len(open_):
-                continue
-            wanted = (start[open_] << (8 * d)) | (before[open_] >> (8 * (depth - d)))
-            place = np.minimum(np.searchsorted(nodes, wanted), len(nodes) - 1)
-            known = nodes[place] == wanted
-            one[open_[known]] = tree.ones[d][place[known]]
-            open_ = open_[~known]
+            if len(nodes) and len(open_):
+                wanted = (start[open_] << (8 * d)) | (before[open_] >> (8 * (depth - d)))
+                place = np.minimum(np.searchsorted(nodes, wanted), len(nodes) - 1)
+                known = nodes[place] == wanted
+                one[open_[known]] = tree.ones[d][place[known]]
+                open_ = open_[~known]
+            if d == depth:
+                whole[open_] = False
         bits -= np.log2(np.where((byte >> (7 - bit)) & 1, one, 1 - one))
-    return bits
+    return bits, whole
+
+
+class Coded(NamedTuple):
+    """Bits for each text but for the sequences that are not in the tree as a whole: those, and their texts."""
+
+    bits: np.ndarray
+    owners: np.ndarray
+    sequences: np.ndarray
+    times: np.ndarray
 
 
-def text_code_lengths(tree: Tree, texts: list[bytes]) -> np.ndarray:
-    """Bits that the model needs for each text, its end included."""
+def text_code_lengths(tree: Tree, texts: list[bytes]) -> Coded:
+    """Bits that the model needs for each text, its end included, as far as the tree holds its contexts."""
     total = np.zeros(len(texts))
+    missing = [np.zeros((0, 3), np.int64)]
     for found, owner in sequences(texts, len(tree.nodes) - 1):
         # Equal sequences need equal bits, so each is looked up once. Sorting them together with the
         # place of their text keeps the way back.
         first = owner[0]
         joined = np.sort((found << np.uint64(16)) | (owner - first).astype(np.uint64))
-        found = (joined >> np.uint64(16)).astype(np.int64)
+        found, owner = (joined >> np.uint64(16)).astype(np.int64), (joined & np.uint64(0xFFFF)).astype(np.int64)
         starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
-        bits = np.repeat(code_lengths(tree, found[starts]), np.diff(np.append(starts, len(found))))
-        sums = np.bincount((joined & np.uint64(0xFFFF)).astype(np.int64), bits)
+        bits, whole = code_lengths(tree, found[starts])
+        size = np.diff(np.append(starts, len(found)))
+        sums = np.bincount(owner, np.repeat(np.where(whole, bits, 0.0), size))
         total[first: first + len(sums)] += sums
-    return total
+        rare = joined[np.repeat(~whole, size)]
+        if len(rare):
+            rare, times = np.unique(rare, return_counts=True)
+            missing.append(np.column_stack([(rare & np.uint64(0xFFFF)).astype(np.int64) + first, (rare >> np.uint64(16)).astype(np.int64), times]))
+    table = np.concatenate(missing)
+    table = table[np.argsort(table[:, 0], kind="stable")]
+    return Coded(total, table[:, 0], table[:, 1], table[:, 2])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insolelab.llm.context_tree import DEPTH, MAX_SEQUENCES, count_sequences, fit_tree, most_frequent, text_code_lengths
+from insolelab.llm.context_tree import DEPTH, MAX_SEQUENCES, ShardedTree, count_sequences, is_frequent, text_code_lengths
 from insolelab.llm.texts import small_batches, stored, text_bytes
 
 #: Words whose counts every task gets; the rest are looked up with a join.
@@ -68,6 +68,9 @@ def score_documents(spark: SparkSession, docs: DataFrame, depth: int = DEPTH, ma
                     max_words: int = MAX_WORDS) -> DataFrame:
     """Log10 probability of every document under the byte model and under the word baseline.
 
+    Tasks hold the ``max_sequences`` most frequent sequences of each depth and the ``max_words`` most
+    frequent words. The others are looked up, so these numbers do not change any score.
+
     Both read a text with A-Z as a-z and white space runs as one space, and count its end. Reads
     ``doc_id`` and ``text``; other columns are ignored. Returns one row per row of ``docs``:
     ``doc_id``, ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (those seen in
@@ -80,12 +83,13 @@ def score_documents(spark: SparkSession, docs: DataFrame, depth: int = DEPTH, ma
     with small_batches(spark, BATCH_ROWS):
         words = stored(spark, count_words(training), "word-counts")
     n, v = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = most_frequent(words, max_words, []).toArrow()
+    common = words.where(is_frequent(words, max_words, [])).toArrow()
     common = spark.sparkContext.broadcast(dict(zip(common.column("word").to_pylist(), common.column("count").to_pylist())))
     normal = training.select("text").mapInArrow(_normal_text, "text binary")
     with small_batches(spark, BATCH_ROWS):
         counts = stored(spark, count_sequences(normal, depth), "sequence-counts")
-    tree = spark.sparkContext.broadcast(fit_tree(counts, depth, max_sequences))
+    whole_tree = ShardedTree(counts, depth)
+    tree = spark.sparkContext.broadcast(whole_tree.frequent(max_sequences))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count_of = common.value.get
@@ -105,18 +109,21 @@ def score_documents(spark: SparkSession, docs: DataFrame, depth: int = DEPTH, ma
                 rare_words.extend(rest)
                 rare_times.extend(rest.values())
                 rare_ends.append(len(rare_words))
-            bits = text_code_lengths(tree.value, normal)
+            coded = text_code_lengths(tree.value, normal)
             size = np.array([len(t) + 1 for t in normal])
             rare = pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.StructArray.from_arrays(
                 [pa.array(rare_words, pa.binary()), pa.array(rare_times, pa.int64())], names=["word", "times"]))
+            missing = pa.ListArray.from_arrays(
+                pa.array(np.searchsorted(coded.owners, np.arange(len(normal) + 1)), pa.int32()), pa.StructArray.from_arrays(
+                    [pa.array(coded.sequences), pa.array(coded.times)], names=["sequence", "times"]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(logs, pa.float64()), pa.array(bits * -math.log10(2)), pa.array(bits / size), rare],
-                names=["doc_id", "held_out", "n_tokens", "known", "logs", "score", "bits_per_byte", "rare"])
+                 pa.array(logs, pa.float64()), pa.array(coded.bits), pa.array(size), rare, missing],
+                names=["doc_id", "held_out", "n_tokens", "known", "logs", "bits", "n_bytes", "rare", "missing"])
 
     scored = texts.mapInArrow(
-        run, "doc_id long, held_out boolean, n_tokens long, known long, logs double, score double, "
-             "bits_per_byte double, rare array<struct<word: binary, times: long>>")
+        run, "doc_id long, held_out boolean, n_tokens long, known long, logs double, bits double, n_bytes long, "
+             "rare array<struct<word: binary, times: long>>, missing array<struct<sequence: long, times: long>>")
     with small_batches(spark, BATCH_ROWS):
         scored = stored(spark, scored.withColumn("row_id", F.monotonically_increasing_id()), "scored-texts")
     common.destroy()
@@ -126,9 +133,13 @@ def score_documents(spark: SparkSession, docs: DataFrame, depth: int = DEPTH, ma
     looked_up = looked_up.groupBy("row_id").agg(
         F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("more_known"),
         F.sum(F.col("times") * F.log10(seen + ADDED)).alias("more_logs"))
+    missing = scored.select("row_id", F.explode("missing").alias("at")).select("row_id", "at.*")
+    found = stored(spark, whole_tree.look_up(missing.select("sequence").distinct()), "rare-sequences")
+    more_bits = missing.join(found, "sequence").groupBy("row_id").agg(F.sum(F.col("times") * F.col("bits")).alias("more_bits"))
     total = math.log10(n + ADDED * (v + 1))
-    return scored.drop("rare").join(looked_up, "row_id", "left").select(
+    bits = F.col("bits") + F.coalesce("more_bits", F.lit(0.0))
+    return scored.drop("rare", "missing").join(looked_up, "row_id", "left").join(more_bits, "row_id", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * total).alias("base_score"),
-        "score", "bits_per_byte")
+        (bits * -math.log10(2)).alias("score"), (bits / F.col("n_bytes")).alias("bits_per_byte"))
