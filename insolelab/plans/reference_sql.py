@@ -13,6 +13,7 @@ from insolelab.schema import (
     PRESSURE_CHANNELS,
     SENSOR_CHANNELS,
     SENSORS,
+    SHEET_ROW_SCHEMA,
     STATISTICS,
     TEMPERATURE_CHANNELS,
 )
@@ -116,6 +117,8 @@ LEFT JOIN (SELECT recording_id, count(*) AS cnt FROM sheet_rows GROUP BY recordi
 
 SPREADSHEET_SCAN = CLEANED_SAMPLES_CTES + "\nSELECT * FROM scanned"
 
+STORED_SAMPLES = f"SELECT DISTINCT {', '.join(SHEET_ROW_SCHEMA.names)} FROM sheet_rows"
+
 QUARANTINED_SAMPLES = (
     CLEANED_SAMPLES_CTES
     + f"""

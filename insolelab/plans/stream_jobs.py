@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from insolelab.sources import storage
 from insolelab.sources.feature_store import new_store_root
 from insolelab.sources.tables import table_path
-from insolelab.streaming import feature_ingest, model_metrics
+from insolelab.streaming import feature_ingest, model_metrics, sample_store
 
 
 def _table_source(spark: SparkSession, data_dir: str, name: str, root: str) -> tuple[str, str, str]:
@@ -30,3 +30,9 @@ def streaming_model_metrics(spark: SparkSession, data_dir: str, root: str | None
     every available log has been processed."""
     root = root or new_store_root(spark, "metrics-stream")
     return model_metrics.run_to_completion(spark, *_table_source(spark, data_dir, "model_scores", root))
+
+
+def compact_sample_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store ``sheet_rows`` as it streams in, merging small batches meanwhile; returns every sample once."""
+    root = root or new_store_root(spark, "sample-store")
+    return sample_store.run_to_completion(spark, *_table_source(spark, data_dir, "sheet_rows", root))

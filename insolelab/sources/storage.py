@@ -75,6 +75,12 @@ def file_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below ``path``."""
+    fs, p = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     fs, p = _fs_and_path(spark, path)

@@ -1,11 +1,14 @@
 import os
+import random
 
 import duckdb
 
 from insolelab.plans import reference_sql as ref
 from insolelab.plans import stored_reference_sql as sref
 from insolelab.plans import stream_jobs
-from insolelab.streaming import feature_ingest, model_metrics
+from insolelab.schema import SHEET_ROW_SCHEMA
+from insolelab.sources.feature_store import latest_version
+from insolelab.streaming import feature_ingest, model_metrics, sample_store
 from tests.conftest import compare_with_sql, data_dir
 
 SF = "sf0.001"
@@ -71,3 +74,86 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, scratch):
     compare_with_sql(stream_jobs.streaming_feature_ingest(spark, folder), data_dir("sf0.001"), ref.FEATURE_TABLES)
     compare_with_sql(stream_jobs.streaming_model_metrics(spark, folder), data_dir("sf0.001"),
                      sref.CLASSIFICATION_METRICS)
+
+
+def test_merges_keep_few_folders_and_rewrite_rows_seldom():
+    pick = random.Random(1)
+    folders, rewritten, stored = [], 0, 0
+    for _ in range(2000):
+        size = pick.randint(1, 9)
+        folders, stored = [*folders, size], stored + size
+        if due := sample_store.due_for_merge(folders):
+            rewritten += sum(folders[-due:])
+            folders = [*folders[:-due], sum(folders[-due:])]
+        assert len(folders) <= stored.bit_length() and sum(folders) == stored
+    assert rewritten <= 2 * stored * stored.bit_length()
+
+
+def test_sample_store_merges_between_batches_and_after_a_restart(spark, scratch):
+    source, root = os.path.join(scratch, "rows"), os.path.join(scratch, "store")
+    files = _split_into_files("sheet_rows", os.path.join(scratch, "all"), 6)
+    os.makedirs(source)
+    for f in files[:4]:
+        os.link(f, os.path.join(source, os.path.basename(f)))
+    query = sample_store.start(spark, source, root, max_files_per_trigger=1)
+    sample_store.merge_while_running(spark, query, root, seconds=0.2)
+    before = sample_store.read_samples(spark, root)
+    rows = before.count()
+    sample_store.merge(spark, root, whole=True)
+    assert before.count() == sample_store.read_samples(spark, root).count() == rows
+    for f in files[4:]:
+        os.link(f, os.path.join(source, os.path.basename(f)))
+    out = sample_store.run_to_completion(spark, source, root, max_files_per_trigger=1)
+    compare_with_sql(out, data_dir(SF), ref.STORED_SAMPLES)
+    assert len(latest_version(spark, root).batches) == 1
+    assert sample_store.merge(spark, root, whole=True) == []
+
+
+def _samples(spark, *keys):
+    return spark.createDataFrame([(1, k, *[None] * (len(SHEET_ROW_SCHEMA) - 2)) for k in keys], SHEET_ROW_SCHEMA)
+
+
+def _row_numbers(spark, root):
+    return sorted(r.row_no for r in sample_store.read_samples(spark, root).collect())
+
+
+def test_batches_arrive_during_a_merge_and_repeated_ones_are_known(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, "store")
+    assert _row_numbers(spark, root) == []
+    sample_store.append(_samples(spark, 1, 2), root, 0)
+    sample_store.append(_samples(spark, 2, 3), root, 1)
+    plain = sample_store.distinct_by_key
+
+    def interrupted(rows, keys):
+        monkeypatch.setattr(sample_store, "distinct_by_key", plain)
+        sample_store.append(_samples(spark, 3, 4), root, 2)
+        assert _row_numbers(spark, root) == [1, 2, 3, 4]
+        return plain(rows, keys)
+
+    monkeypatch.setattr(sample_store, "distinct_by_key", interrupted)
+    assert len(sample_store.merge(spark, root, whole=True)) == 2
+    kinds = [name.split("-")[0] for name in latest_version(spark, root).batches]
+    assert kinds == [sample_store.MERGED, sample_store.BATCH]
+    # A restarted stream repeats its last batch; a stopped run left rows that no version names.
+    sample_store.append(_samples(spark, 3, 4), root, 2)
+    _samples(spark, 9).write.orc(f"{root}/batch-000000000003-stopped")
+    assert len(latest_version(spark, root).batches) == 2
+    sample_store.merge(spark, root, whole=True)
+    sample_store.append(_samples(spark, 3, 4), root, 2)
+    assert _row_numbers(spark, root) == [1, 2, 3, 4]
+
+
+def test_of_two_merges_at_once_only_one_counts(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, "store")
+    for number in range(2):
+        sample_store.append(_samples(spark, number), root, number)
+    plain = sample_store.distinct_by_key
+
+    def overtaken(rows, keys):
+        monkeypatch.setattr(sample_store, "distinct_by_key", plain)
+        assert len(sample_store.merge(spark, root)) == 2
+        return plain(rows, keys)
+
+    monkeypatch.setattr(sample_store, "distinct_by_key", overtaken)
+    assert sample_store.merge(spark, root) == []
+    assert _row_numbers(spark, root) == [0, 1]
