@@ -45,3 +45,15 @@ def repeated_recordings(fingerprints: DataFrame) -> DataFrame:
         (F.min("label") != F.max("label")).alias("mixed_labels"))
     return spread_lookup(fingerprints, groups, same, spread_by="recording_id").select(
         "recording_id", "first_id", "recordings", "mixed_labels")
+
+
+def already_held(delivered: DataFrame, held: DataFrame) -> DataFrame:
+    """The recordings of a delivery that repeat a held one, or one with a smaller id in the same delivery.
+
+    Both inputs are fingerprints as of :func:`sample_fingerprints`. Column: recording_id.
+    """
+    same = ["samples", *_SUMS]
+    groups = delivered.groupBy(*same).agg(F.min("recording_id").alias("first_id")).join(
+        held.select(*same).distinct().withColumn("is_held", F.lit(True)), same, "left")
+    return spread_lookup(delivered, groups, same, spread_by="recording_id").where(
+        F.col("is_held").isNotNull() | (F.col("recording_id") > F.col("first_id"))).select("recording_id")

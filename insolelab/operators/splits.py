@@ -70,3 +70,14 @@ def random_split(eligible: DataFrame, seed: int = DEFAULT_SEED, fraction: float
 def class_distribution(split: DataFrame) -> DataFrame:
     """Rows per modality, split and label. Columns: modality, split, label, count."""
     return split.groupBy("modality", "split", "label").agg(F.count(F.lit(1)).alias("count"))
+
+
+def participant_folds(workbooks: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A fold from 1 to ``folds`` for every recording, the same for all recordings of a participant.
+
+    It depends on the seed and the participant alone. A recording without a subject code is a
+    participant of its own. Columns: recording_id, fold.
+    """
+    participant = F.coalesce(F.concat(F.lit("subject "), "subject_code"), F.concat(F.lit("recording "), "recording_id"))
+    fold = F.pmod(unit_hash(seed, participant), F.lit(folds)) + 1
+    return workbooks.select("recording_id", fold.cast("int").alias("fold"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,20 +98,58 @@ nearest_neighbours = _model_job("nearest_neighbours")
 constant_baseline = _model_job("constant_baseline")
 
 
-def score_recordings(spark: SparkSession, data_dir: str, feature_set: str = DEFAULT_FEATURE_SET) -> DataFrame:
-    """Screen freshly built recordings with a logistic regression trained on the whole archive.
+def score_features(spark: SparkSession, data_dir: str, features: dict[str, DataFrame],
+                   feature_set: str = DEFAULT_FEATURE_SET) -> DataFrame:
+    """Screen feature rows, given by modality, with logistic regressions trained on the whole archive.
 
-    One model per modality. Columns: recording_id, modality, label, probability, prediction.
+    Columns: recording_id, modality, label, probability, prediction.
     """
     stored = read_table(spark, data_dir, "stored_features")
     archive, n = splits.eligible_rows(stored), stored.count()
-    data = CohortData.from_dir(spark, data_dir)
     scored = []
-    for modality, rows in (("temperature", data.temperature_features()), ("pressure", data.pressure_features())):
+    for modality, rows in features.items():
         train = _in_fixed_order(archive.filter(F.col("modality") == modality), n)
         scores = classifiers.logistic_probabilities(train, rows, feature_set_columns(modality, feature_set))
         scored.append(scores.withColumn("modality", F.lit(modality)))
-    return scored[0].unionByName(scored[1]).select("recording_id", "modality", "label", "probability", "prediction")
+    return reduce(DataFrame.unionByName, scored).select("recording_id", "modality", "label", "probability", "prediction")
+
+
+def score_recordings(spark: SparkSession, data_dir: str, feature_set: str = DEFAULT_FEATURE_SET) -> DataFrame:
+    """Screen freshly built recordings with the models of :func:`score_features`."""
+    data = CohortData.from_dir(spark, data_dir)
+    features = {"temperature": data.temperature_features(), "pressure": data.pressure_features()}
+    return score_features(spark, data_dir, features, feature_set)
+
+
+def cross_validate_participants(spark: SparkSession, data_dir: str, folds: int = 5, feature_set: str = DEFAULT_FEATURE_SET,
+                                seed: int = splits.DEFAULT_SEED) -> DataFrame:
+    """How well screening works on people never seen before: each recording is scored by a logistic regression
+    trained without any recording of its participant.
+
+    Participants are dealt over ``folds``. Where the other folds lack one of the labels, nothing can be
+    trained, and probability and prediction are null. :func:`evaluation.roc_curve` takes the scored rows.
+    Columns: recording_id, modality, fold, label, probability, prediction.
+    """
+    data = CohortData.from_dir(spark, data_dir)
+    folded = data.feature_rows().join(splits.participant_folds(data.workbooks, folds, seed), "recording_id")
+    rows = _in_fixed_order(folded, len(MODALITIES) * data.recordings.count())
+    labels = rows.select("modality", "fold", "label").distinct().collect()
+
+    def score(task: tuple[str, int]) -> DataFrame:
+        modality, fold = task
+        of_modality = rows.filter(F.col("modality") == modality)
+        test = of_modality.filter(F.col("fold") == fold)
+        if {r.label for r in labels if r.modality == modality and r.fold != fold} >= {0.0, 1.0}:
+            train = of_modality.filter(F.col("fold") != fold)
+            scored = classifiers.logistic_probabilities(train, test, feature_set_columns(modality, feature_set))
+        else:
+            unknown = F.lit(None).cast("double")
+            scored = test.select("recording_id", "label", unknown.alias("probability"), unknown.alias("prediction"))
+        return scored.select("recording_id", F.lit(modality).alias("modality"), F.lit(fold).alias("fold"), "label",
+                             "probability", "prediction")
+
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_FITS) as pool:
+        return reduce(DataFrame.unionByName, pool.map(score, [(m, fold) for m in MODALITIES for fold in range(1, folds + 1)]))
 
 
 def screening_roc(spark: SparkSession, data_dir: str, feature_set: str = DEFAULT_FEATURE_SET) -> DataFrame:

@@ -39,6 +39,7 @@ BATCH_ROWS = 50_000
 #: Files that a task holds in memory at a time.
 FILES_AT_ONCE = 8
 FILES_PER_TASK = 10_000
+UNREADABLE_FILES = "unreadable_files"
 #: What reading a broken or foreign file raises.
 UNREADABLE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError, ValueError, RuntimeError)
 
@@ -184,6 +185,11 @@ def _decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield from decoded
 
 
+def unreadable_files(spark: SparkSession, store_root: str) -> DataFrame:
+    """The files that :func:`decode_files` could not read: recording_id, path, problem."""
+    return spark.read.schema("recording_id long, path string, problem string").orc(f"{store_root}/{UNREADABLE_FILES}")
+
+
 def decode_files(spark: SparkSession, files: DataFrame, store_root: str) -> DataFrame:
     """Decode workbook files (``recording_id``, ``path``, ``content``) once, and return the stored rows.
 
@@ -193,7 +199,7 @@ def decode_files(spark: SparkSession, files: DataFrame, store_root: str) -> Data
     Parsing takes far longer than moving the compressed files, so they are dealt over all cores first.
     """
     tasks = max(spark.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
-    rows_path, report_path = f"{store_root}/decoded_rows", f"{store_root}/unreadable_files"
+    rows_path, report_path = f"{store_root}/decoded_rows", f"{store_root}/{UNREADABLE_FILES}"
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(setting)
     spark.conf.set(setting, str(FILES_AT_ONCE))
@@ -205,7 +211,7 @@ def decode_files(spark: SparkSession, files: DataFrame, store_root: str) -> Data
     decoded = spark.read.schema(DECODED_SCHEMA).parquet(rows_path)
     decoded.filter(F.col("problem").isNotNull()).select("recording_id", "path", "problem").write.mode(
         "errorifexists").orc(report_path)
-    unreadable = spark.read.schema("recording_id long, path string, problem string").orc(report_path).count()
+    unreadable = unreadable_files(spark, store_root).count()
     if unreadable:
         log.warning("%d files are no readable workbooks; their paths are in %s", unreadable, report_path)
     return decoded.filter(F.col("problem").isNull()).select(*SHEET_ROW_SCHEMA.names)
