@@ -8,66 +8,12 @@ used are not there for the next, so a full licence text is not also reported by
 from __future__ import annotations
 
 import re
+import zlib
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Sentences of common licences and notices, by identifier.
-SENTENCES = {
-    "mit-name": ["Released under the MIT License.", "Licensed under the MIT License.", "The MIT License (MIT)", "MIT License"],
-    "mit-grant": [
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
-        "permit persons to whom the Software is furnished to do so, subject to the following conditions:"],
-    "mit-condition": [
-        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the "
-        "Software."],
-    "bsd-name": ["Licensed under the BSD License.", "BSD 3-Clause License", "BSD 2-Clause License"],
-    "bsd-grant": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met:"],
-    "apache-name": [
-        "Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\");"],
-    "apache-limit": ["you may not use this file except in compliance with the License."],
-    "gpl-2": ["This work is licensed under the GNU General Public License, version 2."],
-    "gpl-3": ["This work is licensed under the GNU General Public License, version 3."],
-    "gpl-program": ["This program is free software;"],
-    "gpl-terms": [
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
-        "Software Foundation;"],
-    "gpl-later-2": ["either version 2 of the License, or (at your option) any later version."],
-    "gpl-later-3": ["either version 3 of the License, or (at your option) any later version."],
-} | {
-    f"gpl-terms-{version}": [
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
-        f"Software Foundation, either version {version} of the License, or (at your option) any later version."]
-    for version in (2, 3)
-} | {
-    "reserved": ["All rights reserved."],
-} | {
-    f"cc-{kind}-{version}": [f"{begin} CC {kind} {version}." for begin in ("Licensed under", "Released under")]
-    for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND") for version in ("2.0", "2.5", "3.0", "4.0")
-}
-
-#: Licences with the sentences that show them, most specific first.
-RULES = [
-    ("MIT", ["mit-name", "mit-grant", "mit-condition"]),
-    ("MIT", ["mit-grant", "mit-condition"]),
-    ("MIT", ["mit-name"]),
-    ("Apache-2.0", ["apache-name", "apache-limit"]),
-    ("Apache-2.0", ["apache-name"]),
-    ("BSD", ["bsd-name", "reserved", "bsd-grant"]),
-    ("BSD", ["bsd-grant"]),
-    ("BSD", ["bsd-name"]),
-    ("GPL-2.0", ["gpl-2"]),
-    ("GPL-3.0", ["gpl-3"]),
-    *[(f"GPL-{version}.0-or-later", ["gpl-program", *rest]) for version in (2, 3)
-      for rest in (["gpl-terms", f"gpl-later-{version}"], [f"gpl-terms-{version}"])],
-    *[(name.upper(), [name]) for name in SENTENCES if name.startswith("cc-")],
-    ("All rights reserved", ["reserved"]),
-]
+from insolelab.llm.licence_texts import RULES, SENTENCES
 
 #: A sentence ends at its mark before white space, and at an empty line.
 SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
@@ -78,23 +24,30 @@ def _normal(sentence: str) -> str:
     return re.sub(r"[\W_]+", " ", sentence.lower()).strip()
 
 
+def _sentence_table() -> Column:
+    """The known sentences as an array of small maps to identifiers; a sentence's CRC-32 gives its place."""
+    known = {_normal(sentence): f"<{name}>" for name, sentences in SENTENCES.items() for sentence in sentences}
+    slots = [{"": None} for _ in known]
+    for sentence, name in known.items():
+        slots[zlib.crc32(sentence.encode()) % len(slots)][sentence] = name
+    return F.array(*[F.create_map(*[F.lit(x).cast("string") for pair in slot.items() for x in pair]) for slot in slots])
+
+
 def _identifiers(text: Column) -> Column:
     """The known sentences of a text as one string, each identifier in angle brackets.
 
     Where a sentence is not known, its lines are looked up, as they may be sentences without a mark.
     """
-    known = {_normal(sentence): f"<{name}>" for name, sentences in SENTENCES.items() for sentence in sentences}
-    lengths = [len(s) for s in known]
-    table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    table = _sentence_table()
 
-    def look_up(parts: Column) -> Column:
-        normal = F.transform(parts, lambda s: F.trim(F.regexp_replace(F.lower(s), OTHER, " ")))
-        close = F.filter(normal, lambda s: F.length(s).between(min(lengths), max(lengths)))
-        return F.transform(close, lambda s: F.try_element_at(table, s))
+    def look_up(sentence: Column) -> Column:
+        normal = F.trim(F.regexp_replace(F.lower(sentence), OTHER, " "))
+        # Bound once by the inner function: hash and comparison need the same normal form.
+        return F.get(F.transform(F.array(normal), lambda s: F.try_element_at(
+            F.get(table, F.pmod(F.crc32(s), F.size(table)).cast("int")), s)), F.lit(0))
 
     return F.array_join(F.transform(F.split(text, SENTENCE_END), lambda s: F.coalesce(
-        F.get(look_up(F.array(s)), F.lit(0)),
-        F.when(F.contains(s, F.lit("\n")), F.array_join(look_up(F.split(s, "\n")), "")))), "")
+        look_up(s), F.when(F.contains(s, F.lit("\n")), F.array_join(F.transform(F.split(s, "\n"), look_up), "")))), "")
 
 
 def _licences(found: Column) -> Column:

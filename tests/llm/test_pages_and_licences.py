@@ -104,6 +104,44 @@ def test_licence_notices_of_several_parts(spark, version):
     assert [r.licences for r in licence_scan.scan_licences(docs).collect()] == [[f"GPL-{version}.0-or-later"]] * 3
 
 
+def test_licence_texts_and_notices(spark):
+    """Openings and notices as they stand in files, wrapped and with made-up owners."""
+    redistribution = " ".join(licence_scan.SENTENCES["bsd-grant"])
+    source, binary = (licence_scan.SENTENCES[k][0] for k in ("bsd-source", "bsd-binary"))
+    names = licence_scan.SENTENCES["bsd-names"][0]
+    bsd = f"Copyright (c) 2001, A. Owner. All rights reserved.\n\n{redistribution}\n\n1. {source}\n\n2. {binary}\n"
+    verbatim = "Everyone is permitted to copy and distribute verbatim copies\n of this license document, but changing it is not allowed.\n"
+    later = ("This {} is free software{} you can redistribute it and/or\n modify it under the terms of the GNU {} Public License\n as "
+             "published by the Free Software Foundation{} either version {} of the License,\n or (at your option) any later version.\n")
+    texts = {
+        f"BSD 3-Clause License\n\n{bsd}\n3. {names}": ["BSD-3-Clause"],
+        f"{bsd}\n3. {names}": ["BSD-3-Clause"],
+        f"BSD 2-Clause License\n\n{bsd}": ["BSD-2-Clause"],
+        bsd: ["BSD"],
+        f"   GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n {verbatim}\n Terms.\n\n{later.format('program', ':', 'General', ',', 3)}": ["GPL-3.0"],
+        f"GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999\n\n{verbatim}": ["LGPL-2.1"],
+        later.format("library", ";", "Lesser General", ";", "2.1"): ["LGPL-2.1-or-later"],
+        later.format("program", ":", "Affero General", ",", 3): ["AGPL-3.0-or-later"],
+        "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License "
+        "version 2 as\npublished by the Free Software Foundation.": ["GPL-2.0"],
+        "   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS": ["Apache-2.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed "
+        "with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free": ["Unlicense"],
+        "ISC License\n\n" + licence_scan.SENTENCES["isc"][1]: ["ISC"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licence_scan.scan_licences(docs).collect()}
+    assert [found[k] for k in range(len(texts))] == list(texts.values())
+
+
+def test_every_licence_is_named_by_each_of_its_rules(spark):
+    texts = ["\n\n".join(licence_scan.SENTENCES[s][0] for s in sentences) for _, sentences in licence_scan.RULES]
+    found = licence_scan.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licences for r in found} == {k: [name] for k, (name, _) in enumerate(licence_scan.RULES)}
+
+
 def test_text_beside_the_article_element_is_kept():
     words = "word " * 60
     body = f"<p>Body {words}</p>" * 12
