@@ -88,7 +88,10 @@ def _sequences(parts: list[bytes], owners: list[int], depth: int) -> tuple[np.nd
 
 def count_sequences(texts: DataFrame, depth: int = DEPTH) -> DataFrame:
     """``level``, ``sequence`` and ``count`` over all texts (binary column ``text``), for every
-    context length from 0 to ``depth``."""
+    context length from 0 to ``depth``, which is at most DEPTH."""
+    if depth > DEPTH:
+        raise ValueError(f"contexts of {depth} bytes do not fit; the longest have {DEPTH}")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (t.as_py() for batch in batches for t in batch.column("text"))
         for values, counts in _merged(np.unique(found, return_counts=True) for found, _ in sequences(texts, depth)):

@@ -65,6 +65,6 @@ def keep_documents(docs: DataFrame, key: Column, chosen: DataFrame, once: bool =
     keyed = docs.select("*", key.alias(name))
     if once:
         # An aggregate merges the copies of a row before they move, so that many do not meet in one task.
-        keyed = keyed.groupBy(name).agg(F.min_by(F.struct(*columns), F.xxhash64("text")).alias("row"))
+        keyed = keyed.groupBy(name).agg(F.min_by(F.struct(*columns), F.xxhash64(F.struct(*columns).cast("string"))).alias("row"))
         columns = [F.col("row").getField(c).alias(c) for c in docs.columns]
     return keyed.join(chosen.select(F.col("document_key").alias(name)), name, "left_semi").select(*columns)

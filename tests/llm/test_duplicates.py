@@ -121,3 +121,9 @@ def test_different_texts_under_a_missing_or_repeated_id_all_stay(spark):
         docs = frame(spark, texts + texts[:3]).withColumn("doc_id", doc_id)
         for drop in (exact_dedup.drop_exact_duplicates, simhash_groups.drop_near_duplicates):
             assert sorted(r.text for r in drop(spark, docs).collect()) == texts
+
+
+def test_the_row_that_stays_does_not_depend_on_row_order(spark):
+    docs = frame(spark, ["same"] * 30).withColumn("part", F.col("doc_id").cast("string")).withColumn("doc_id", F.lit(1).cast("long"))
+    kept = {exact_dedup.drop_exact_duplicates(spark, docs.orderBy(order)).first().part for order in (F.asc("part"), F.desc("part"))}
+    assert len(kept) == 1
