@@ -140,6 +140,38 @@ def test_approximate_neighbours_keep_their_tolerance(spark):
         assert found[rid] <= neighbours.TOLERANCE * min(math.dist(x, t[2]) for t in train) * (1 + 1e-9)
 
 
+def _clouds(spark, seed, rows, tests, dims=5):
+    rng = random.Random(seed)
+    point = lambda: [rng.gauss(0, 1) for _ in range(dims)]
+    schema = "recording_id bigint, label double, features array<double>"
+    train = [(i, float(rng.random() < 0.5), point()) for i in range(rows)]
+    test = [(10_000 + i, 0.0, point()) for i in range(tests)]
+    return train, test, spark.createDataFrame(train, schema), spark.createDataFrame(test, schema)
+
+
+def test_regions_return_only_the_nearest_rows(spark):
+    """What is shuffled after the comparison grows with the test rows, not with the compared pairs."""
+    _, test, train_df, test_df = _clouds(spark, 21, 1500, 60)
+    index = neighbours.BoxIndex(train_df)
+    within = index.boxes_within(neighbours.bounded(index, test_df, 1))
+    assert within.count() <= neighbours.REGIONS * len(test)
+    assert index.compared(within, 1).count() < 2 * len(test) < index.compared(within).count() / 10
+
+
+def test_neighbours_do_not_depend_on_how_regions_are_dealt(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "REGION_ROWS", 8)
+    monkeypatch.setattr(neighbours, "TEST_ROWS", 20)
+    monkeypatch.setattr(neighbours, "BLOCK_TESTS", 7)
+    monkeypatch.setattr(neighbours, "BLOCK_BOXES", 2)
+    train, test, train_df, test_df = _clouds(spark, 22, 400, 50)
+    close = {r.recording_id: r for r in neighbours.approximate_nearest_neighbour(train_df, test_df, tolerance=1.0).collect()}
+    votes = {r.recording_id: r.prediction for r in neighbours.k_nearest_neighbours(train_df, test_df, k=3).collect()}
+    for rid, _, x in test:
+        ranked = sorted(train, key=lambda t: (math.dist(x, t[2]), t[0]))
+        assert close[rid].neighbour_id == ranked[0][0]
+        assert votes[rid] == float(sum(t[1] for t in ranked[:3]) >= 2)
+
+
 def test_nearest_neighbours_of_few_or_no_training_rows(spark):
     schema = "recording_id bigint, label double, features array<double>"
     test = spark.createDataFrame([(1, 0.0, [1.0, 2.0]), (2, 1.0, [5.0, 5.0])], schema)
