@@ -36,6 +36,9 @@ ROW_BUCKETS = 1024
 # Writers per bucket and batch: bounds the files per batch while a hot recording's bucket is still
 # written by several tasks.
 WRITERS_PER_BUCKET = 8
+# Raw rows that one task sorts by bucket and writes, on average. A batch too large for the session's usual
+# number of partitions gets more of them.
+ROWS_PER_WRITER = 250_000
 
 
 # Raw rows as stored, with the two partition columns; typed explicitly, never inferred.
@@ -66,7 +69,9 @@ def _append_rows(spark: SparkSession, batch: DataFrame, rows_root: str, epoch: i
         return committed[epoch]
     value = f"{epoch:012d}-{uuid.uuid4().hex[:12]}"
     salt = F.pmod(F.xxhash64("row_no"), F.lit(WRITERS_PER_BUCKET))
-    rows = batch.withColumn("bucket", _bucket()).repartition("bucket", salt)
+    writers = -(-batch.count() // ROWS_PER_WRITER)
+    more = [writers] if writers > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+    rows = batch.withColumn("bucket", _bucket()).repartition(*more, "bucket", salt)
     rows.write.mode("errorifexists").partitionBy("bucket").orc(f"{rows_root}/batch={value}")
     return value
 

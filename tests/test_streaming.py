@@ -2,6 +2,7 @@ import os
 import random
 
 import duckdb
+from pyspark.sql import functions as F
 
 from insolelab.plans import reference_sql as ref
 from insolelab.plans import stored_reference_sql as sref
@@ -157,3 +158,15 @@ def test_of_two_merges_at_once_only_one_counts(spark, scratch, monkeypatch):
     monkeypatch.setattr(sample_store, "distinct_by_key", overtaken)
     assert sample_store.merge(spark, root) == []
     assert _row_numbers(spark, root) == [0, 1]
+
+
+def test_large_batches_are_written_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(feature_ingest, "ROWS_PER_WRITER", 500)
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in SHEET_ROW_SCHEMA.fields if f.name not in ("recording_id", "row_no")]
+    made = spark.range(8000).select((F.col("id") % 900).alias("recording_id"), F.col("id").alias("row_no"), *missing)
+    batch = made.select(*[F.col(f.name).cast(f.dataType) for f in SHEET_ROW_SCHEMA.fields])
+    value = feature_ingest._append_rows(spark, batch, f"{scratch}/rows", 0)
+    stored = spark.read.orc(f"{scratch}/rows/batch={value}")
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    written = [r["count"] for r in stored.groupBy(task.alias("task")).count().collect()]
+    assert sum(written) == 8000 and max(written) <= 2 * 500
