@@ -103,3 +103,12 @@ def test_comparison_lineups(spark):
     for name in ("accuracy", "precision", "recall", "f1"):
         assert legacy["random_forest"][name] == pytest.approx(legacy["decision_tree_gini"][name])
         assert legacy["naive_bayes"][name] == pytest.approx(modern["naive_bayes"][name])
+
+
+def test_a_split_is_partitioned_by_the_rows_of_its_modality(spark, monkeypatch):
+    """Every partition adds to what a tree shuffles, so rows of the other modality must not count."""
+    rows = {m: spark.read.parquet(f"{SF}/stored_features.parquet").where(F.col("modality") == m).count()
+            for m in ("pressure", "temperature")}
+    monkeypatch.setattr(model_jobs, "ROWS_PER_PARTITION", max(rows.values()))
+    for modality in rows:
+        assert model_jobs.split_rows(spark, SF, modality).rows.rdd.getNumPartitions() == 1
