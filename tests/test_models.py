@@ -112,3 +112,17 @@ def test_a_split_is_partitioned_by_the_rows_of_its_modality(spark, monkeypatch):
     monkeypatch.setattr(model_jobs, "ROWS_PER_PARTITION", max(rows.values()))
     for modality in rows:
         assert model_jobs.split_rows(spark, SF, modality).rows.rdd.getNumPartitions() == 1
+
+
+def test_fits_read_the_shared_split_from_memory_and_release_it(spark, monkeypatch):
+    plans = []
+
+    def baseline(train, test, columns):
+        plans.append(train._jdf.queryExecution().executedPlan().toString())
+        return classifiers.constant_baseline(train, test, columns)
+
+    monkeypatch.setattr(classifiers, "lineup", lambda legacy=False: {"baseline": baseline})
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert len(model_jobs.experiment_grid(spark, SF).collect()) == 8
+    assert len(plans) == 8 and all("InMemoryTableScan" in plan for plan in plans)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
