@@ -11,6 +11,7 @@ from insolelab.operators import classifiers
 from insolelab.operators.vectors import feature_set, to_model_input
 from insolelab.plans import model_jobs, raw_jobs, stored_jobs
 from insolelab.plans import stored_reference_sql as ref
+from insolelab.schema import FEATURES
 from tests.conftest import compare_with_sql, data_dir, duck_rows
 
 SF = data_dir("sf0.001")
@@ -105,24 +106,32 @@ def test_comparison_lineups(spark):
         assert legacy["naive_bayes"][name] == pytest.approx(modern["naive_bayes"][name])
 
 
-def test_a_split_is_partitioned_by_the_rows_of_its_modality(spark, monkeypatch):
+def _store_features(spark, folder, recordings):
+    """Made-up feature rows of both modalities."""
+    spark.range(recordings).select(
+        F.col("id").alias("recording_id"), F.explode(F.array(F.lit("pressure"), F.lit("temperature"))).alias("modality"),
+        *[((F.col("id") * (place + 3)) % 17).cast("double").alias(name) for place, name in enumerate(FEATURES)],
+        (F.col("id") % 2).cast("double").alias("label")).write.parquet(f"{folder}/stored_features.parquet")
+
+
+def test_a_split_is_partitioned_by_the_rows_of_its_modality(spark, scratch, monkeypatch):
     """Every partition adds to what a tree shuffles, so rows of the other modality must not count."""
-    rows = {m: spark.read.parquet(f"{SF}/stored_features.parquet").where(F.col("modality") == m).count()
-            for m in ("pressure", "temperature")}
-    monkeypatch.setattr(model_jobs, "ROWS_PER_PARTITION", max(rows.values()))
-    for modality in rows:
-        assert model_jobs.split_rows(spark, SF, modality).rows.rdd.getNumPartitions() == 1
+    _store_features(spark, scratch, 60)
+    monkeypatch.setattr(model_jobs, "ROWS_PER_PARTITION", 60)
+    rows = model_jobs.split_rows(spark, scratch, "pressure").rows
+    assert rows.count() == 60 and rows.rdd.getNumPartitions() == 1
 
 
-def test_fits_read_the_shared_split_from_memory_and_release_it(spark, monkeypatch):
+def test_fits_read_the_shared_split_from_memory_and_release_it(spark, scratch, monkeypatch):
     plans = []
 
     def baseline(train, test, columns):
         plans.append(train._jdf.queryExecution().executedPlan().toString())
         return classifiers.constant_baseline(train, test, columns)
 
+    _store_features(spark, scratch, 60)
     monkeypatch.setattr(classifiers, "lineup", lambda legacy=False: {"baseline": baseline})
     held = set(spark.sparkContext._jsc.getPersistentRDDs())
-    assert len(model_jobs.experiment_grid(spark, SF).collect()) == 8
+    assert len(model_jobs.experiment_grid(spark, scratch).collect()) == 8
     assert len(plans) == 8 and all("InMemoryTableScan" in plan for plan in plans)
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
